@@ -41,3 +41,27 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``weft`` importable by Python workers on every executor.
+
+    The package is zipped once per SparkContext on the driver and added with
+    ``addPyFile``; Spark then serves it to each executor.  Called by every
+    operator that runs Python code in tasks.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_weft_shipped", False):
+        return
+    import shutil
+    import tempfile
+
+    import weft
+
+    pkg_dir = os.path.dirname(os.path.abspath(weft.__file__))
+    staging = tempfile.mkdtemp(prefix="weft-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "weft"), "zip", os.path.dirname(pkg_dir), "weft"
+    )
+    sc.addPyFile(archive)
+    sc._weft_shipped = True
