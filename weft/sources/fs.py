@@ -51,3 +51,8 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
     finally:
         stream.close()
     return bytes(data).decode("utf-8")
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())

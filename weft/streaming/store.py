@@ -1,0 +1,96 @@
+"""Epoch-versioned state tables for ``foreachBatch`` jobs, and stream helpers."""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+from weft.sources import fs
+
+
+class EpochTables:
+    """State tables written copy-on-write, one folder per committed epoch.
+
+    Layout: ``<root>/<table>/epoch=<E>`` and a marker ``<root>/_commits/<E>``
+    written after all tables of epoch E.  Readers see the tables of the last
+    committed epoch; a table not rewritten in an epoch keeps its older version.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def _commits(self) -> list[int]:
+        return sorted(int(n) for n in fs.list_children(self.spark, os.path.join(self.root, "_commits"))
+                      if n.isdigit())
+
+    def last_committed(self) -> int | None:
+        c = self._commits()
+        return c[-1] if c else None
+
+    def is_committed(self, epoch: int) -> bool:
+        return fs.exists(self.spark, os.path.join(self.root, "_commits", str(epoch)))
+
+    def _table_epochs(self, name: str) -> list[int]:
+        return sorted(
+            int(n.split("=", 1)[1]) for n in fs.list_children(self.spark, os.path.join(self.root, name))
+            if n.startswith("epoch=")
+        )
+
+    def read(self, name: str, schema: str) -> DataFrame:
+        """The table as of the last committed epoch (empty with ``schema`` if none)."""
+        last = self.last_committed()
+        if last is not None:
+            for e in reversed(self._table_epochs(name)):
+                if e <= last:
+                    return self.spark.read.schema(schema).parquet(self.path(name, e))
+        return self.spark.createDataFrame([], schema)
+
+    def path(self, name: str, epoch: int) -> str:
+        return os.path.join(self.root, name, f"epoch={epoch}")
+
+    def write(self, name: str, epoch: int, df: DataFrame) -> DataFrame:
+        """Write one table for ``epoch`` (not yet visible to readers); returns it as stored."""
+        df.write.mode("overwrite").parquet(self.path(name, epoch))
+        return self.spark.read.parquet(self.path(name, epoch))
+
+    def mark_committed(self, epoch: int) -> None:
+        fs.write_text_file(self.spark, os.path.join(self.root, "_commits", str(epoch)), str(epoch))
+
+    def commit(self, epoch: int, tables: dict[str, DataFrame]) -> None:
+        """Write every table for ``epoch``, then mark the epoch committed."""
+        for name, df in tables.items():
+            self.write(name, epoch, df)
+        self.mark_committed(epoch)
+
+
+def file_stream(spark: SparkSession, path: str, schema: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files landing at ``path`` (a folder, a glob, or
+    a single file, read as a one-file stream)."""
+    src = path
+    if fs.is_file(spark, path):
+        # A single file: a glob on it streams that one file.
+        src = path[:-1] + "[" + path[-1] + "]"
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(src)
+
+
+def run_until_caught_up(stream: DataFrame, handler, checkpoint_dir: str) -> None:
+    """Process everything available now, batch by batch, then stop.
+
+    The checkpoint records which input files each epoch covered, so a
+    restarted run resumes after the last finished batch.
+    """
+    q = (
+        stream.writeStream.foreachBatch(handler)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
