@@ -168,3 +168,81 @@ def approx_top_terms(spark: SparkSession, tables_dir: str, support: float = 0.00
         .where(F.col("n") >= F.lit(support) * F.col("_total"))
         .select("term", F.col("n").alias("n_est"))
     )
+
+
+# -- reference SQL (DuckDB) over the input tables, used by the tests ----------
+
+# Current documents: the newest version of each doc_id.
+CURRENT_DOCS_SQL = """
+select doc_id, uri, content, load_ts from web_docs
+where doc_id is not null and load_ts is not null
+qualify row_number() over (partition by doc_id order by load_ts desc) = 1
+"""
+
+# Kept term occurrences of current documents.  Han and Hiragana characters
+# are spaced out first so that each stands alone; RE2 has no look-behind.
+TERM_OCCURRENCES_SQL = """
+with cur as (""" + CURRENT_DOCS_SQL + """),
+w as (
+  select doc_id, unnest(regexp_extract_all(
+    regexp_replace(lower(content), '([\\p{Han}\\p{Hiragana}])', ' \\1 ', 'g'),
+    '(?:\\p{L}(?:[.:''’·]\\p{L})*|\\p{Nd}(?:[.,;''’]\\p{Nd})*|[\\p{M}_])+', 0)) as term
+  from cur where content is not null
+)
+select doc_id, term from w
+where length(term) <= 255
+  and term not in ('a','an','and','are','as','at','be','but','by','for','if','in','into','is','it',
+                   'no','not','of','on','or','such','that','the','their','then','there','these',
+                   'they','this','to','was','will','with')
+  and not regexp_matches(term, '^_+$')
+  and not regexp_matches(term, '^(0x[0-9a-f]+|[0-9a-f,]*|[0-9,]*\\.[0-9,]*)$')
+"""
+
+WORD_COUNT_SQL = (
+    "with t as (" + TERM_OCCURRENCES_SQL + ") select term, count(*)::bigint as n from t group by term"
+)
+
+INVERTED_INDEX_SQL = (
+    "with t as (" + TERM_OCCURRENCES_SQL + ") "
+    "select term, doc_id, count(*)::int as tf from t group by term, doc_id"
+)
+
+DOCUMENT_FREQUENCY_SQL = (
+    "with t as (" + TERM_OCCURRENCES_SQL + ") "
+    "select term, count(distinct doc_id)::bigint as n_docs from t group by term"
+)
+
+TOP_TERMS_SQL = (
+    "with c as (" + WORD_COUNT_SQL + ") "
+    "select term, n, row_number() over (order by n desc, term)::int as pos "
+    "from c order by n desc, term limit 100"
+)
+
+LOOKUP_TERM_SQL = (
+    "with i as (" + INVERTED_INDEX_SQL + ") select doc_id, tf from i where term = 'snapshot'"
+)
+
+KEYWORD_HIT_COUNT_SQL = (
+    "with i as (" + INVERTED_INDEX_SQL + ") "
+    "select 'snapshot' as keyword, count(*)::bigint as n_pages from i where term = 'snapshot'"
+)
+
+TABLE_HEAD_SQL = (
+    "with i as (" + INVERTED_INDEX_SQL + "), "
+    "f as (select distinct term from i order by term limit 30) "
+    "select term, doc_id, tf from i where term in (select term from f)"
+)
+
+DOC_LENGTH_STATS_SQL = """
+with cur as (""" + CURRENT_DOCS_SQL + """),
+t as (""" + TERM_OCCURRENCES_SQL + """),
+l as (
+  select c.doc_id, count(t.term)::double as len
+  from cur c left join t on c.doc_id = t.doc_id
+  where c.content is not null group by c.doc_id
+)
+select 'Min' as stat, min(len) as value from l
+union all select 'Max', max(len) from l
+union all select 'Ave', printf('%.2f', avg(len))::double from l
+union all select 'Std', printf('%.4f', stddev_pop(len))::double from l
+"""

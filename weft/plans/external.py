@@ -69,3 +69,19 @@ def sequence_search(spark: SparkSession, tables_dir: str, program: list[str],
     files = read_table(spark, tables_dir, "query_seqs").select("file_name", "content")
     outputs = run_over_files(spark, files, list(program), out, resolve=locate_db)
     return X.parse_hits(X.output_lines(outputs))
+
+
+# -- reference SQL (DuckDB) over the input tables, used by the tests ----------
+
+LIST_INPUT_FILES_SQL = "select file_name, path from query_seqs where suffix(file_name, '.fa')"
+
+# Byte-order sort of each file's lines (a final LF does not start a line).
+SORT_QUERY_FILES_SQL = """
+with f as (
+  select file_name,
+         string_split(case when suffix(content, chr(10)) then content[1:-2] else content end, chr(10)) as lines
+  from query_seqs where content <> ''
+),
+l as (select file_name, unnest(lines) as line from f)
+select file_name, row_number() over (partition by file_name order by encode(line))::int as line_no, line from l
+"""

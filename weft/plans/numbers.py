@@ -74,3 +74,48 @@ def merged_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_number_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 of each accepted file."""
     return S.approx_quantiles(values(spark, tables_dir))
+
+
+# -- reference SQL (DuckDB) over the input tables, used by the tests ----------
+
+_LINES_SQL = """
+with l as (
+  select distinct file, line_no, line,
+    regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') as t
+  from number_lines
+),
+c as (
+  select file, line_no, line,
+         regexp_matches(t, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$') as ok,
+         try_cast(t as double) as value
+  from l
+),
+good as (select file from c group by file having bool_and(ok)),
+v as (select file, line_no, value from c where file in (select file from good))
+"""
+
+INVALID_NUMBER_LINES_SQL = _LINES_SQL + "select file, line_no, line from c where not ok"
+
+LOAD_NUMBER_SERIES_SQL = _LINES_SQL + "select file, line_no, value from v"
+
+BASIC_STATISTICS_SQL = _LINES_SQL + """
+select file, 'Min' as stat, min(value) as value from v group by file
+union all select file, 'Max', max(value) from v group by file
+union all select file, 'Ave', printf('%.2f', avg(value))::double from v group by file
+union all select file, 'Std', printf('%.4f', stddev_pop(value))::double from v group by file
+"""
+
+MIN_MAX_STATISTICS_SQL = _LINES_SQL + "select file, min(value) as min, max(value) as max from v group by file"
+
+PARTIAL_STATISTICS_SQL = _LINES_SQL + """
+select file, count(*)::bigint as n, min(value) as min, max(value) as max, sum(value) as sum,
+       var_pop(value) * count(*) as m2
+from v group by file
+"""
+
+MERGED_STATISTICS_SQL = _LINES_SQL + """
+select 'Min' as stat, min(value) as value from v
+union all select 'Max', max(value) from v
+union all select 'Ave', printf('%.2f', avg(value))::double from v
+union all select 'Std', printf('%.4f', stddev_pop(value))::double from v
+"""
