@@ -14,7 +14,6 @@ input.
 
 from __future__ import annotations
 
-import gzip
 import io
 import zlib
 from collections.abc import Iterator
@@ -67,66 +66,127 @@ def _text(b: bytes) -> str:
     return b.strip(_BLANKS).decode("utf-8", "replace")
 
 
-def iter_records(stream) -> Iterator[dict]:
+class _Gunzip(io.RawIOBase):
+    """Gunzips concatenated members while reading, without raising on damage.
+
+    A corrupt or cut-short member ends the stream; ``broken`` then says why.
+    Everything decompressed before the damage is still delivered.
+    """
+
+    CHUNK = 1 << 16
+
+    def __init__(self, data: bytes):
+        self._in = memoryview(data)
+        self._pos = 0
+        self._z = None
+        self._out = b""
+        self._out_pos = 0
+        self.broken: str | None = None
+
+    def readable(self) -> bool:
+        return True
+
+    def _refill(self) -> bool:
+        while self._out_pos >= len(self._out):
+            if self.broken is not None:
+                return False
+            if self._z is None:
+                if self._pos >= len(self._in):
+                    return False
+                if bytes(self._in[self._pos:self._pos + 2]) != b"\x1f\x8b":
+                    self.broken = "bytes after the last gzip member"
+                    return False
+                self._z = zlib.decompressobj(31)
+            chunk = self._in[self._pos:self._pos + self.CHUNK]
+            try:
+                out = self._z.decompress(chunk)
+            except zlib.error as e:
+                self.broken = f"corrupt gzip member: {e}"
+                return False
+            self._pos += len(chunk) - len(self._z.unused_data)
+            if self._z.eof:
+                self._z = None
+            elif self._pos >= len(self._in):
+                self.broken = "gzip member cut short"
+            self._out, self._out_pos = out, 0
+        return True
+
+    def readinto(self, b) -> int:
+        if not self._refill():
+            return 0
+        n = min(len(b), len(self._out) - self._out_pos)
+        b[:n] = self._out[self._out_pos:self._out_pos + n]
+        self._out_pos += n
+        return n
+
+
+def iter_records(stream, gz: _Gunzip | None = None) -> Iterator[dict]:
     """Records of one uncompressed WARC stream, then at most one damage entry.
 
     Yields dicts with ``warc_version``, ``headers``, ``payload`` and
     ``offset``; a damage entry has ``damage_reason`` and ``damage_offset``.
     """
+
+    def damaged(reason: str, at: int) -> dict:
+        if gz is not None and gz.broken:
+            reason = f"broken gzip stream ({gz.broken}); {reason}"
+        return {"damage_reason": reason, "damage_offset": at}
+
     offset = 0
-    try:
+    line = stream.readline()
+    while line and _line_body(line) not in VERSION_LINES:
+        offset += len(line)
+        line = stream.readline()
+    while line:
+        start = offset
+        version = _line_body(line)[5:].decode("ascii")
+        offset += len(line)
+        headers: dict[str, str] = {}
+        while True:
+            h = stream.readline()
+            if not h or not h.endswith(b"\n"):
+                yield damaged("headers cut short", start)
+                return
+            offset += len(h)
+            body = _line_body(h)
+            if body == b"":
+                break
+            name, sep, value = body.partition(b":")
+            headers[_text(name)] = _text(value) if sep else ""
+        length = headers.get("Content-Length", "")
+        if not length.isdigit():
+            yield damaged("invalid Content-Length", start)
+            return
+        n = int(length)
+        payload = stream.read(n)
+        if len(payload) < n:
+            yield damaged("payload cut short", start)
+            return
+        offset += n
+        yield {"warc_version": version, "headers": headers, "payload": payload,
+               "content_length": n, "offset": start}
         line = stream.readline()
         while line and _line_body(line) not in VERSION_LINES:
             offset += len(line)
             line = stream.readline()
-        while line:
-            start = offset
-            version = _line_body(line)[5:].decode("ascii")
-            offset += len(line)
-            headers: dict[str, str] = {}
-            while True:
-                h = stream.readline()
-                if not h or not h.endswith(b"\n"):
-                    yield {"damage_reason": "headers cut short", "damage_offset": start}
-                    return
-                offset += len(h)
-                body = _line_body(h)
-                if body == b"":
-                    break
-                name, sep, value = body.partition(b":")
-                headers[_text(name)] = _text(value) if sep else ""
-            length = headers.get("Content-Length", "")
-            if not length.isdigit():
-                yield {"damage_reason": "invalid Content-Length", "damage_offset": start}
-                return
-            n = int(length)
-            payload = stream.read(n)
-            if len(payload) < n:
-                yield {"damage_reason": "payload cut short", "damage_offset": start}
-                return
-            offset += n
-            yield {"warc_version": version, "headers": headers, "payload": payload,
-                   "content_length": n, "offset": start}
-            line = stream.readline()
-            while line and _line_body(line) not in VERSION_LINES:
-                offset += len(line)
-                line = stream.readline()
-    except (EOFError, OSError, zlib.error) as e:
-        yield {"damage_reason": f"broken gzip stream: {e}", "damage_offset": offset}
+    if gz is not None and gz.broken:
+        yield {"damage_reason": f"broken gzip stream ({gz.broken})", "damage_offset": offset}
 
 
 def open_archive(path: str, data: bytes):
-    """A buffered binary stream over the uncompressed content of one file."""
-    raw = io.BytesIO(data)
+    """``(stream, gunzip)``: a buffered binary stream over the uncompressed
+    content of one file, and the gunzip reader for ``.gz`` files (else None)."""
     if path.endswith(".gz"):
-        return io.BufferedReader(gzip.GzipFile(fileobj=raw, mode="rb"), 1 << 16)
-    return raw
+        gz = _Gunzip(data)
+        return io.BufferedReader(gz, 1 << 16), gz
+    return io.BytesIO(data), None
 
 
 def file_rows(path: str, data: bytes) -> Iterator[dict]:
     """Output rows (records and at most one damage row) of one archive file."""
     record_no = 0
-    for rec in iter_records(open_archive(path, data)):
+    stream, gz = open_archive(path, data)
+    for rec in iter_records(stream, gz):
         if "damage_reason" in rec:
             yield {"path": path, "damage_offset": rec["damage_offset"],
                    "damage_reason": rec["damage_reason"]}
