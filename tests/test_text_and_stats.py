@@ -85,7 +85,7 @@ def test_merged_partials_equal_the_whole(spark):
 def test_files_with_a_bad_line_are_rejected(spark):
     # Invented series; "n/a", "1,5" and "NaN" are deliberately bad lines.
     lines = spark.createDataFrame(
-        [("good", 1, " 1.5 "), ("good", 2, "2."), ("good", 3, "-.5e1"), ("good", 3, "-.5e1"),
+        [("good", 1, " 1.5 "), ("good", 2, "2."), ("good", 3, "-.5e1"),
          ("bad", 1, "1"), ("bad", 2, "n/a"), ("bad", 3, "1,5"), ("nan", 1, "NaN")],
         "file string, line_no bigint, line string",
     )

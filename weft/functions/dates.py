@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 _STAMP = (
     r"^\s*([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
-    r"(Z|[+-][0-9]{2}:?[0-9]{2})?\s*$"
+    r"(Z|[+-][0-9]{2}:?[0-9]{2})\s*$"
 )
 
 
@@ -31,12 +31,12 @@ def local_datetime(c: Column) -> Column:
 
 
 def offset_seconds(c: Column) -> Column:
-    """Offset east of UTC in seconds (0 for ``Z`` or no offset)."""
+    """Offset east of UTC in seconds (0 for ``Z``)."""
     off = F.regexp_replace(_field(c, 7), ":", "")
     sign = F.when(F.substring(off, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     hh = F.substring(off, 2, 2).cast("int")
     mm = F.substring(off, 4, 2).cast("int")
-    return F.when((off == "") | (off == "Z"), F.lit(0)).otherwise(
+    return F.when(off == "Z", F.lit(0)).otherwise(
         sign * (hh * 3600 + mm * 60)
     )
 

@@ -37,14 +37,65 @@ def rejected_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def file_summaries(lines: DataFrame) -> DataFrame:
+    """One mergeable summary per file from its lines, in a single aggregation:
+    ``n, min, max, sum, m2`` over the valid values, plus ``n_bad`` and
+    ``first_bad_line_no``.  Files with ``n_bad > 0`` are rejected.
+
+    The aggregate is partial per task before the shuffle, so a file holding
+    a large share of all lines is summarized in parallel; no join of lines to
+    a file list is needed.
+    """
+    ok = is_decimal(F.col("line"))
+    v = F.when(ok, decimal_value(F.col("line")))
+    n = F.count(v)
+    return lines.groupBy("file").agg(
+        n.alias("n"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+        F.coalesce(F.sum(v), F.lit(0.0)).alias("sum"),
+        F.coalesce(F.var_pop(v) * n, F.lit(0.0)).alias("m2"),
+        F.sum((~ok).cast("long")).alias("n_bad"),
+        F.min(F.when(~ok, F.col("line_no"))).alias("first_bad_line_no"),
+    )
+
+
+def accepted(summaries: DataFrame) -> DataFrame:
+    """Summaries of files without bad lines."""
+    return summaries.where(F.col("n_bad") == 0)
+
+
+def file_quantiles(
+    lines: DataFrame,
+    probabilities=(0.5, 0.9, 0.99),
+    names=("p50", "p90", "p99"),
+    accuracy: int = 10000,
+) -> DataFrame:
+    """Approximate quantiles of each file without bad lines, in one aggregation.
+
+    ``percentile_approx`` keeps a bounded, mergeable sketch per file; partial
+    sketches are merged across tasks, so a large file is not gathered in one
+    place.  Rank error is at most ``n / accuracy``.
+    """
+    ok = is_decimal(F.col("line"))
+    v = F.when(ok, decimal_value(F.col("line")))
+    out = lines.groupBy("file").agg(
+        F.percentile_approx(v, list(probabilities), accuracy).alias("_q"),
+        F.sum((~ok).cast("long")).alias("_bad"),
+    )
+    return out.where(F.col("_bad") == 0).select(
+        "file", *[F.col("_q")[i].alias(nm) for i, nm in enumerate(names)]
+    )
+
+
 def number_series(lines: DataFrame) -> DataFrame:
     """Typed values of accepted files: ``file, line_no, value``.
 
-    One pass: each file's validity is an aggregate over its lines; the values
-    are then joined to the accepted files.  Copies of a line (same file and
-    line_no) are one line.
+    Each file's validity is an aggregate over its lines (one row per file);
+    the lines are then semi-joined to the accepted files.  The file list is
+    small, so adaptive execution broadcasts it once its real size is known,
+    and the lines of a large file are never gathered in one task.
     """
-    lines = lines.dropDuplicates(["file", "line_no"])
     typed = classify_lines(lines)
     good = typed.groupBy("file").agg(F.bool_and("valid").alias("ok")).where("ok")
     return typed.join(good.select("file"), "file", "left_semi").select(

@@ -24,6 +24,11 @@ def values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.number_series(number_lines(spark, tables_dir))
 
 
+def summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-file summaries with bad-line counts (not stored)."""
+    return S.file_summaries(number_lines(spark, tables_dir))
+
+
 def _write_rejected(lines: DataFrame, out: str) -> None:
     S.rejected_files(lines).write.mode("overwrite").parquet(os.path.join(out, "rejected_files"))
 
@@ -47,9 +52,12 @@ def basic_statistics(spark: SparkSession, tables_dir: str, out_dir: str | None =
     bad line) go to ``rejected_files/``; ``stat<TAB>value`` text per file goes
     to ``text/file=<name>/``, replacing earlier output."""
     out = output_dir(spark, out_dir, "basic_statistics")
-    lines = number_lines(spark, tables_dir)
-    _write_rejected(lines, out)
-    stats = S.summary_stats(S.number_series(lines), by=["file"])
+    per_file = os.path.join(out, "summaries")
+    summaries(spark, tables_dir).write.mode("overwrite").parquet(per_file)
+    per_file = spark.read.parquet(per_file)
+    per_file.where(F.col("n_bad") > 0).select("file", "first_bad_line_no").write.mode(
+        "overwrite").parquet(os.path.join(out, "rejected_files"))
+    stats = S.summary_rows(S.accepted(per_file), ["file"])
     stored = save_table(stats, os.path.join(out, "stats"), ["file", "stat"])
     write_key_values(stored, "stat", "value", os.path.join(out, "text"), partition_by="file")
     return stored
@@ -57,23 +65,23 @@ def basic_statistics(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def min_max_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact smallest and largest value of each accepted file."""
-    return S.min_max(values(spark, tables_dir))
+    return S.accepted(summaries(spark, tables_dir)).select("file", "min", "max")
 
 
 def partial_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A mergeable summary ``n, min, max, sum, m2`` per accepted file."""
-    return S.partial_stats(values(spark, tables_dir), "file")
+    return S.accepted(summaries(spark, tables_dir)).select("file", "n", "min", "max", "sum", "m2")
 
 
 def merged_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One Min, Max, Ave, Std over all accepted files, merged from per-file partials."""
-    merged = S.merge_partials(S.partial_stats(values(spark, tables_dir), "file"))
-    return S.summary_rows(merged)
+    per_file = S.accepted(summaries(spark, tables_dir)).select("file", "n", "min", "max", "sum", "m2")
+    return S.summary_rows(S.merge_partials(per_file))
 
 
 def approx_number_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 of each accepted file."""
-    return S.approx_quantiles(values(spark, tables_dir))
+    return S.file_quantiles(number_lines(spark, tables_dir))
 
 
 # -- reference SQL (DuckDB) over the input tables, used by the tests ----------

@@ -224,11 +224,19 @@ def parse_archives(files: DataFrame) -> DataFrame:
 
     A record row has a null ``damage_reason``; a damage row has only
     ``path``, ``damage_offset`` and ``damage_reason``.
+
+    Files are parsed where they are read.  Only when the scan yields fewer
+    partitions than the cluster has cores (a few large row groups) are the
+    files spread by a shuffle on ``path``; a large input is never shuffled
+    as raw bytes.
     """
     from weft.session import ship_package
 
-    ship_package(files.sparkSession)
-    spread = files.select("path", "data").repartition("path")
+    spark = files.sparkSession
+    ship_package(spark)
+    spread = files.select("path", "data")
+    if spread.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
+        spread = spread.repartition("path")
     return spread.mapInArrow(_parse_batches, RECORD_SCHEMA)
 
 

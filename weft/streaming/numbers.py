@@ -15,7 +15,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.functions.numbers import decimal_value, is_decimal
 from weft.operators import stats as S
 from weft.session import output_dir, table_path
 from weft.streaming.store import EpochTables, file_stream, run_until_caught_up
@@ -28,21 +27,6 @@ PARTIALS_SCHEMA = (
 REJECTED_SCHEMA = "file string, first_bad_line_no bigint"
 
 
-def batch_partials(lines: DataFrame) -> DataFrame:
-    ok = is_decimal(F.col("line"))
-    v = F.when(ok, decimal_value(F.col("line")))
-    n = F.count(v)
-    return lines.groupBy("file").agg(
-        n.alias("n"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-        F.coalesce(F.sum(v), F.lit(0.0)).alias("sum"),
-        F.coalesce(F.var_pop(v) * n, F.lit(0.0)).alias("m2"),
-        F.sum((~ok).cast("long")).alias("n_bad"),
-        F.min(F.when(~ok, F.col("line_no"))).alias("first_bad_line_no"),
-    )
-
-
 def merge(old: DataFrame, new: DataFrame) -> DataFrame:
     """Pairwise-mergeable combination of two partial tables keyed by file."""
     both = old.unionByName(new)
@@ -67,7 +51,7 @@ def apply_lines(store: EpochTables, batch: DataFrame, epoch: int) -> None:
     if store.is_committed(epoch):
         return
     old = store.read("partials", PARTIALS_SCHEMA)
-    new = batch_partials(batch)
+    new = S.file_summaries(batch)
     merged = merge(old, new)
     was_bad = old.where(F.col("n_bad") > 0).select("file")
     newly_rejected = merged.where(F.col("n_bad") > 0).join(was_bad, "file", "left_anti").select(
