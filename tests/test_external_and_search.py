@@ -76,3 +76,46 @@ def test_posting_without_document_has_null_uri(spark, small_corpus):
     hits = Q.search(postings, docs, doc_ranks, "search", k=100).collect()
     orphan = [h for h in hits if h["doc_id"] == "99"][0]
     assert orphan["uri"] is None and orphan["rank"] == 0.0
+
+
+def test_listing_and_reading_files_from_a_folder(spark, out_dir):
+    import os
+
+    from weft.sources.files import list_files, read_archive_files
+
+    os.makedirs(os.path.join(out_dir, "in", "sub"))
+    for name, body in [("a.fa", b">x\nAC\n"), ("sub/b.fa", b">y\n"), ("sub/e.fa", b""), ("c.txt", b"n"),
+                       ("d.warc", b"WARC/1.0\n")]:
+        with open(os.path.join(out_dir, "in", name), "wb") as f:
+            f.write(body)
+    names = sorted(r["file_name"] for r in list_files(spark, os.path.join(out_dir, "in"), "*.fa").collect())
+    assert names == ["a.fa", "b.fa"]
+    assert "content" not in list_files(spark, os.path.join(out_dir, "in")).columns
+    data = read_archive_files(spark, os.path.join(out_dir, "in")).collect()
+    assert [bytes(r["data"]) for r in data] == [b"WARC/1.0\n"]
+
+
+def test_program_and_database_shipped_as_an_archive(spark, out_dir):
+    import os
+    import shutil
+
+    from weft.plans import external
+
+    # A made-up "aligner" that prints one hit line naming its database file.
+    pkg = os.path.join(out_dir, "pkg")
+    os.makedirs(os.path.join(pkg, "db"))
+    with open(os.path.join(pkg, "db", "prot.fa"), "w") as f:
+        f.write(">p1\nMKV\n")
+    with open(os.path.join(pkg, "fake_aligner.py"), "w") as f:
+        f.write("import sys, os\n"
+                "db = sys.argv[sys.argv.index('-db') + 1]\n"
+                "print('\\t'.join(['q', os.path.basename(db), '100', '3', '0', '0', '1', '3', '1', '3', '0', '6']))\n")
+    archive = shutil.make_archive(os.path.join(out_dir, "bundle"), "zip", pkg)
+    tables = os.path.join(out_dir, "tables")
+    spark.createDataFrame([("q1.fa", "p", ">q\nMKV\n")], "file_name string, path string, content string") \
+        .write.parquet(os.path.join(tables, "query_seqs.parquet"))
+    hits = external.sequence_search(
+        spark, tables, [sys.executable, "archive:fake_aligner.py", X.INPUT_PLACEHOLDER],
+        out_dir=os.path.join(out_dir, "run"), archive=archive, db_in_archive="db/prot.fa",
+    ).collect()
+    assert [(h["file_name"], h["sseqid"]) for h in hits] == [("q1.fa", "prot.fa")]

@@ -49,22 +49,37 @@ def _fasta_database(spark: SparkSession, tables_dir: str, path: str) -> None:
 
 
 def sequence_search(spark: SparkSession, tables_dir: str, program: list[str],
-                    out_dir: str | None = None) -> DataFrame:
+                    out_dir: str | None = None, archive: str | None = None,
+                    db_in_archive: str | None = None) -> DataFrame:
     """Search every query file against the sequence database with an external
     aligner producing tabular (``-outfmt 6``) hits.
 
-    The database is written once, shipped to every executor with ``addFile``
-    and appended to the call as ``-db <local path>``.  Returns the typed hits
-    with the query file name.
+    By default the database is written from ``seq_db`` once, shipped to every
+    executor with ``addFile`` and appended to the call as ``-db <local path>``.
+    With ``archive`` (a .zip/.tar.gz holding program and database), the
+    archive is shipped with ``addArchive`` and unpacked on each executor;
+    ``db_in_archive`` is the database path inside it, and a program path
+    starting with ``archive:`` is taken from the archive too.  Returns the
+    typed hits with the query file name.
     """
     out = output_dir(spark, out_dir, "sequence_search")
-    db_dir = os.path.join(out, "database")
-    _fasta_database(spark, tables_dir, db_dir)
-    db_name = [n for n in fs.list_children(spark, db_dir) if n.startswith("part-")][0]
-    spark.sparkContext.addFile(os.path.join(db_dir, db_name))
-
-    def locate_db(args: list[str]) -> list[str]:
-        return args + ["-db", SparkFiles.get(db_name)]
+    if archive:
+        spark.sparkContext.addArchive(archive)
+        unpacked = os.path.basename(archive)
+
+        def locate_db(args: list[str]) -> list[str]:
+            root = SparkFiles.get(unpacked)
+            args = [os.path.join(root, a[len("archive:"):]) if a.startswith("archive:") else a
+                    for a in args]
+            return args + ["-db", os.path.join(root, db_in_archive or "")]
+    else:
+        db_dir = os.path.join(out, "database")
+        _fasta_database(spark, tables_dir, db_dir)
+        db_name = [n for n in fs.list_children(spark, db_dir) if n.startswith("part-")][0]
+        spark.sparkContext.addFile(os.path.join(db_dir, db_name))
+
+        def locate_db(args: list[str]) -> list[str]:
+            return args + ["-db", SparkFiles.get(db_name)]
 
     files = read_table(spark, tables_dir, "query_seqs").select("file_name", "content")
     outputs = run_over_files(spark, files, list(program), out, resolve=locate_db)
