@@ -1,10 +1,11 @@
 """Archive files ingested as they land.
 
-Each micro-batch parses only its new files.  State: ``latest`` holds, per
-doc_id, the response with the greatest (path, record_no) seen so far;
-damaged files are appended per epoch.  The ingest job also keeps the stored
-document table, upserting the page text of each document whose latest
-archived response changed.
+Each micro-batch parses only its new files and appends, per doc_id, its
+best response (greatest path and record number) to a log merged on read to
+the best overall, so the result does not depend on arrival order.  Damaged
+files are logged as found.  The ingest job also logs each batch winner's
+page text, and the stored document table is the current ``web_docs``
+table with those pages upserted.
 """
 
 from __future__ import annotations
@@ -18,76 +19,60 @@ from weft.operators import docs as D
 from weft.operators import web as W
 from weft.session import output_dir, read_table, table_path
 from weft.sources import warc
-from weft.streaming.store import EpochTables, file_stream, run_until_caught_up
+from weft.streaming.store import (MergeLogs, best_merge, distinct_merge, file_stream,
+                                  run_until_caught_up)
 
 FILES_SCHEMA = "path string, data binary"
-LATEST_SCHEMA = "doc_id string, trec_id string, uri string, path string, record_no bigint"
-DAMAGE_SCHEMA = "path string, damage_offset bigint, damage_reason string"
-DOCS_SCHEMA = "doc_id string, uri string, content string, load_ts timestamp_ntz"
+LATEST_COLS = ["trec_id", "uri", "path", "record_no"]
 
 
-def _merge_latest(old: DataFrame, new: DataFrame) -> DataFrame:
-    rest = ["trec_id", "uri", "path", "record_no"]
-    return (
-        old.unionByName(new.select("doc_id", *rest))
-        .groupBy("doc_id")
-        .agg(F.max_by(F.struct(*rest), F.struct("path", "record_no")).alias("r"))
-        .select("doc_id", *[F.col("r")[c].alias(c) for c in rest])
-    )
+def _logs(spark: SparkSession, root: str, ingest: bool) -> MergeLogs:
+    logs = {
+        "latest": ("doc_id string, trec_id string, uri string, path string, record_no bigint",
+                   best_merge(["doc_id"], LATEST_COLS, ["path", "record_no"])),
+        "damaged": ("path string, damage_offset bigint, damage_reason string", distinct_merge),
+    }
+    if ingest:
+        logs["pages"] = (
+            "doc_id string, uri string, content string, path string, record_no bigint",
+            best_merge(["doc_id"], ["uri", "content", "path", "record_no"], ["path", "record_no"]),
+        )
+    return MergeLogs(spark, root, logs)
 
 
-def apply_files(store: EpochTables, batch: DataFrame, epoch: int, ingest: bool,
-                base_docs: DataFrame | None = None) -> None:
-    if store.is_committed(epoch):
+def apply_files(logs: MergeLogs, batch: DataFrame, epoch: int, ingest: bool) -> None:
+    if logs.is_committed(epoch):
         return
-    spark = store.spark
-    parsed_path = store.path("_parsed", epoch)
+    spark = logs.spark
+    parsed_path = os.path.join(logs.root, "_parsed", f"epoch={epoch}")
     warc.parse_archives(batch).write.mode("overwrite").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
     resp = W.responses(warc.records(parsed))
-    old = store.read("latest", LATEST_SCHEMA)
-    batch_latest = W.dedupe_responses(resp.drop("payload"))
-    latest = _merge_latest(old, batch_latest)
-    tables = {"latest": latest, "damaged": warc.damage(parsed)}
+    best = W.dedupe_responses(resp)
+    rows = {"latest": best.select("doc_id", *LATEST_COLS), "damaged": warc.damage(parsed)}
     if ingest:
-        latest_path = store.path("_latest", epoch)
-        latest.write.mode("overwrite").parquet(latest_path)
-        latest = spark.read.parquet(latest_path)
-        tables["latest"] = latest
-        # Documents whose winning record is in this batch get new text.
-        won = resp.join(latest.select("path", "record_no"), ["path", "record_no"], "left_semi")
-        won = W.with_doc_ids(won)
-        texts = W.page_texts(W.strip_http_headers(won)).select(
-            "doc_id", "uri", "content", F.lit(None).cast("timestamp_ntz").alias("load_ts")
-        )
-        docs = store.read("docs", DOCS_SCHEMA)
-        if store.last_committed() is None and base_docs is not None:
-            docs = base_docs
-        tables["docs"] = D.upsert_rows(docs, texts.dropDuplicates(["doc_id"]), ["doc_id"])
-    store.commit(epoch, tables)
+        pages = W.page_texts(W.strip_http_headers(best))
+        rows["pages"] = pages.select("doc_id", "uri", "content", "path", "record_no")
+    logs.append(epoch, rows)
 
 
-def _run(spark, tables_dir, out_dir, job, ingest, source, max_files_per_trigger):
+def _run(spark, tables_dir, out_dir, job, ingest, source, max_files_per_trigger) -> MergeLogs:
     out = output_dir(spark, out_dir, job)
-    store = EpochTables(spark, os.path.join(out, "state"))
-    base = None
-    if ingest:
-        base = D.current_docs(read_table(spark, tables_dir, "web_docs").select(
-            "doc_id", "uri", "content", "load_ts"))
+    logs = _logs(spark, os.path.join(out, "logs"), ingest)
     files = file_stream(spark, source or table_path(tables_dir, "warc_files"), FILES_SCHEMA,
                         max_files_per_trigger)
-    run_until_caught_up(files, lambda b, e: apply_files(store, b, e, ingest, base),
+    run_until_caught_up(files, lambda b, e: apply_files(logs, b, e, ingest),
                         os.path.join(out, "checkpoint"))
-    return store
+    return logs
 
 
 def stream_response_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                             source: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Latest archived response per doc_id after every available file is ingested."""
-    store = _run(spark, tables_dir, out_dir, "stream_response_records", False, source,
-                 max_files_per_trigger)
-    return store.read("latest", LATEST_SCHEMA)
+    logs = _run(spark, tables_dir, out_dir, "stream_response_records", False, source,
+                max_files_per_trigger)
+    return logs.read("latest").select("doc_id", *LATEST_COLS)
 
 
 def stream_archive_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -96,6 +81,10 @@ def stream_archive_ingest(spark: SparkSession, tables_dir: str, out_dir: str | N
     """The stored document table after every available archive file is loaded:
     archived page text replaces the stored version of the same doc_id
     (``load_ts`` is null for loaded pages)."""
-    store = _run(spark, tables_dir, out_dir, "stream_archive_ingest", True, source,
-                 max_files_per_trigger)
-    return store.read("docs", DOCS_SCHEMA)
+    logs = _run(spark, tables_dir, out_dir, "stream_archive_ingest", True, source,
+                max_files_per_trigger)
+    current = D.current_docs(read_table(spark, tables_dir, "web_docs").select(
+        "doc_id", "uri", "content", "load_ts"))
+    pages = logs.read("pages").select(
+        "doc_id", "uri", "content", F.lit(None).cast("timestamp_ntz").alias("load_ts"))
+    return D.upsert_rows(current, pages, ["doc_id"])

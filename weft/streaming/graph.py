@@ -1,56 +1,63 @@
 """In-degrees of the link graph maintained as adjacency lines stream in.
 
-State: ``adjacency(src, targets)`` with the kept (smallest) list of every
-source, and ``in_degrees(node_id, in_degree)``.  When a smaller list for a
-source arrives, the links of the replaced list are withdrawn and the new
-ones added.
+Per source, Spark's state store keeps the kept (smallest) target list
+(``applyInPandasWithState``).  When a smaller list arrives, the replaced
+list's links are withdrawn (-1 per target occurrence) and the new ones added
+(+1); the deltas go to an append-only log summed on read.
 """
 
 from __future__ import annotations
 
 import os
+from collections import Counter
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from weft.operators import graph as G
-from weft.session import output_dir, table_path
-from weft.streaming.store import EpochTables, file_stream, run_until_caught_up
+from weft.session import output_dir, ship_package, table_path
+from weft.streaming.store import MergeLogs, file_stream, run_until_caught_up, sum_merge
 
 LINES_SCHEMA = "file string, line_no bigint, line string"
-ADJ_SCHEMA = "src bigint, targets array<bigint>"
-DEG_SCHEMA = "node_id bigint, in_degree bigint"
+DELTA_SCHEMA = "node_id bigint, d bigint"
+LIST_STATE_SCHEMA = "targets array<bigint>"
 
 
-def apply_lines(store: EpochTables, batch: DataFrame, epoch: int) -> None:
-    if store.is_committed(epoch):
-        return
-    spark = store.spark
-    new = G.adjacency(G.parse_adjacency(batch))
-    old = store.read("adjacency", ADJ_SCHEMA)
-    changed = (
-        new.alias("n").join(old.alias("o"), "src", "left")
-        .where(F.col("o.targets").isNull() | (F.col("n.targets") < F.col("o.targets")))
-        .select("src", F.col("n.targets").alias("targets"), F.col("o.targets").alias("old_targets"))
-    )
-    path = store.path("_changed", epoch)
-    changed.write.mode("overwrite").parquet(path)
-    changed = spark.read.parquet(path)
-    adjacency = old.join(changed.select("src"), "src", "left_anti").unionByName(
-        changed.select("src", "targets")
-    )
-    delta = changed.select(F.explode("targets").alias("node_id"), F.lit(1).cast("long").alias("d")).unionByName(
-        changed.where(F.col("old_targets").isNotNull())
-        .select(F.explode("old_targets").alias("node_id"), F.lit(-1).cast("long").alias("d"))
-    )
-    degrees = (
-        store.read("in_degrees", DEG_SCHEMA)
-        .select("node_id", F.col("in_degree").alias("d"))
-        .unionByName(delta)
-        .groupBy("node_id").agg(F.sum("d").alias("in_degree"))
-        .where(F.col("in_degree") > 0)
+def list_changes(key, batches, state):
+    """Per source: keep the smallest target list; emit in-degree deltas."""
+    best = None
+    for pdf in batches:
+        for ts in pdf["targets"]:
+            cand = [int(x) for x in ts]
+            if best is None or cand < best:
+                best = cand
+    old = None
+    if state.exists:
+        old = [int(x) for x in state.get[0]]
+        if best >= old:
+            return
+    state.update((best,))
+    delta = Counter(best)
+    delta.subtract(Counter(old or []))
+    rows = [(n, d) for n, d in delta.items() if d != 0]
+    if rows:
+        yield pd.DataFrame({"node_id": [r[0] for r in rows], "d": [r[1] for r in rows]})
+
+
+def degree_changes(lines: DataFrame) -> DataFrame:
+    ship_package(lines.sparkSession)
+    parsed = G.parse_adjacency(lines).where("ok").select("src", "targets")
+    return parsed.groupBy("src").applyInPandasWithState(
+        list_changes, DELTA_SCHEMA, LIST_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
-    store.commit(epoch, {"adjacency": adjacency, "in_degrees": degrees})
+
+
+def apply_deltas(logs: MergeLogs, deltas: DataFrame, epoch: int) -> None:
+    if logs.is_committed(epoch):
+        return
+    logs.append(epoch, {"in_degrees": deltas.groupBy("node_id").agg(F.sum("d").alias("in_degree"))})
 
 
 def stream_in_degrees(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -58,8 +65,11 @@ def stream_in_degrees(spark: SparkSession, tables_dir: str, out_dir: str | None
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """In-degree of every linked-to vertex once everything available is applied."""
     out = output_dir(spark, out_dir, "stream_in_degrees")
-    store = EpochTables(spark, os.path.join(out, "state"))
+    logs = MergeLogs(spark, os.path.join(out, "logs"), {
+        "in_degrees": ("node_id bigint, in_degree bigint", sum_merge(["node_id"], ["in_degree"])),
+    })
     lines = file_stream(spark, source or table_path(tables_dir, "link_lines"), LINES_SCHEMA,
                         max_files_per_trigger)
-    run_until_caught_up(lines, lambda b, e: apply_lines(store, b, e), os.path.join(out, "checkpoint"))
-    return store.read("in_degrees", DEG_SCHEMA)
+    run_until_caught_up(degree_changes(lines), lambda b, e: apply_deltas(logs, b, e),
+                        os.path.join(out, "checkpoint"))
+    return logs.read("in_degrees").where(F.col("in_degree") > 0)

@@ -2,10 +2,10 @@
 
 Copies of a line (same file and line number) are dropped by Spark's
 streaming deduplication, whose keys live in the checkpointed state store.
-Each batch is reduced to mergeable partials per file, ``n, min, max, sum,
-m2`` plus the count and first position of bad lines, and merged into the
-stored partials; a file that ever had a bad line stays rejected and is
-reported in the epoch that found it.
+Each batch is reduced to mergeable per-file partials, ``n, min, max, sum,
+m2`` plus the count and first position of bad lines, and appended to a log
+merged on read with the pooled-variance rule.  A file that ever had a bad
+line stays rejected; each epoch's newly seen bad files are logged when found.
 """
 
 from __future__ import annotations
@@ -17,47 +17,50 @@ from pyspark.sql import functions as F
 
 from weft.operators import stats as S
 from weft.session import output_dir, table_path
-from weft.streaming.store import EpochTables, file_stream, run_until_caught_up
+from weft.streaming.store import EPOCH, MergeLogs, best_merge, file_stream, run_until_caught_up
 
 LINES_SCHEMA = "file string, line_no bigint, line string"
 PARTIALS_SCHEMA = (
     "file string, n bigint, min double, max double, sum double, m2 double, "
     "n_bad bigint, first_bad_line_no bigint"
 )
-REJECTED_SCHEMA = "file string, first_bad_line_no bigint"
 
 
-def merge(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Pairwise-mergeable combination of two partial tables keyed by file."""
-    both = old.unionByName(new)
-    pooled = both.groupBy("file").agg(
-        F.sum("n").alias("_n"), F.sum("sum").alias("_sum"),
-    )
-    j = both.join(pooled, "file").withColumn(
-        "_dev", F.when(F.col("n") > 0, F.col("n") * F.pow(F.col("sum") / F.col("n") - F.col("_sum") / F.col("_n"), 2)).otherwise(0.0)
-    )
-    return j.groupBy("file").agg(
+def merge_partials_by_file(df: DataFrame) -> DataFrame:
+    """Pairwise-mergeable combination of per-file partials (Chan et al.)."""
+    pooled = df.groupBy("file").agg(F.sum("n").alias("_n"), F.sum("sum").alias("_sum"))
+    mean_i = F.col("sum") / F.col("n")
+    dev = F.when(F.col("n") > 0, F.col("n") * F.pow(mean_i - F.col("_sum") / F.col("_n"), 2)).otherwise(0.0)
+    return df.join(pooled, "file").groupBy("file").agg(
         F.first("_n").alias("n"),
         F.min("min").alias("min"),
         F.max("max").alias("max"),
         F.first("_sum").alias("sum"),
-        (F.sum("m2") + F.sum("_dev")).alias("m2"),
+        (F.sum("m2") + F.sum(dev)).alias("m2"),
         F.sum("n_bad").alias("n_bad"),
         F.min("first_bad_line_no").alias("first_bad_line_no"),
+        F.max(EPOCH).alias(EPOCH),
     )
 
 
-def apply_lines(store: EpochTables, batch: DataFrame, epoch: int) -> None:
-    if store.is_committed(epoch):
+def _logs(spark: SparkSession, root: str) -> MergeLogs:
+    return MergeLogs(spark, root, {
+        "partials": (PARTIALS_SCHEMA, merge_partials_by_file),
+        "rejected": ("file string, first_bad_line_no bigint",
+                     best_merge(["file"], ["first_bad_line_no"], ["first_bad_line_no"], smallest=True)),
+    })
+
+
+def apply_lines(logs: MergeLogs, batch: DataFrame, epoch: int) -> None:
+    if logs.is_committed(epoch):
         return
-    old = store.read("partials", PARTIALS_SCHEMA)
-    new = S.file_summaries(batch)
-    merged = merge(old, new)
-    was_bad = old.where(F.col("n_bad") > 0).select("file")
-    newly_rejected = merged.where(F.col("n_bad") > 0).join(was_bad, "file", "left_anti").select(
-        "file", "first_bad_line_no"
-    )
-    store.commit(epoch, {"partials": merged, "rejected": newly_rejected})
+    path = os.path.join(logs.root, "_batch", f"epoch={epoch}")
+    S.file_summaries(batch).write.mode("overwrite").parquet(path)
+    partials = logs.spark.read.parquet(path)
+    logs.append(epoch, {
+        "partials": partials,
+        "rejected": partials.where(F.col("n_bad") > 0).select("file", "first_bad_line_no"),
+    })
 
 
 def stream_number_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -66,9 +69,8 @@ def stream_number_stats(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Running per-file Min, Max, Ave, Std; returns the statistics of the files
     without bad lines once everything available has been applied."""
     out = output_dir(spark, out_dir, "stream_number_stats")
-    store = EpochTables(spark, os.path.join(out, "state"))
+    logs = _logs(spark, os.path.join(out, "logs"))
     lines = file_stream(spark, source or table_path(tables_dir, "number_lines"), LINES_SCHEMA,
                         max_files_per_trigger).dropDuplicates(["file", "line_no"])
-    run_until_caught_up(lines, lambda b, e: apply_lines(store, b, e), os.path.join(out, "checkpoint"))
-    partials = store.read("partials", PARTIALS_SCHEMA).where(F.col("n_bad") == 0)
-    return S.summary_rows(partials, ["file"])
+    run_until_caught_up(lines, lambda b, e: apply_lines(logs, b, e), os.path.join(out, "checkpoint"))
+    return S.summary_rows(S.accepted(logs.read("partials")), ["file"])

@@ -1,9 +1,10 @@
 """Document ranks kept current as doc-to-node and rank files arrive.
 
-Both line streams are read as one union.  State: ``doc_nodes(doc_id,
-node_id)`` (smallest node per document), ``node_ranks(node_id, rank, file,
-line_no)`` (line with the greatest file and line number per node) and the
-``doc_ranks`` table derived from them, rewritten by doc_id each epoch.
+Both line streams are read as one union.  Each batch appends its parsed
+candidates to two logs: ``doc_nodes`` (merged to the smallest node per
+document) and ``node_ranks`` (merged to the line with the greatest file and
+line number per node).  Both merges are order-independent; the document-rank
+table is their join, keyed by doc_id.
 """
 
 from __future__ import annotations
@@ -15,37 +16,36 @@ from pyspark.sql import functions as F
 
 from weft.operators import ranks as R
 from weft.session import output_dir, table_path
-from weft.streaming.store import EpochTables, file_stream, run_until_caught_up
+from weft.streaming.store import (MergeLogs, best_merge, distinct_merge, file_stream,
+                                  run_until_caught_up)
 
 LINES_SCHEMA = "file string, line_no bigint, line string"
-NODES_SCHEMA = "doc_id string, node_id bigint"
-RANKS_SCHEMA = "node_id bigint, rank double, file string, line_no bigint"
-DOC_RANKS_SCHEMA = "doc_id string, node_id bigint, rank double"
 
 
-def apply_lines(store: EpochTables, batch: DataFrame, epoch: int) -> None:
-    if store.is_committed(epoch):
+def _logs(spark: SparkSession, root: str) -> MergeLogs:
+    return MergeLogs(spark, root, {
+        "doc_nodes": ("doc_id string, node_id bigint",
+                      best_merge(["doc_id"], ["node_id"], ["node_id"], smallest=True)),
+        "node_ranks": ("node_id bigint, rank double, file string, line_no bigint",
+                       best_merge(["node_id"], ["rank", "file", "line_no"], ["file", "line_no"])),
+        "quarantine": ("file string, line_no bigint, line string", distinct_merge),
+    })
+
+
+def apply_lines(logs: MergeLogs, batch: DataFrame, epoch: int) -> None:
+    if logs.is_committed(epoch):
         return
     dn = R.parse_doc_node_lines(batch.where(F.col("input") == "doc_node_lines").drop("input"))
     rl = R.parse_rank_lines(batch.where(F.col("input") == "rank_lines").drop("input"))
-    nodes = (
-        store.read("doc_nodes", NODES_SCHEMA)
-        .unionByName(dn.where("ok").select("doc_id", "node_id"))
-        .groupBy("doc_id").agg(F.min("node_id").alias("node_id"))
-    )
-    new_ranks = rl.where(F.col("kind") == "rank").select("node_id", "rank", "file", "line_no")
-    ranks = (
-        store.read("node_ranks", RANKS_SCHEMA).unionByName(new_ranks)
+    logs.append(epoch, {
+        "doc_nodes": R.doc_nodes(dn),
+        "node_ranks": rl.where(F.col("kind") == "rank")
         .groupBy("node_id")
         .agg(F.max_by(F.struct("rank", "file", "line_no"), F.struct("file", "line_no")).alias("w"))
-        .select("node_id", "w.rank", "w.file", "w.line_no")
-    )
-    quarantine = dn.where(~F.col("ok")).select("file", "line_no", "line").unionByName(
-        rl.where(F.col("kind") == "bad").select("file", "line_no", "line")
-    )
-    nodes = store.write("doc_nodes", epoch, nodes)
-    ranks = store.write("node_ranks", epoch, ranks)
-    store.commit(epoch, {"quarantine": quarantine, "doc_ranks": R.attach_ranks(nodes, ranks)})
+        .select("node_id", "w.rank", "w.file", "w.line_no"),
+        "quarantine": dn.where(~F.col("ok")).select("file", "line_no", "line").unionByName(
+            rl.where(F.col("kind") == "bad").select("file", "line_no", "line")),
+    })
 
 
 def stream_doc_ranks(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -53,11 +53,11 @@ def stream_doc_ranks(spark: SparkSession, tables_dir: str, out_dir: str | None =
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Document ranks once every available doc-to-node and rank line is applied."""
     out = output_dir(spark, out_dir, "stream_doc_ranks")
-    store = EpochTables(spark, os.path.join(out, "state"))
+    logs = _logs(spark, os.path.join(out, "logs"))
     a = file_stream(spark, doc_node_source or table_path(tables_dir, "doc_node_lines"), LINES_SCHEMA,
                     max_files_per_trigger).withColumn("input", F.lit("doc_node_lines"))
     b = file_stream(spark, rank_source or table_path(tables_dir, "rank_lines"), LINES_SCHEMA,
                     max_files_per_trigger).withColumn("input", F.lit("rank_lines"))
-    run_until_caught_up(a.unionByName(b), lambda d, e: apply_lines(store, d, e),
+    run_until_caught_up(a.unionByName(b), lambda d, e: apply_lines(logs, d, e),
                         os.path.join(out, "checkpoint"))
-    return store.read("doc_ranks", DOC_RANKS_SCHEMA)
+    return R.attach_ranks(logs.read("doc_nodes"), logs.read("node_ranks"))

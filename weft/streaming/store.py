@@ -1,29 +1,49 @@
-"""Epoch-versioned state tables for ``foreachBatch`` jobs, and stream helpers."""
+"""Append-only, epoch-idempotent logs for ``foreachBatch`` sinks, and stream helpers.
+
+A micro-batch writes only what it produced: one folder per log and epoch,
+``<root>/<log>/epoch=<E>``, then the marker ``<root>/_commits/<E>``.  A batch
+replayed after a failure overwrites its own folders before the marker
+exists, or finds the marker and is skipped, so no row is lost or counted
+twice.  Readers merge the rows of all committed epochs with an associative,
+order-independent merge (a sum, a minimum, the latest epoch...).  Every
+``compact_every`` epochs the merged rows are written as a snapshot,
+``<root>/<log>/snapshot=<E>``, and later reads start from it.  The cost of a
+batch is proportional to the batch, not to the state.
+"""
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weft.sources import fs
 
+Merge = Callable[[DataFrame], DataFrame]
 
-class EpochTables:
-    """State tables written copy-on-write, one folder per committed epoch.
+EPOCH = "_epoch"
 
-    Layout: ``<root>/<table>/epoch=<E>`` and a marker ``<root>/_commits/<E>``
-    written after all tables of epoch E.  Readers see the tables of the last
-    committed epoch; a table not rewritten in an epoch keeps its older version.
-    """
 
-    def __init__(self, spark: SparkSession, root: str):
+class MergeLogs:
+    """A group of logs committed together, epoch by epoch."""
+
+    def __init__(self, spark: SparkSession, root: str, logs: dict[str, tuple[str, Merge]],
+                 compact_every: int = 20):
+        """``logs`` maps a log name to ``(schema, merge)``.  ``merge`` takes rows of
+        the log with an ``_epoch`` column and returns merged rows of the same
+        columns; it must be associative and not depend on row order."""
         self.spark = spark
         self.root = root
+        self.logs = logs
+        self.compact_every = compact_every
+
+    # -- commits -----------------------------------------------------------
 
     def _commits(self) -> list[int]:
-        return sorted(int(n) for n in fs.list_children(self.spark, os.path.join(self.root, "_commits"))
-                      if n.isdigit())
+        names = fs.list_children(self.spark, os.path.join(self.root, "_commits"))
+        return sorted(int(n) for n in names if n.isdigit())
 
     def last_committed(self) -> int | None:
         c = self._commits()
@@ -32,37 +52,99 @@ class EpochTables:
     def is_committed(self, epoch: int) -> bool:
         return fs.exists(self.spark, os.path.join(self.root, "_commits", str(epoch)))
 
-    def _table_epochs(self, name: str) -> list[int]:
-        return sorted(
-            int(n.split("=", 1)[1]) for n in fs.list_children(self.spark, os.path.join(self.root, name))
-            if n.startswith("epoch=")
-        )
+    # -- writing -------------------------------------------------------------
 
-    def read(self, name: str, schema: str) -> DataFrame:
-        """The table as of the last committed epoch (empty with ``schema`` if none)."""
+    def _folder(self, name: str, kind: str, epoch: int) -> str:
+        return os.path.join(self.root, name, f"{kind}={epoch}")
+
+    def append(self, epoch: int, rows: dict[str, DataFrame]) -> None:
+        """Write this epoch's rows of each log, then commit the epoch."""
+        for name, df in rows.items():
+            df.withColumn(EPOCH, F.lit(epoch).cast("long")).write.mode("overwrite").parquet(
+                self._folder(name, "epoch", epoch)
+            )
+        fs.write_text_file(self.spark, os.path.join(self.root, "_commits", str(epoch)), str(epoch))
+        if self.compact_every and (len(self._commits()) % self.compact_every == 0):
+            self.compact()
+
+    def compact(self) -> None:
+        """Write each log's merged rows as a snapshot at the last committed epoch."""
         last = self.last_committed()
-        if last is not None:
-            for e in reversed(self._table_epochs(name)):
-                if e <= last:
-                    return self.spark.read.schema(schema).parquet(self.path(name, e))
-        return self.spark.createDataFrame([], schema)
+        if last is None:
+            return
+        for name, (schema, merge) in self.logs.items():
+            merged = merge(self._rows(name, schema, last))
+            merged.write.mode("overwrite").parquet(self._folder(name, "snapshot", last))
+
+    # -- reading -------------------------------------------------------------
+
+    def _rows(self, name: str, schema: str, upto: int | None) -> DataFrame:
+        full = f"{schema}, {EPOCH} bigint"
+        if upto is None:
+            return self.spark.createDataFrame([], full)
+        entries = fs.list_children(self.spark, os.path.join(self.root, name))
+        snaps = [int(e.split("=", 1)[1]) for e in entries if e.startswith("snapshot=")]
+        snaps = [s for s in snaps if s <= upto and fs.is_complete(self.spark, self._folder(name, "snapshot", s))]
+        base = max(snaps) if snaps else None
+        committed = set(self._commits())
+        epochs = [
+            int(e.split("=", 1)[1]) for e in entries
+            if e.startswith("epoch=") and int(e.split("=", 1)[1]) in committed
+        ]
+        paths = [self._folder(name, "epoch", e) for e in epochs
+                 if e <= upto and (base is None or e > base)]
+        if base is not None:
+            paths.append(self._folder(name, "snapshot", base))
+        if not paths:
+            return self.spark.createDataFrame([], full)
+        return self.spark.read.schema(full).parquet(*paths)
+
+    def read(self, name: str) -> DataFrame:
+        """The merged rows of a log as of the last committed epoch (without ``_epoch``)."""
+        schema, merge = self.logs[name]
+        return merge(self._rows(name, schema, self.last_committed())).drop(EPOCH)
+
+
+# -- merges ---------------------------------------------------------------
+
+
+def sum_merge(keys: list[str], values: list[str]) -> Merge:
+    """Sum ``values`` per key."""
+    def merge(df: DataFrame) -> DataFrame:
+        return df.groupBy(*keys).agg(
+            *[F.sum(v).alias(v) for v in values], F.max(EPOCH).alias(EPOCH)
+        )
+    return merge
 
-    def path(self, name: str, epoch: int) -> str:
-        return os.path.join(self.root, name, f"epoch={epoch}")
 
-    def write(self, name: str, epoch: int, df: DataFrame) -> DataFrame:
-        """Write one table for ``epoch`` (not yet visible to readers); returns it as stored."""
-        df.write.mode("overwrite").parquet(self.path(name, epoch))
-        return self.spark.read.parquet(self.path(name, epoch))
+def latest_merge(keys: list[str], values: list[str]) -> Merge:
+    """Per key, the row of the latest epoch."""
+    def merge(df: DataFrame) -> DataFrame:
+        w = F.max_by(F.struct(*values, EPOCH), F.col(EPOCH))
+        return df.groupBy(*keys).agg(w.alias("_w")).select(
+            *keys, *[F.col("_w")[v].alias(v) for v in values], F.col("_w")[EPOCH].alias(EPOCH)
+        )
+    return merge
+
+
+def best_merge(keys: list[str], values: list[str], order: list[str], smallest: bool = False) -> Merge:
+    """Per key, the row with the greatest (or smallest) ``order`` columns."""
+    def merge(df: DataFrame) -> DataFrame:
+        pick = F.min_by if smallest else F.max_by
+        w = pick(F.struct(*values, EPOCH), F.struct(*order))
+        return df.groupBy(*keys).agg(w.alias("_w")).select(
+            *keys, *[F.col("_w")[v].alias(v) for v in values], F.col("_w")[EPOCH].alias(EPOCH)
+        )
+    return merge
+
+
+def distinct_merge(df: DataFrame) -> DataFrame:
+    """Every distinct row, with the epoch that first wrote it."""
+    cols = [c for c in df.columns if c != EPOCH]
+    return df.groupBy(*cols).agg(F.min(EPOCH).alias(EPOCH))
 
-    def mark_committed(self, epoch: int) -> None:
-        fs.write_text_file(self.spark, os.path.join(self.root, "_commits", str(epoch)), str(epoch))
 
-    def commit(self, epoch: int, tables: dict[str, DataFrame]) -> None:
-        """Write every table for ``epoch``, then mark the epoch committed."""
-        for name, df in tables.items():
-            self.write(name, epoch, df)
-        self.mark_committed(epoch)
+# -- streams ----------------------------------------------------------------
 
 
 def file_stream(spark: SparkSession, path: str, schema: str,
@@ -82,8 +164,9 @@ def file_stream(spark: SparkSession, path: str, schema: str,
 def run_until_caught_up(stream: DataFrame, handler, checkpoint_dir: str) -> None:
     """Process everything available now, batch by batch, then stop.
 
-    The checkpoint records which input files each epoch covered, so a
-    restarted run resumes after the last finished batch.
+    The checkpoint records which input files each epoch covered (and the
+    state of any stateful operator), so a restarted run resumes after the
+    last finished batch.
     """
     q = (
         stream.writeStream.foreachBatch(handler)
