@@ -60,6 +60,8 @@ def terms(text: Column, drop_numbers: bool = True) -> Column:
     return F.filter(words(text), lambda t: is_kept_term(t, drop_numbers))
 
 
-def normalize_keyword(keyword: str) -> str:
-    """A search keyword as it is matched against terms: lower-cased only."""
-    return keyword.lower()
+def keyword_term(keyword: str) -> Column:
+    """A search keyword as it is matched against terms: lower-cased only (not
+    trimmed or split), by the same function that lower-cases the text.  The
+    expression folds to a literal, so filters on it reach Parquet scans."""
+    return F.lower(F.lit(keyword))

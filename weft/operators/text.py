@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from weft.functions.terms import normalize_keyword, terms
+from weft.functions.terms import keyword_term, terms
 
 
 def tokenize(docs: DataFrame, drop_numbers: bool = True) -> DataFrame:
@@ -87,8 +87,7 @@ def top_terms(counts: DataFrame, k: int = 100) -> DataFrame:
 
 def lookup_term(postings: DataFrame, keyword: str) -> DataFrame:
     """Postings ``doc_id, tf`` of one keyword: lower-cased, neither trimmed nor split."""
-    kw = normalize_keyword(keyword)
-    return postings.where(F.col("term") == F.lit(kw)).select("doc_id", "tf")
+    return postings.where(F.col("term") == keyword_term(keyword)).select("doc_id", "tf")
 
 
 def hit_count(postings: DataFrame, keyword: str) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.functions.terms import normalize_keyword
+from weft.functions.terms import keyword_term
 from weft.operators import docs as D
 from weft.operators import stats as S
 from weft.operators import text as T
@@ -38,12 +38,12 @@ def keyword_postings(spark: SparkSession, tables_dir: str, keyword: str) -> Data
     A document can hold the term only if its lower-cased text contains the
     keyword, so only those current documents are tokenized.
     """
-    kw = normalize_keyword(keyword)
+    kw = keyword_term(keyword)
     v = read_table(spark, tables_dir, "web_docs").select("doc_id", "content", "load_ts")
-    cand = D.latest_versions_containing(v, F.instr(F.lower("content"), kw) > 0)
+    cand = D.latest_versions_containing(v, F.call_function("instr", F.lower("content"), kw) > 0)
     occ = T.term_occurrences(cand.select("doc_id", "content"))
     return (
-        occ.where(F.col("term") == F.lit(kw))
+        occ.where(F.col("term") == kw)
         .groupBy("doc_id")
         .agg(F.count(F.lit(1)).cast("int").alias("tf"))
     )
