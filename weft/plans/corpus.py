@@ -170,7 +170,7 @@ def approx_top_terms(spark: SparkSession, tables_dir: str, support: float = 0.00
     )
 
 
-# -- reference SQL (DuckDB) over the input tables, used by the tests ----------
+# -- expected results as DuckDB SQL over the input tables, used by the tests --
 
 # Current documents: the newest version of each doc_id.
 CURRENT_DOCS_SQL = """

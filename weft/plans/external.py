@@ -86,7 +86,7 @@ def sequence_search(spark: SparkSession, tables_dir: str, program: list[str],
     return X.parse_hits(X.output_lines(outputs))
 
 
-# -- reference SQL (DuckDB) over the input tables, used by the tests ----------
+# -- expected results as DuckDB SQL over the input tables, used by the tests --
 
 LIST_INPUT_FILES_SQL = "select file_name, path from query_seqs where suffix(file_name, '.fa')"
 

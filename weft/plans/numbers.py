@@ -84,7 +84,7 @@ def approx_number_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.file_quantiles(number_lines(spark, tables_dir))
 
 
-# -- reference SQL (DuckDB) over the input tables, used by the tests ----------
+# -- expected results as DuckDB SQL over the input tables, used by the tests --
 
 _LINES_SQL = """
 with l as (
