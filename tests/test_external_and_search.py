@@ -119,3 +119,14 @@ def test_program_and_database_shipped_as_an_archive(spark, out_dir):
         out_dir=os.path.join(out_dir, "run"), archive=archive, db_in_archive="db/prot.fa",
     ).collect()
     assert [(h["file_name"], h["sseqid"]) for h in hits] == [("q1.fa", "prot.fa")]
+
+
+def test_search_reports_matches_before_the_cut(spark):
+    from tests.conftest import data_dir
+    from tests.oracle import duckdb_over
+    from weft.plans import corpus, search
+
+    d = data_dir("sf0.01")
+    hits, n = search.search_with_count(spark, d, "snapshot")
+    want = duckdb_over(d).execute(corpus.KEYWORD_HIT_COUNT_SQL).fetchone()[1]
+    assert n == want and n > 20 and hits.count() == 20

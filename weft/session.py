@@ -46,22 +46,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def ship_package(spark: SparkSession) -> None:
     """Make ``weft`` importable by Python workers on every executor.
 
-    The package is zipped once per SparkContext on the driver and added with
-    ``addPyFile``; Spark then serves it to each executor.  Called by every
-    operator that runs Python code in tasks.
+    The package is zipped in memory once per SparkContext, written to the
+    shared folder (``spark.checkpoint.dir``) and added with ``addPyFile``, so
+    every executor fetches it from shared storage.  Called by every operator
+    that runs Python code in tasks.
     """
     sc = spark.sparkContext
     if getattr(sc, "_weft_shipped", False):
         return
-    import shutil
-    import tempfile
+    import io
+    import zipfile
 
     import weft
+    from weft.sources import fs
 
     pkg_dir = os.path.dirname(os.path.abspath(weft.__file__))
-    staging = tempfile.mkdtemp(prefix="weft-pyfiles-")
-    archive = shutil.make_archive(
-        os.path.join(staging, "weft"), "zip", os.path.dirname(pkg_dir), "weft"
-    )
-    sc.addPyFile(archive)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target = os.path.join(shared_dir(spark), "weft", "pyfiles", uuid.uuid4().hex, "weft.zip")
+    fs.write_bytes(spark, target, buf.getvalue())
+    sc.addPyFile(target)
     sc._weft_shipped = True

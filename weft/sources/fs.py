@@ -30,16 +30,21 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Create (or replace) a small marker file."""
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Create (or replace) a small file."""
     fs, p = _path(spark, path)
     out = fs.create(p, True)
     try:
-        out.write(bytearray(text.encode("utf-8")))
+        out.write(bytearray(data))
     finally:
         out.close()
 
 
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create (or replace) a small marker file."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
 def read_text_file(spark: SparkSession, path: str) -> str | None:
     fs, p = _path(spark, path)
     if not fs.exists(p):
