@@ -1,6 +1,5 @@
 """Per-file programs and keyword search on inputs built by the test."""
 
-import datetime as dt
 import sys
 
 import pytest

@@ -6,7 +6,6 @@ import math
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from weft.operators import stats as S

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as _dt
-import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +16,6 @@ from weft.session import output_dir, read_table
 from weft.sources import warc
 from weft.sources.tables import save_table
 
-log = logging.getLogger(__name__)
-
-
 def parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and damage rows of every archive file (lazy, not stored)."""
     return warc.parse_archives(read_table(spark, tables_dir, "warc_files"))
