@@ -73,3 +73,11 @@ def test_archives_built_from_pages_load_to_their_text(spark, out_dir):
     texts = W.page_texts(W.strip_http_headers(W.responses(warc.records(warc.parse_archives(files)))))
     got = {r["trec_id"]: r["content"] for r in texts.collect()}
     assert got == want
+
+
+def test_command_line_runs_a_job(spark, out_dir):
+    from weft.cli import JOBS, job_arguments, main
+
+    assert job_arguments(JOBS["batch_keyword_search"], ["keywords=a,b", "k=3"]) == {"keywords": ["a", "b"], "k": 3}
+    assert main(["run", "top_terms", "--tables", data_dir("sf0.01"), "--out", out_dir, "--set", "k=5"]) == 0
+    assert spark.read.parquet(out_dir + "/result").count() == 5
