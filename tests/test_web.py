@@ -118,3 +118,22 @@ def test_dedupe_keeps_the_last_record_in_file_order(spark):
     resp = spark.createDataFrame(rows, "path string, record_no bigint, trec_id string, uri string, payload string")
     got = W.dedupe_responses(resp).collect()
     assert [(r["doc_id"], r["path"], r["record_no"]) for r in got] == [("01", "b", 1)]
+
+
+BASES = ["http://h.example/a/b.html", "https://h.example:8080/a/", "http://h.example",
+         "http://h.example/a/b.html?q=1#top", "HTTP://H.example/a", "ftp://f.example/x"]
+REFS = ["http://o.example/x", "http://o.example", "https://o.example/a/../b", "/r/s.html", "/r//s",
+        "//o.example/z", "/a/./b", "#frag", "#", "c.html", "../d", "http://o.example/p#a", "/x#f",
+        "http://o.example/p#", "mailto:x@h.example", "/", "HTTP://o.example/"]
+
+
+@pytest.mark.parametrize("base", BASES)
+def test_simple_resolution_agrees_with_urljoin(spark, base):
+    from urllib.parse import urljoin
+
+    from weft.functions.urls import resolve_simple
+
+    df = spark.createDataFrame([(base, r) for r in REFS], "b string, r string")
+    for row in df.select("r", resolve_simple(F.col("b"), F.col("r")).alias("t")).collect():
+        if row["t"] is not None:
+            assert row["t"] == urljoin(base, row["r"]), row["r"]

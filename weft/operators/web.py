@@ -125,10 +125,16 @@ def resolved_links(resp: DataFrame) -> DataFrame:
     cut = hrefs.withColumn("_ref", urls.cut_query(F.col("href"))).where(
         urls.is_uri_reference(F.col("_ref"))
     )
+    # Common forms are resolved by built-in string functions; only the rest
+    # (relative paths, dot segments) go through Python.
+    cut = cut.withColumn("_simple", urls.resolve_simple(F.col("uri"), F.col("_ref")))
+    simple = cut.where(F.col("_simple").isNotNull()).select(
+        "uri", "href", F.col("_simple").alias("target"))
+    rest = cut.where(F.col("_simple").isNull()).select(
+        "uri", "href", urls.resolve_against(F.col("uri"), F.col("_ref")).alias("target"))
     return (
-        cut.withColumn("target", urls.resolve_against(F.col("uri"), F.col("_ref")))
+        simple.unionByName(rest)
         .where(F.col("target").isNotNull())
-        .select("uri", "href", "target")
         .distinct()
     )
 
