@@ -60,6 +60,20 @@ def terms(text: Column, drop_numbers: bool = True) -> Column:
     return F.filter(words(text), lambda t: is_kept_term(t, drop_numbers))
 
 
+def can_be_term(keyword: str) -> bool:
+    """False for a keyword that no document can hold as a term (a stop word,
+    a number-like word, several words, an over-long word).  Used only to skip
+    work; matching itself is always done against the terms."""
+    import re
+
+    kw = keyword.lower()
+    if not kw or len(kw) > MAX_TERM_LENGTH or kw in STOP_WORDS:
+        return False
+    if re.search(r"\s", kw) or re.fullmatch(UNDERSCORES_PATTERN[1:-1], kw):
+        return False
+    return re.fullmatch(NUMBER_PATTERN[1:-1], kw) is None
+
+
 def keyword_term(keyword: str) -> Column:
     """A search keyword as it is matched against terms: lower-cased only (not
     trimmed or split), by the same function that lower-cases the text.  The
