@@ -85,7 +85,8 @@ def brute_records(path: str, data: bytes):
             break
         payload = data[p:p + int(length)]
         recs.append((path, len(recs), headers.get("WARC-Type"), headers.get("WARC-TREC-ID"),
-                     int(length), hashlib.sha1(payload).hexdigest()))
+                     int(length), hashlib.sha1(payload).hexdigest(),
+                     headers.get("WARC-Target-URI"), headers.get("WARC-Date"), payload))
         nv = next_version(p + int(length))
     return recs, damaged
 
@@ -97,7 +98,7 @@ def test_records_match_a_plain_parser(spark, tables):
     want, want_damaged = [], set()
     for r in rows:
         recs, dmg = brute_records(r["path"], r["data"])
-        want += recs
+        want += [x[:6] for x in recs]
         if dmg:
             want_damaged.add(r["path"])
     got = archives.records(spark, d).select(
@@ -152,3 +153,68 @@ def test_links_match_a_plain_extractor(spark, tables):
     assert got == want
     out = {(u, t) for u, _, t in want if t.startswith(("http://", "https://")) and t != u}
     assert {tuple(r) for r in archives.extract_outlinks(spark, d).collect()} == out
+
+
+def brute_responses(tables_dir):
+    out = []
+    for r in pq.read_table(f"{tables_dir}/warc_files.parquet").to_pylist():
+        for rec in brute_records(r["path"], r["data"])[0]:
+            path, no, rtype, trec, _, _, uri, date, payload = rec
+            if rtype == "response":
+                out.append((path, no, trec, uri, date, payload.decode("utf-8", "replace")))
+    return out
+
+
+def doc_id(trec):
+    i = trec.find("en")
+    return re.sub(r"[^0-9]", "", trec[max(i, 0):])
+
+
+def stamp(date):
+    import datetime as dt
+
+    m = re.fullmatch(r"\s*(\d{1,4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})(Z|[+-]\d\d:?\d\d)\s*",
+                     date or "")
+    if not m:
+        return None
+    try:
+        local = dt.datetime(*[int(x) for x in m.groups()[:6]])
+    except ValueError:
+        return None
+    off = m.group(7).replace(":", "")
+    secs = 0 if off == "Z" else (1 if off[0] == "+" else -1) * (int(off[1:3]) * 3600 + int(off[3:5]) * 60)
+    return local - dt.timedelta(seconds=secs)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_response_jobs_match_plain_versions(spark, tables):
+    d = data_dir(tables)
+    resp = brute_responses(d)
+    got = {(r["path"], r["record_no"]): r for r in archives.strip_http_headers(spark, d).collect()}
+    for path, no, trec, uri, date, text in resp:
+        at = text.find("Content-Length")
+        lt = text.find("<", at) if at >= 0 else -1
+        html = text if at < 0 else ("" if lt < 0 else text[lt:])
+        assert got[(path, no)]["html"] == html
+        assert got[(path, no)]["trec_id"] == trec
+    keyed = [r for r in resp if r[2] is not None]
+    ids = {(t, doc_id(t)) for _, _, t, _, _, _ in keyed}
+    assert {tuple(r) for r in archives.derive_doc_ids(spark, d).collect()} == ids
+    best = {}
+    for path, no, trec, uri, _, _ in keyed:
+        k = doc_id(trec)
+        if k not in best or (path, no) > best[k][3:5]:
+            best[k] = (k, trec, uri, path, no)
+    assert {tuple(r) for r in archives.dedupe_responses(spark, d).collect()} == set(best.values())
+    groups = {}
+    for path, no, trec, uri, date, text in keyed:
+        groups.setdefault(trec, []).append((path, text, stamp(date)))
+    dups = {(t, len(g), len({p for p, _, _ in g}), len({x for _, x, _ in g}))
+            for t, g in groups.items() if len(g) >= 2}
+    assert {tuple(r) for r in archives.duplicate_trec_ids(spark, d).collect()} == dups
+    recrawls = set()
+    for t, g in groups.items():
+        ts = [s for _, _, s in g if s is not None]
+        if len(ts) >= 2:
+            recrawls.add((t, len(ts), min(ts), max(ts), int((max(ts) - min(ts)).total_seconds())))
+    assert {tuple(r) for r in archives.recrawl_intervals(spark, d).collect()} == recrawls
