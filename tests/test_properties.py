@@ -51,3 +51,20 @@ def test_merging_any_sharding_gives_the_whole(spark, rows):
     assert merged["n"] == n
     assert merged["min"] == min(xs) and merged["max"] == max(xs)
     assert math.isclose(merged["m2"], m2, rel_tol=1e-6, abs_tol=1e-3)
+
+
+def test_maps_and_token_rows_give_the_index(spark):
+    from pyspark.sql import functions as F
+
+    from weft.plans import corpus as C
+
+    d = data_dir("odd")
+    index = C.build_inverted_index(spark, d).select("term", "doc_id", "tf")
+    exploded = C.term_frequencies(spark, d).select(
+        "doc_id", F.explode("term_counts").alias("term", "tf")).select("term", "doc_id", "tf")
+    counted = C.tokenize_docs(spark, d).groupBy("term", "doc_id").agg(F.count(F.lit(1)).cast("int").alias("tf"))
+    for other in (exploded, counted):
+        assert index.exceptAll(other).count() == 0 and other.exceptAll(index).count() == 0
+    positions = C.tokenize_docs(spark, d).groupBy("doc_id").agg(
+        F.min("pos").alias("lo"), F.max("pos").alias("hi"), F.count(F.lit(1)).alias("n"))
+    assert positions.where((F.col("lo") != 1) | (F.col("hi") != F.col("n"))).count() == 0
