@@ -81,3 +81,40 @@ def test_command_line_runs_a_job(spark, out_dir):
     assert job_arguments(JOBS["batch_keyword_search"], ["keywords=a,b", "k=3"]) == {"keywords": ["a", "b"], "k": 3}
     assert main(["run", "top_terms", "--tables", data_dir("sf0.01"), "--out", out_dir, "--set", "k=5"]) == 0
     assert spark.read.parquet(out_dir + "/result").count() == 5
+
+
+def _as_text_files(spark, tables_dir, name, folder):
+    """Write a line table back out as one text file per ``file`` value."""
+    rows = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet")).dropDuplicates(
+        ["file", "line_no"]).collect()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["file"], []).append((r["line_no"], r["line"]))
+    for i, (f, lines) in enumerate(sorted(by_file.items())):
+        path = os.path.join(folder, f.replace("/", "__"))
+        os.makedirs(folder, exist_ok=True)
+        # Line numbers may have gaps; text files cannot, so only the order is kept.
+        with open(path, "w", newline="") as out:
+            out.write("".join(line + "\n" for _, line in sorted(lines)))
+    return by_file
+
+
+def test_text_file_readers_agree_with_the_tables(spark, out_dir):
+    from weft.operators import ranks as R
+    from weft.plans import graph, ranks, text_files
+
+    d = data_dir("sf0.01")
+    _as_text_files(spark, d, "number_lines", out_dir + "/num")
+    got = {(os.path.basename(r["file"]).replace("__", "/"), r["value"]) for r in
+           text_files.read_numbers(spark, out_dir + "/num").collect()}
+    want = {(r["file"], r["value"]) for r in numbers.values(spark, d).collect()}
+    assert got == want
+    _as_text_files(spark, d, "link_lines", out_dir + "/links")
+    adj = {r["src"]: r["targets"] for r in text_files.read_adjacency(spark, out_dir + "/links").collect()}
+    assert adj == {r["src"]: r["targets"] for r in graph.adjacency(spark, d).collect()}
+    _as_text_files(spark, d, "doc_node_lines", out_dir + "/dn")
+    dn = {tuple(r) for r in text_files.read_doc_nodes(spark, out_dir + "/dn").collect()}
+    assert dn == {tuple(r) for r in R.doc_nodes(ranks.parsed_doc_nodes(spark, d)).collect()}
+    _as_text_files(spark, d, "rank_lines", out_dir + "/rk")
+    rk = {tuple(r) for r in text_files.read_ranks(spark, out_dir + "/rk").collect()}
+    assert rk == {tuple(r) for r in R.node_ranks(ranks.parsed_rank_lines(spark, d)).collect()}
