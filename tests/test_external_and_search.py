@@ -129,3 +129,15 @@ def test_search_reports_matches_before_the_cut(spark):
     hits, n = search.search_with_count(spark, d, "snapshot")
     want = duckdb_over(d).execute(corpus.KEYWORD_HIT_COUNT_SQL).fetchone()[1]
     assert n == want and n > 20 and hits.count() == 20
+
+
+def test_stored_search_tables_answer_like_the_raw_tables(spark, out_dir):
+    from tests.conftest import data_dir
+    from weft.plans import search
+
+    d = data_dir("sf0.01")
+    stored = search.build_search_tables(spark, d, out_dir=out_dir)
+    for kw in ["snapshot", "Search", "über", "the"]:
+        assert search.search_stored(spark, stored, kw).collect() == search.search_keyword(spark, d, kw).collect()
+    plan = search.search_stored(spark, stored, "snapshot")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(term,snapshot)" in plan

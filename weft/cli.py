@@ -37,6 +37,7 @@ JOBS = {
         ranks.load_doc_ranks, ranks.rank_file_totals,
         search.search_keyword, search.batch_keyword_search, search.search_result_pages,
         search.search_fresh_ranks, search.top_ranked_docs, search.unmapped_documents,
+        search.build_search_tables, search.search_stored,
         graph.load_link_graph, graph.graph_degrees, graph.graph_summary, graph.in_degree_top,
         graph.approx_distinct_link_targets, graph.pagerank, graph.pagerank_resume,
         graph.pagerank_totals, graph.pagerank_to_convergence,
@@ -109,7 +110,9 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["out_dir"] = os.path.join(args.out, "job")
     spark = SparkSession.builder.appName(f"weft {args.job}").getOrCreate()
     result = job(spark, args.tables, **kwargs)
-    if args.out:
+    if isinstance(result, str):
+        print(result)
+    elif args.out:
         result.write.mode("overwrite").parquet(os.path.join(args.out, "result"))
     else:
         result.show(args.show, truncate=80)
