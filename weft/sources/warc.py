@@ -7,9 +7,10 @@ cut short, a missing or invalid length, a broken gzip stream) ends the file:
 earlier records are kept and the damage is reported with its byte offset in
 the uncompressed stream.
 
-Parsing runs in ``mapInArrow`` over rows ``(path, data)``; files are spread
-over tasks by a shuffle on ``path`` so that one task never holds the whole
-input.
+Parsing runs in ``mapInArrow`` over rows ``(path, data)``.  Arrow input
+batches are bounded in bytes (``spark.sql.execution.arrow.maxBytesPerBatch``,
+64 MiB by default), so a batch holds a few files at most and a larger file
+arrives alone; output batches are cut at 256 records or 32 MiB of payload.
 """
 
 from __future__ import annotations
