@@ -61,3 +61,10 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
 def is_file(spark: SparkSession, path: str) -> bool:
     fs, p = _path(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder (recursively) or file.  Callers pass only paths they created."""
+    fs, p = _path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

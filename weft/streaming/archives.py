@@ -44,7 +44,7 @@ def apply_files(logs: MergeLogs, batch: DataFrame, epoch: int, ingest: bool) ->
     if logs.is_committed(epoch):
         return
     spark = logs.spark
-    parsed_path = os.path.join(logs.root, "_parsed", f"epoch={epoch}")
+    parsed_path = logs.scratch("parsed", epoch)
     warc.parse_archives(batch).write.mode("overwrite").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
     resp = W.responses(warc.records(parsed))
@@ -54,6 +54,7 @@ def apply_files(logs: MergeLogs, batch: DataFrame, epoch: int, ingest: bool) ->
         pages = W.page_texts(W.strip_http_headers(best))
         rows["pages"] = pages.select("doc_id", "uri", "content", "path", "record_no")
     logs.append(epoch, rows)
+    logs.drop_scratch("parsed", epoch)
 
 
 def _run(spark, tables_dir, out_dir, job, ingest, source, max_files_per_trigger) -> MergeLogs:

@@ -54,13 +54,14 @@ def _logs(spark: SparkSession, root: str) -> MergeLogs:
 def apply_lines(logs: MergeLogs, batch: DataFrame, epoch: int) -> None:
     if logs.is_committed(epoch):
         return
-    path = os.path.join(logs.root, "_batch", f"epoch={epoch}")
+    path = logs.scratch("batch", epoch)
     S.file_summaries(batch).write.mode("overwrite").parquet(path)
     partials = logs.spark.read.parquet(path)
     logs.append(epoch, {
         "partials": partials,
         "rejected": partials.where(F.col("n_bad") > 0).select("file", "first_bad_line_no"),
     })
+    logs.drop_scratch("batch", epoch)
 
 
 def stream_number_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

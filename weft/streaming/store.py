@@ -38,6 +38,8 @@ class MergeLogs:
         self.root = root
         self.logs = logs
         self.compact_every = compact_every
+        # Folders this object wrote; only these are ever removed.
+        self._written: dict[str, list[str]] = {name: [] for name in logs}
 
     # -- commits -----------------------------------------------------------
 
@@ -60,21 +62,32 @@ class MergeLogs:
     def append(self, epoch: int, rows: dict[str, DataFrame]) -> None:
         """Write this epoch's rows of each log, then commit the epoch."""
         for name, df in rows.items():
-            df.withColumn(EPOCH, F.lit(epoch).cast("long")).write.mode("overwrite").parquet(
-                self._folder(name, "epoch", epoch)
-            )
+            folder = self._folder(name, "epoch", epoch)
+            df.withColumn(EPOCH, F.lit(epoch).cast("long")).write.mode("overwrite").parquet(folder)
+            self._written[name].append(folder)
         fs.write_text_file(self.spark, os.path.join(self.root, "_commits", str(epoch)), str(epoch))
         if self.compact_every and (len(self._commits()) % self.compact_every == 0):
             self.compact()
 
     def compact(self) -> None:
-        """Write each log's merged rows as a snapshot at the last committed epoch."""
+        """Write each log's merged rows as a snapshot at the last committed epoch,
+        then remove the folders this object wrote that the snapshot covers."""
         last = self.last_committed()
         if last is None:
             return
         for name, (schema, merge) in self.logs.items():
-            merged = merge(self._rows(name, schema, last))
-            merged.write.mode("overwrite").parquet(self._folder(name, "snapshot", last))
+            snapshot = self._folder(name, "snapshot", last)
+            merge(self._rows(name, schema, last)).write.mode("overwrite").parquet(snapshot)
+            covered, self._written[name] = self._written[name], [snapshot]
+            for folder in covered:
+                fs.delete(self.spark, folder)
+
+    def scratch(self, kind: str, epoch: int) -> str:
+        """A folder for one batch's intermediate rows (removed by ``drop_scratch``)."""
+        return os.path.join(self.root, "_" + kind, f"epoch={epoch}")
+
+    def drop_scratch(self, kind: str, epoch: int) -> None:
+        fs.delete(self.spark, self.scratch(kind, epoch))
 
     # -- reading -------------------------------------------------------------
 
