@@ -118,3 +118,30 @@ def test_text_file_readers_agree_with_the_tables(spark, out_dir):
     _as_text_files(spark, d, "rank_lines", out_dir + "/rk")
     rk = {tuple(r) for r in text_files.read_ranks(spark, out_dir + "/rk").collect()}
     assert rk == {tuple(r) for r in R.node_ranks(ranks.parsed_rank_lines(spark, d)).collect()}
+
+
+def test_archive_data_source_streams_files(spark, out_dir):
+    from weft.sources.warc_source import read_archives
+
+    pages = spark.read.parquet(os.path.join(data_dir("sf0.01"), "pages.parquet")).collect()[:40]
+    os.makedirs(out_dir + "/crawl/sub")
+    for part in range(2):
+        members = [gzip.compress(_record(p["url"], f"crawl-en0000-00-{p['page_id']:05d}",
+                                         p["html"].encode("utf-8"))) for p in pages[part::2]]
+        blob = b"".join(members)
+        if part == 1:
+            blob = blob[:-40]  # a cut-short last member
+        with open(os.path.join(out_dir, "crawl", "sub" if part else "", f"{part:02d}.warc.gz"), "wb") as f:
+            f.write(blob)
+    streamed = read_archives(spark, out_dir + "/crawl")
+    whole = warc.parse_archives(read_archive_files(spark, out_dir + "/crawl"))
+    cols = ["path", "record_no", "trec_id", "content_length", "damage_offset", "damage_reason"]
+
+    def rows(df):
+        out = [tuple(r[c] for c in cols[1:]) + (os.path.basename(r["path"]), r["payload"] and bytes(r["payload"]))
+               for r in df.collect()]
+        return sorted(out, key=repr)
+
+    got = rows(streamed)
+    assert got == rows(whole)
+    assert sum(1 for g in got if g[4] is not None) == 1

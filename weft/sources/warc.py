@@ -70,15 +70,17 @@ def _text(b: bytes) -> str:
 class _Gunzip(io.RawIOBase):
     """Gunzips concatenated members while reading, without raising on damage.
 
-    A corrupt or cut-short member ends the stream; ``broken`` then says why.
-    Everything decompressed before the damage is still delivered.
+    ``source`` is any binary stream (an open file, or ``BytesIO`` over the
+    bytes of a file).  A corrupt or cut-short member ends the stream;
+    ``broken`` then says why.  Everything decompressed before the damage is
+    still delivered.
     """
 
     CHUNK = 1 << 16
 
-    def __init__(self, data: bytes):
-        self._in = memoryview(data)
-        self._pos = 0
+    def __init__(self, source):
+        self._src = source
+        self._in = b""
         self._z = None
         self._out = b""
         self._out_pos = 0
@@ -87,28 +89,37 @@ class _Gunzip(io.RawIOBase):
     def readable(self) -> bool:
         return True
 
+    def _more(self) -> bool:
+        chunk = self._src.read(self.CHUNK)
+        self._in += chunk
+        return bool(chunk)
+
     def _refill(self) -> bool:
         while self._out_pos >= len(self._out):
             if self.broken is not None:
                 return False
             if self._z is None:
-                if self._pos >= len(self._in):
+                while len(self._in) < 2 and self._more():
+                    pass
+                if not self._in:
                     return False
-                if bytes(self._in[self._pos:self._pos + 2]) != b"\x1f\x8b":
+                if self._in[:2] != b"\x1f\x8b":
                     self.broken = "bytes after the last gzip member"
                     return False
                 self._z = zlib.decompressobj(31)
-            chunk = self._in[self._pos:self._pos + self.CHUNK]
+            if not self._in and not self._more():
+                self.broken = "gzip member cut short"
+                return False
             try:
-                out = self._z.decompress(chunk)
+                out = self._z.decompress(self._in)
             except zlib.error as e:
                 self.broken = f"corrupt gzip member: {e}"
                 return False
-            self._pos += len(chunk) - len(self._z.unused_data)
             if self._z.eof:
+                self._in = self._z.unused_data
                 self._z = None
-            elif self._pos >= len(self._in):
-                self.broken = "gzip member cut short"
+            else:
+                self._in = b""
             self._out, self._out_pos = out, 0
         return True
 
@@ -174,19 +185,23 @@ def iter_records(stream, gz: _Gunzip | None = None) -> Iterator[dict]:
         yield {"damage_reason": f"broken gzip stream ({gz.broken})", "damage_offset": offset}
 
 
-def open_archive(path: str, data: bytes):
+def open_archive(path: str, raw):
     """``(stream, gunzip)``: a buffered binary stream over the uncompressed
-    content of one file, and the gunzip reader for ``.gz`` files (else None)."""
+    content of one file, and the gunzip reader for ``.gz`` files (else None).
+    ``raw`` is the file's bytes or an open binary stream."""
+    if isinstance(raw, (bytes, bytearray, memoryview)):
+        raw = io.BytesIO(raw)
     if path.endswith(".gz"):
-        gz = _Gunzip(data)
+        gz = _Gunzip(raw)
         return io.BufferedReader(gz, 1 << 16), gz
-    return io.BytesIO(data), None
+    return io.BufferedReader(raw, 1 << 16) if not isinstance(raw, io.BytesIO) else raw, None
 
 
-def file_rows(path: str, data: bytes) -> Iterator[dict]:
-    """Output rows (records and at most one damage row) of one archive file."""
+def file_rows(path: str, raw) -> Iterator[dict]:
+    """Output rows (records and at most one damage row) of one archive file,
+    given its bytes or an open binary stream."""
     record_no = 0
-    stream, gz = open_archive(path, data)
+    stream, gz = open_archive(path, raw)
     for rec in iter_records(stream, gz):
         if "damage_reason" in rec:
             yield {"path": path, "damage_offset": rec["damage_offset"],
