@@ -37,7 +37,7 @@ JOBS = {
         ranks.load_doc_ranks, ranks.rank_file_totals,
         search.search_keyword, search.batch_keyword_search, search.search_result_pages,
         search.search_fresh_ranks, search.top_ranked_docs, search.unmapped_documents,
-        search.build_search_tables, search.search_stored,
+        search.build_search_tables, search.search_stored, search.stored_keyword_search,
         graph.load_link_graph, graph.graph_degrees, graph.graph_summary, graph.in_degree_top,
         graph.approx_distinct_link_targets, graph.pagerank, graph.pagerank_resume,
         graph.pagerank_totals, graph.pagerank_to_convergence,
