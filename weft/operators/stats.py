@@ -37,27 +37,54 @@ def rejected_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def moments(values: DataFrame, keys: list[str], extra=()) -> DataFrame:
+    """``n, min, max, sum, m2`` of ``value`` per group (plus ``extra``
+    aggregates), accurate to rounding even for large values with a tiny
+    spread.
+
+    Two passes: the first finds each group's mean ``c`` in double precision;
+    the second sums ``d = value - c`` and ``d * d``, so that
+    ``sum = n * c + sum(d)`` and ``m2 = sum(d * d) - sum(d) ** 2 / n`` never
+    subtract large, nearly equal numbers.  Both passes are partial
+    aggregates; the one-row-per-group table of means is joined back (adaptive
+    execution broadcasts it when small, or splits a skewed group).
+    """
+    v = F.col("value")
+    first = values.groupBy(*keys).agg(
+        F.count(v).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"),
+        F.avg(v).alias("_c"), *extra,
+    )
+    shift = first.where(F.col("n") > 0).select(*keys, "_c")
+    d = v - F.col("_c")
+    second = (
+        values.where(v.isNotNull()).join(shift, keys)
+        .groupBy(*keys).agg(F.sum(d).alias("_s1"), F.sum(d * d).alias("_s2"))
+    )
+    n = F.col("n")
+    return (
+        first.join(second, keys, "left")
+        .withColumn("sum", F.when(n > 0, n * F.col("_c") + F.col("_s1")).otherwise(F.lit(0.0)))
+        .withColumn("m2", F.when(n > 0, F.greatest(F.col("_s2") - F.col("_s1") * F.col("_s1") / n, F.lit(0.0)))
+                    .otherwise(F.lit(0.0)))
+        .drop("_c", "_s1", "_s2")
+    )
+
+
 def file_summaries(lines: DataFrame) -> DataFrame:
-    """One mergeable summary per file from its lines, in a single aggregation:
-    ``n, min, max, sum, m2`` over the valid values, plus ``n_bad`` and
-    ``first_bad_line_no``.  Files with ``n_bad > 0`` are rejected.
+    """One mergeable summary per file from its lines: ``n, min, max, sum, m2``
+    over the valid values, plus ``n_bad`` and ``first_bad_line_no``.  Files
+    with ``n_bad > 0`` are rejected.
 
-    The aggregate is partial per task before the shuffle, so a file holding
-    a large share of all lines is summarized in parallel; no join of lines to
-    a file list is needed.
+    Every aggregate is partial per task before the shuffle, so a file holding
+    a large share of all lines is summarized in parallel.
     """
     ok = is_decimal(F.col("line"))
-    v = F.when(ok, decimal_value(F.col("line")))
-    n = F.count(v)
-    return lines.groupBy("file").agg(
-        n.alias("n"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-        F.coalesce(F.sum(v), F.lit(0.0)).alias("sum"),
-        F.coalesce(F.var_pop(v) * n, F.lit(0.0)).alias("m2"),
-        F.sum((~ok).cast("long")).alias("n_bad"),
-        F.min(F.when(~ok, F.col("line_no"))).alias("first_bad_line_no"),
-    )
+    typed = lines.select("file", "line_no", ok.alias("_ok"),
+                         F.when(ok, decimal_value(F.col("line"))).alias("value"))
+    return moments(typed, ["file"], extra=(
+        F.sum((~F.col("_ok")).cast("long")).alias("n_bad"),
+        F.min(F.when(~F.col("_ok"), F.col("line_no"))).alias("first_bad_line_no"),
+    )).select("file", "n", "min", "max", "sum", "m2", "n_bad", "first_bad_line_no")
 
 
 def accepted(summaries: DataFrame) -> DataFrame:
@@ -106,19 +133,12 @@ def number_series(lines: DataFrame) -> DataFrame:
 def partial_stats(values: DataFrame, by: str | list[str] = "file") -> DataFrame:
     """One mergeable summary per group: ``n, min, max, sum, m2``.
 
-    ``m2`` is the sum of squared deviations from the group's mean.  Spark's
-    variance aggregate updates centred moments, so values near 1e9 with a
-    tiny spread keep their true deviation.
+    ``m2`` is the sum of squared deviations from the group's mean, computed
+    by ``moments`` so values near 1e9 with a tiny spread keep their true
+    deviation.
     """
     by = [by] if isinstance(by, str) else list(by)
-    n = F.count("value")
-    return values.groupBy(*by).agg(
-        n.alias("n"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        F.sum("value").alias("sum"),
-        (F.var_pop("value") * n).alias("m2"),
-    )
+    return moments(values, by).select(*by, "n", "min", "max", "sum", "m2")
 
 
 def merge_partials(partials: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -173,15 +193,8 @@ def summary_stats(values: DataFrame, by: list[str] | None = None) -> DataFrame:
     by = list(by or [])
     if by:
         return summary_rows(partial_stats(values, by), by)
-    n = F.count("value")
-    one = values.agg(
-        n.alias("n"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-        F.sum("value").alias("sum"),
-        (F.var_pop("value") * n).alias("m2"),
-    )
-    return summary_rows(one)
+    one = values.withColumn("_all", F.lit(0))
+    return summary_rows(partial_stats(one, ["_all"]).drop("_all"))
 
 
 def min_max(values: DataFrame, by: str = "file") -> DataFrame:

@@ -106,24 +106,33 @@ INVALID_NUMBER_LINES_SQL = _LINES_SQL + "select file, line_no, line from c where
 
 LOAD_NUMBER_SERIES_SQL = _LINES_SQL + "select file, line_no, value from v"
 
-BASIC_STATISTICS_SQL = _LINES_SQL + """
-select file, 'Min' as stat, min(value) as value from v group by file
-union all select file, 'Max', max(value) from v group by file
-union all select file, 'Ave', printf('%.2f', avg(value))::double from v group by file
-union all select file, 'Std', printf('%.4f', stddev_pop(value))::double from v group by file
+# Moments by two passes: the mean first, then squared deviations from it.
+_MOMENTS_SQL = """,
+a as (select file, count(*) as n, min(value) as mn, max(value) as mx, avg(value) as c from v group by file),
+m as (select v.file, sum(value - c) as s1, sum((value - c) * (value - c)) as s2
+      from v join a using (file) group by v.file),
+p as (select file, n, mn, mx, n * c + s1 as s, greatest(s2 - s1 * s1 / n, 0) as m2 from a join m using (file))
+"""
+
+BASIC_STATISTICS_SQL = _LINES_SQL + _MOMENTS_SQL + """
+select file, 'Min' as stat, mn as value from p
+union all select file, 'Max', mx from p
+union all select file, 'Ave', printf('%.2f', s / n)::double from p
+union all select file, 'Std', printf('%.4f', sqrt(m2 / n))::double from p
 """
 
 MIN_MAX_STATISTICS_SQL = _LINES_SQL + "select file, min(value) as min, max(value) as max from v group by file"
 
-PARTIAL_STATISTICS_SQL = _LINES_SQL + """
-select file, count(*)::bigint as n, min(value) as min, max(value) as max, sum(value) as sum,
-       var_pop(value) * count(*) as m2
-from v group by file
+PARTIAL_STATISTICS_SQL = _LINES_SQL + _MOMENTS_SQL + """
+select file, n::bigint as n, mn as min, mx as max, s as sum, m2 from p
 """
 
-MERGED_STATISTICS_SQL = _LINES_SQL + """
-select 'Min' as stat, min(value) as value from v
-union all select 'Max', max(value) from v
-union all select 'Ave', printf('%.2f', avg(value))::double from v
-union all select 'Std', printf('%.4f', stddev_pop(value))::double from v
+MERGED_STATISTICS_SQL = _LINES_SQL + """,
+a as (select count(*) as n, min(value) as mn, max(value) as mx, avg(value) as c from v),
+m as (select sum(value - c) as s1, sum((value - c) * (value - c)) as s2 from v, a),
+p as (select n, mn, mx, n * c + s1 as s, greatest(s2 - s1 * s1 / n, 0) as m2 from a, m)
+select 'Min' as stat, mn as value from p
+union all select 'Max', mx from p
+union all select 'Ave', printf('%.2f', s / n)::double from p
+union all select 'Std', printf('%.4f', sqrt(m2 / n))::double from p
 """
