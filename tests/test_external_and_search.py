@@ -10,6 +10,7 @@ from weft.operators import ranks as R
 from weft.operators import search as Q
 from weft.operators import text as T
 
+# Made-up query files: CRLF, no final newline, an empty file, non-ASCII.
 FILES = [("one.fa", "b\r\nA\na\n"), ("two.fa", "z\ny"), ("empty.fa", ""), ("three.fa", "é\ne\n\n")]
 
 

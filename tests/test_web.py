@@ -89,6 +89,7 @@ def test_page_text(html, text):
     assert page_text(html) == text
 
 
+# A made-up page: one link of each kind on its own line, and a split tag.
 LINK_PAGE = "\n".join([
     "HTTP/1.1 200 OK", "", "<html>",
     '<a href="c.html?x=1#f">', "<A HREF='../d'>", '<a href="#top">', '<iframe src="//o.example/z">',
