@@ -138,6 +138,7 @@ def brute_links(uri, payload):
                     href = m.group(1)
                     ref = href.split("?", 1)[0] if href.find("?") > 0 else href
                     if ALLOWED.match(ref):
+                        # The data has no link where urljoin and RFC 3986 differ.
                         out.add((uri, href, urljoin(uri, ref)))
     return out
 

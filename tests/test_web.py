@@ -129,12 +129,36 @@ REFS = ["http://o.example/x", "http://o.example", "https://o.example/a/../b", "/
 
 
 @pytest.mark.parametrize("base", BASES)
-def test_simple_resolution_agrees_with_urljoin(spark, base):
-    from urllib.parse import urljoin
-
-    from weft.functions.urls import resolve_simple
+def test_simple_resolution_agrees_with_the_full_resolver(spark, base):
+    from weft.functions.urls import resolve, resolve_simple
 
     df = spark.createDataFrame([(base, r) for r in REFS], "b string, r string")
     for row in df.select("r", resolve_simple(F.col("b"), F.col("r")).alias("t")).collect():
         if row["t"] is not None:
-            assert row["t"] == urljoin(base, row["r"]), row["r"]
+            assert row["t"] == resolve(base, row["r"]), row["r"]
+
+
+# The examples of RFC 3986, sections 5.4.1 and 5.4.2, on base http://a/b/c/d;p?q.
+RFC_EXAMPLES = """
+g:h g:h | g http://a/b/c/g | ./g http://a/b/c/g | g/ http://a/b/c/g/ | /g http://a/g
+//g http://g | ?y http://a/b/c/d;p?y | g?y http://a/b/c/g?y | #s http://a/b/c/d;p?q#s
+g#s http://a/b/c/g#s | g?y#s http://a/b/c/g?y#s | ;x http://a/b/c/;x | g;x http://a/b/c/g;x
+g;x?y#s http://a/b/c/g;x?y#s | . http://a/b/c/ | ./ http://a/b/c/ | .. http://a/b/
+../ http://a/b/ | ../g http://a/b/g | ../.. http://a/ | ../../ http://a/ | ../../g http://a/g
+../../../g http://a/g | ../../../../g http://a/g | /./g http://a/g | /../g http://a/g
+g. http://a/b/c/g. | .g http://a/b/c/.g | g.. http://a/b/c/g.. | ..g http://a/b/c/..g
+./../g http://a/b/g | ./g/. http://a/b/c/g/ | g/./h http://a/b/c/g/h | g/../h http://a/b/c/h
+g;x=1/./y http://a/b/c/g;x=1/y | g;x=1/../y http://a/b/c/y | g?y/./x http://a/b/c/g?y/./x
+g?y/../x http://a/b/c/g?y/../x | g#s/./x http://a/b/c/g#s/./x | g#s/../x http://a/b/c/g#s/../x
+http:g http:g
+"""
+
+
+def test_resolution_follows_the_rfc_examples():
+    from weft.functions.urls import resolve
+
+    pairs = [p.split() for line in RFC_EXAMPLES.strip().splitlines() for p in line.split("|")]
+    assert len(pairs) == 41
+    for ref, want in pairs:
+        assert resolve("http://a/b/c/d;p?q", ref) == want, ref
+    assert resolve("http://a/b/c/d;p?q", "") == "http://a/b/c/d;p?q"
