@@ -121,3 +121,12 @@ def test_newest_version_wins_and_upserts_are_idempotent(spark):
     assert sorted(once.collect()) == sorted(twice.collect())
     gone = D.delete_rows(twice, spark.createDataFrame([("2",), ("2",), ("9",)], "doc_id string"), ["doc_id"])
     assert [r["doc_id"] for r in gone.collect()] == ["1"]
+
+
+def test_overflowing_values_do_not_stop_the_statistics(spark):
+    # Made-up series: a decimal too large for a double loads as infinity.
+    lines = spark.createDataFrame([("big", 1, "1e400"), ("big", 2, "1"), ("ok", 1, "2.5")],
+                                  "file string, line_no bigint, line string")
+    got = {(r["file"], r["stat"]): r["value"] for r in
+           S.summary_rows(S.accepted(S.file_summaries(lines)), ["file"]).collect()}
+    assert got[("big", "Max")] == float("inf") and got[("ok", "Ave")] == 2.5

@@ -32,6 +32,9 @@ def round_half_even(x: Column, decimals: int) -> Column:
     """Round the exact binary value of ``x`` half-even, as ``java.text.DecimalFormat``
     prints it (2.675 is stored below 2.675, so it gives 2.67)."""
     pattern = "#." + "#" * decimals if decimals > 0 else "#"
-    return F.when(x.isNull(), F.lit(None).cast("double")).otherwise(
-        F.call_function("format_number", x, F.lit(pattern)).cast("double")
+    finite = ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+    return (
+        F.when(x.isNull(), F.lit(None).cast("double"))
+        .when(~finite, x)
+        .otherwise(F.call_function("format_number", x, F.lit(pattern)).cast("double"))
     )
