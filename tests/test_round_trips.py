@@ -144,4 +144,5 @@ def test_archive_data_source_streams_files(spark, out_dir):
 
     got = rows(streamed)
     assert got == rows(whole)
+    assert rows(read_archives(spark, "file://" + out_dir + "/crawl")) == got
     assert sum(1 for g in got if g[4] is not None) == 1

@@ -31,7 +31,13 @@ class _File(InputPartition):
 
 class _WarcReader(DataSourceReader):
     def __init__(self, options):
-        self.root = options.get("path")
+        root = options.get("path")
+        # A local or shared-mount path, given plainly or as a file: URI.
+        if root.startswith("file://"):
+            root = root[len("file://"):]
+        elif root.startswith("file:"):
+            root = root[len("file:"):]
+        self.root = root
         self.glob = options.get("pathGlobFilter", "*")
 
     def partitions(self):
