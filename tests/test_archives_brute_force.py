@@ -219,3 +219,22 @@ def test_response_jobs_match_plain_versions(spark, tables):
         if len(ts) >= 2:
             recrawls.add((t, len(ts), min(ts), max(ts), int((max(ts) - min(ts)).total_seconds())))
     assert {tuple(r) for r in archives.recrawl_intervals(spark, d).collect()} == recrawls
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_page_text_job_matches_direct_extraction(spark, tables):
+    from weft.functions.html import page_text
+
+    d = data_dir(tables)
+    html = {(r["path"], r["record_no"]): r["html"] for r in archives.strip_http_headers(spark, d).collect()}
+    got = {(r["path"], r["record_no"]): r["content"] for r in archives.extract_page_text(spark, d).collect()}
+    assert got == {k: page_text(v) for k, v in html.items()}
+
+
+def test_loaded_archives_keep_one_row_per_document(spark):
+    d = data_dir("sf0.01")
+    loaded = archives.load_archives(spark, d)
+    assert loaded.count() == loaded.select("doc_id").distinct().count()
+    archived = {r["doc_id"] for r in archives.dedupe_responses(spark, d).collect()}
+    stored = {r["doc_id"] for r in loaded.collect()}
+    assert archived <= stored
