@@ -67,3 +67,22 @@ def test_crawl_pagerank(spark, out_dir):
     verts = sorted(uris | {t for _, t in links})
     got = {r["uri"]: r["rank"] for r in archives.crawl_pagerank(spark, d, out_dir=out_dir).collect()}
     close(got, power_iteration(verts, links, 10), 1e-9)
+
+
+def test_search_with_fresh_ranks(spark, out_dir):
+    from weft.plans import corpus, search
+
+    d = data_dir("sf0.01")
+    verts, edges = link_graph("sf0.01")
+    node_rank = power_iteration(verts, edges, 10)
+    con = duckdb_over(d)
+    doc_node = dict(con.execute(ranks.DOC_NODES_SQL).fetchall())
+    uri = dict(con.execute(f"select doc_id, uri from ({corpus.CURRENT_DOCS_SQL})").fetchall())
+    postings = con.execute(
+        f"select doc_id, tf from ({corpus.INVERTED_INDEX_SQL}) where term = 'snapshot'").fetchall()
+    hits = [(doc, uri.get(doc), node_rank.get(doc_node.get(doc), 0.0), tf) for doc, tf in postings]
+    hits.sort(key=lambda h: (-h[2], h[0]))
+    got = search.search_fresh_ranks(spark, d, "snapshot", out_dir=out_dir).orderBy("pos").collect()
+    assert [r["doc_id"] for r in got] == [h[0] for h in hits[:20]]
+    for r, h in zip(got, hits):
+        assert r["uri"] == h[1] and r["tf"] == h[3] and r["rank"] == pytest.approx(h[2], rel=1e-9)
