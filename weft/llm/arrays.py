@@ -46,12 +46,17 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and where each row's words start."""
+def word_spans(
+    data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = _SEPARATOR
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and where each row's words start.
+
+    ``separator`` tells for each of the 256 bytes whether it separates words.
+    """
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     gap = np.ones(len(data) + 1, bool)
-    np.take(_SEPARATOR, data, out=gap[1:])
+    np.take(separator, data, out=gap[1:])
     inside = ~gap[1:]
     before = gap[:-1].copy()
     before[offsets[:-1][offsets[:-1] < len(data)]] = True
@@ -78,7 +83,14 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = True) -> np.ndarray:
     """A 64-bit hash of the bytes of each span (ascending, not overlapping), A-Z lowered if asked."""
-    out = np.zeros(len(starts), np.uint64)
+    return hash_prefixes(data, starts, ends, [], lower)[0]
+
+
+def hash_prefixes(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lengths: list[int], lower: bool = True
+) -> list[np.ndarray]:
+    """The hashes of each span, then those of its first bytes for each length (of all of it if shorter)."""
+    out = [np.zeros(len(starts), np.uint64) for _ in range(len(lengths) + 1)]
     table = _LOWERED if lower else _LETTERS
     k = 0
     while k < len(starts):
@@ -88,7 +100,9 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bo
         sums = np.zeros(b - a + 1, np.uint64)
         np.cumsum(table[data[a:b]] * powers[: b - a], out=sums[1:])
         s, e = starts[k:top] - a, ends[k:top] - a
-        out[k:top] = mix((sums[e] - sums[s]) * inverse[s] + (e - s).astype(np.uint64))
+        for found, n in zip(out, [b - a, *lengths], strict=True):
+            t = np.minimum(e, s + n)
+            found[k:top] = mix((sums[t] - sums[s]) * inverse[s] + (t - s).astype(np.uint64))
         k = top
     return out
 
