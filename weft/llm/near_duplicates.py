@@ -10,12 +10,17 @@ comparison.
 * Documents with equal sets are one set from the start.
 * The shingles with the lowest hashes (LOW of all, always enough for a prefix) are
   dealt out by hash; those that only one set has are dropped where they meet.
+  Sets whose prefix holds nothing but such shingles have no partner.  The few that
+  remain deal out all their shingles in the same way, for their final prefixes.
 * Sets with identical prefixes and size form one group.  Groups are compared
-  first through the smallest group of each shared shingle, which links families
-  of copies in a number of comparisons that grows with their size, not its
-  square.
+  first with one other group for each shared shingle: the one with fewest
+  shingles of its own, which is the original that edited copies come from.  That
+  links families of copies in a number of comparisons that grows with their
+  size, not its square.
 * Every other pair of groups that share a prefix shingle is then expanded into
-  its members, but only between sets that are not connected yet.
+  its members, but only between sets that are not connected yet, and only if the
+  shingles that each has alone leave room for the similarity: they all count as
+  differences.
 * Every pair is verified on the full sets.
 
 No link between different components is lost: each pair of sets that could reach
@@ -93,8 +98,23 @@ def _describe(words: int, threshold: Fraction):
     return run
 
 
-def _deal(words: int, threshold: Fraction, buckets: int):
-    """The low shingles of each different set in a batch, packed per bucket with the sets they belong to."""
+def _packed(sets: dict[int, np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Shingles of several sets, packed per bucket with the sets they belong to."""
+    if not sets:
+        return
+    every = np.concatenate(list(sets.values()))
+    owner = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(x) for x in sets.values()])
+    bucket = (every % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    full = np.flatnonzero(np.diff(cuts))
+    pick = [order[cuts[k] : cuts[k + 1]] for k in full]
+    columns = [pa.array([x[p].tobytes() for p in pick], pa.binary()) for x in (every, owner)]
+    yield pa.record_batch([pa.array(full), *columns], names=["bucket", "shingles", "sets"])
+
+
+def _deal_low(words: int, threshold: Fraction, buckets: int):
+    """The low shingles of each different set in a batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,22 +122,18 @@ def _deal(words: int, threshold: Fraction, buckets: int):
             for shingles in shingle_sets(batch["text"], words):
                 if len(shingles) and (own := set_id(shingles)) not in seen:
                     seen[own] = shingles[: dealt_length(shingles, threshold)].copy()
-            if not seen:
-                continue
-            every = np.concatenate(list(seen.values()))
-            owner = np.repeat(np.fromiter(seen, np.int64, len(seen)), [len(x) for x in seen.values()])
-            bucket = (every % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            full = np.flatnonzero(np.diff(cuts))
-            pick = [order[cuts[k] : cuts[k + 1]] for k in full]
-            yield pa.record_batch(
-                [
-                    pa.array(full), pa.array([every[p].tobytes() for p in pick], pa.binary()),
-                    pa.array([owner[p].tobytes() for p in pick], pa.binary()),
-                ],
-                names=["bucket", "shingles", "sets"],
-            )
+            yield from _packed(seen, buckets)
+
+    return run
+
+
+def _deal_all(buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 2000):
+                rows = batch.slice(start, 2000)
+                sets = {i: np.frombuffer(s.as_buffer(), np.uint64) for i, s in zip(rows["id"].to_pylist(), rows["shingles"], strict=True)}
+                yield from _packed(sets, buckets)
 
     return run
 
@@ -202,6 +218,13 @@ def _verified(pairs: DataFrame, full: DataFrame, threshold: Fraction) -> DataFra
     return pairs.join(left, "u").join(right, "v").mapInArrow(_similar(threshold), "u long, v long")
 
 
+def _may_reach(threshold: Fraction, a: str, b: str) -> F.Column:
+    """Whether sizes, and shingles that nobody else has, allow two sets to reach the threshold."""
+    t, one = threshold.numerator, threshold.denominator
+    size_a, size_b, own = F.col(f"{a}.size"), F.col(f"{b}.size"), F.col(f"{a}.own") + F.col(f"{b}.own")
+    return (size_a * t <= size_b * one) & (size_b * t <= size_a * one) & (own * (one + t) <= (size_a + size_b) * (one - t))
+
+
 def _pair(a: str, b: str) -> list[F.Column]:
     return [F.least(a, b).alias("u"), F.greatest(a, b).alias("v")]
 
@@ -231,45 +254,62 @@ def near_duplicates(
     )
 
 
-def _links(spark: SparkSession, rows: DataFrame, members: DataFrame, words: int, threshold: Fraction) -> DataFrame:
-    """(node, component) of every set that is similar to another."""
-    dealt = members.agg(F.sum("dealt")).first()[0] or 0
-    buckets = max(16, -(-dealt // BUCKET))
-    packed = rows.select("text").mapInArrow(_deal(words, threshold, buckets), "bucket long, shingles binary, sets binary")
-    shared = packed.repartition(buckets, "bucket").sortWithinPartitions("bucket").mapInArrow(_shared_shingles, "shingle long, set_id long")
-    shared = keep(spark, shared, "shared_shingles")
+def _prefixes(source: DataFrame, deal, sizes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The prefix of each set: set_id, size, prefix, group, own.
 
-    # each set's prefix: its shingles that others have too, rarest first, less the places its own ones take
+    ``deal(buckets)`` packs the shingles of ``source``; ``sizes`` says how many of
+    each set's are dealt.  A prefix keeps the shingles that others have too,
+    rarest first; the set's own ones (``own`` of them) come before and take their
+    places.  Sets without such a shingle are left out.
+    """
+    buckets = max(16, -(-(sizes.agg(F.sum("dealt")).first()[0] or 0) // BUCKET))
+    packed = source.mapInArrow(deal(buckets), "bucket long, shingles binary, sets binary").repartition(buckets, "bucket")
+    shared = packed.sortWithinPartitions("bucket").mapInArrow(_shared_shingles, "shingle long, set_id long")
+    shared = keep(source.sparkSession, shared, "shared_shingles")
     counts = shared.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
-    sizes = members.where("set_id IS NOT NULL").select("set_id", F.col("n_shingles").alias("size"), "dealt").distinct()
-    room = F.expr(f"size - CEIL({threshold.numerator} * size / {threshold.denominator}) + 1 - (dealt - SIZE(common))").cast("int")
+    room = F.expr(f"size - CEIL({threshold.numerator} * size / {threshold.denominator}) + 1 - own").cast("int")
     prefixes = (
         shared.join(counts, "shingle")
         .groupBy("set_id")
         .agg(F.sort_array(F.collect_set(F.struct("n", "shingle")))["shingle"].alias("common"))
         .join(sizes, "set_id")
+        .withColumn("own", F.col("dealt") - F.size("common"))
         .withColumn("prefix", F.slice("common", F.lit(1), F.greatest(room, F.lit(0))))
         .where(F.size("prefix") > 0)
-        .select("set_id", "size", "prefix", F.xxhash64("size", "prefix").alias("group"))
+        .select("set_id", "size", "prefix", F.xxhash64("size", "prefix").alias("group"), "own")
     )
-    prefixes = keep(spark, prefixes, "shingle_prefixes")
-    full = rows.select("text").mapInArrow(_full_sets(words, key_filter(prefixes, "set_id")), "id long, shingles binary")
-    full = keep(spark, full.dropDuplicates(["id"]), "full_sets")
-
-    # groups through the smallest group of each shingle, and each group's members through its smallest
-    groups = prefixes.groupBy("group").agg(F.min("set_id").alias("head"), F.first("prefix").alias("prefix"))
-    entries = groups.select("head", F.explode("prefix").alias("shingle"))
-    hubs = entries.groupBy("shingle").agg(F.min("head").alias("hub"))
-    inside = prefixes.join(groups.select("group", "head"), "group").select(*_pair("set_id", "head"))
-    first = inside.union(entries.join(hubs, "shingle").select(*_pair("head", "hub"))).where("u != v").distinct()
+    return keep(source.sparkSession, prefixes, "shingle_prefixes")
+
+
+def _parts(prefixes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Prefixes with ``part``, the component that the links so far put a set in."""
+    found = connected_components(edges).withColumnRenamed("node", "set_id")
+    named = prefixes.join(found, "set_id", "left").withColumn("part", F.coalesce("component", "set_id"))
+    return keep(prefixes.sparkSession, named.drop("component"), "connected_prefixes")
+
+
+def _links(spark: SparkSession, rows: DataFrame, members: DataFrame, words: int, threshold: Fraction) -> DataFrame:
+    """(node, component) of every set that is similar to another."""
+    texts = rows.select("text")
+    sizes = members.where("set_id IS NOT NULL").select("set_id", F.col("n_shingles").alias("size"), "dealt").distinct()
+    open_sets = _prefixes(texts, lambda n: _deal_low(words, threshold, n), sizes, threshold).select("set_id", "size")
+    full = texts.mapInArrow(_full_sets(words, key_filter(open_sets, "set_id")), "id long, shingles binary")
+    full = keep(spark, full.join(open_sets, F.col("id") == F.col("set_id"), "left_semi").dropDuplicates(["id"]), "full_sets")
+    prefixes = _prefixes(full, _deal_all, open_sets.withColumn("dealt", F.col("size")), threshold)
+
+    # groups through one central group of each shingle, and each group's members through one of them
+    centre = F.struct("own", "size", F.col("set_id").alias("head"))
+    groups = prefixes.groupBy("group").agg(F.min(centre).alias("centre"), F.first("prefix").alias("prefix"))
+    entries = groups.select("centre", F.explode("prefix").alias("shingle"))
+    hubs = entries.groupBy("shingle").agg(F.min("centre").alias("hub"))
+    near = entries.join(hubs, "shingle").where(_may_reach(threshold, "centre", "hub"))
+    inside = prefixes.join(groups.select("group", "centre"), "group").select(*_pair("set_id", "centre.head"))
+    first = inside.union(near.select(*_pair("centre.head", "hub.head"))).where("u != v").distinct()
     first = keep(spark, first, "first_pairs")
     edges = keep(spark, _verified(first, full, threshold), "first_links")
-    found = keep(spark, connected_components(edges), "first_components").withColumnRenamed("node", "set_id")
-
     # what is left: pairs of groups with a common prefix shingle, between sets not yet connected
-    parts = prefixes.join(found, "set_id", "left").withColumn("part", F.coalesce("component", "set_id")).drop("component")
-    parts = keep(spark, parts, "connected_prefixes")
-    entries = parts.select("part", "group", "size", F.explode("prefix").alias("shingle")).distinct()
+    parts = _parts(prefixes, edges)
+    entries = parts.select("part", "group", "size", "own", F.explode("prefix").alias("shingle")).distinct()
     open_ones = entries.groupBy("shingle").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a != b")
     entries = keep(spark, entries.join(open_ones.select("shingle"), "shingle"), "open_shingles")
     weight = entries.groupBy("shingle", "part").agg(F.count(F.lit(1)).alias("n"))
@@ -277,16 +317,13 @@ def _links(spark: SparkSession, rows: DataFrame, members: DataFrame, words: int,
     # of two sets in different parts, one at least is outside the shingle's largest part
     outside = entries.join(main, "shingle").where("part != main").drop("main")
     a, b = outside.alias("a"), entries.alias("b")
-    fits = (F.col("a.size") * threshold.numerator <= F.col("b.size") * threshold.denominator) & (
-        F.col("b.size") * threshold.numerator <= F.col("a.size") * threshold.denominator
-    )
-    across = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.part") != F.col("b.part")) & fits).select(
+    across = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.part") != F.col("b.part")) & _may_reach(threshold, "a", "b")).select(
         *(F.col(f"{s}.{c}").alias(f"{c}_{s}") for s in "ab" for c in ("group", "part"))
     )
-    own = parts.select("group", "part", "set_id")
+    inner = parts.select("group", "part", "set_id")
     expanded = across.distinct()
     for s in "ab":
-        expanded = expanded.join(own.toDF(f"group_{s}", f"part_{s}", f"set_{s}"), [f"group_{s}", f"part_{s}"])
+        expanded = expanded.join(inner.toDF(f"group_{s}", f"part_{s}", f"set_{s}"), [f"group_{s}", f"part_{s}"])
     pairs = expanded.select(*_pair("set_a", "set_b")).distinct().join(first, ["u", "v"], "left_anti")
     more = keep(spark, _verified(pairs, full, threshold), "more_links")
     return keep(spark, connected_components(edges.union(more)), "near_duplicate_components")
