@@ -109,12 +109,25 @@ def test_records_match_a_plain_parser(spark, tables):
     assert {r["path"] for r in inv if r["damaged"]} == want_damaged
 
 
-PATTERNS = [
-    re.compile(r"a.+?href=['\"](.+?)['\"]", re.I),
-    re.compile(r"area.+?href=['\"](.*?)['\"]", re.I),
-    re.compile(r"frame.+?src=['\"](.*?)['\"]", re.I),
-    re.compile(r"iframe.+?src=['\"](.*?)['\"]", re.I),
-]
+def quoted(tag, name, start):
+    """First value of ``name`` after ``start`` that ends at the quote it began with."""
+    at = tag.lower().find(name + "=", start)
+    while at >= 0:
+        first = at + len(name) + 1
+        if tag[first:first + 1] in ("'", '"') and (last := tag.find(tag[first], first + 1)) >= 0:
+            return tag[first + 1:last]
+        at = tag.lower().find(name + "=", at + 1)
+    return None
+
+
+def tag_links(tag):
+    a = tag.lower().find("a")
+    found = [quoted(tag, "href", a + 1)] if a >= 0 else []
+    if re.match(r"i?frame\b", tag, re.I):
+        found.append(quoted(tag, "src", 5))
+    return [v for v in found if v is not None]
+
+
 # URI-reference characters: RFC 3986 ones but brackets, percent escapes,
 # non-ASCII except controls and spaces; one "#" at most.
 _C = (r"(?:[A-Za-z0-9\-._~:/?@!$&'()*+,;=]|%[0-9A-Fa-f]{2}"
@@ -132,14 +145,11 @@ def brute_links(uri, payload):
     out = set()
     for line in lines[lines.index("") + 1:]:
         for tag in re.findall(r"<(.*?)>", line):
-            for p in PATTERNS:
-                m = p.search(tag)
-                if m:
-                    href = m.group(1)
-                    ref = href.split("?", 1)[0] if href.find("?") > 0 else href
-                    if ALLOWED.match(ref):
-                        # The data has no link where urljoin and RFC 3986 differ.
-                        out.add((uri, href, urljoin(uri, ref)))
+            for href in tag_links(tag):
+                ref = href.split("?", 1)[0] if href.find("?") > 0 else href
+                if ALLOWED.match(ref):
+                    # The data has no link where urljoin and RFC 3986 differ.
+                    out.add((uri, href, urljoin(uri, ref)))
     return out
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import os
 import sys
 
@@ -59,7 +60,9 @@ JOBS = {
 }
 
 
-def _convert(text: str, default):
+def _convert(text: str, default, kind: str = ""):
+    if "list" in kind:
+        return [t for t in text.split(",") if t != ""]
     if isinstance(default, bool):
         return text.lower() in ("1", "true", "yes")
     if isinstance(default, int):
@@ -79,8 +82,8 @@ def job_arguments(job, settings: list[str]) -> dict:
         name, _, value = item.partition("=")
         if name not in params:
             raise SystemExit(f"{job.__name__} has no parameter {name!r}; it takes {list(params)[2:]}")
-        default = params[name].default
-        kwargs[name] = _convert(value, None if default is inspect.Parameter.empty else default)
+        default, kind = params[name].default, str(params[name].annotation)
+        kwargs[name] = _convert(value, None if default is inspect.Parameter.empty else default, kind)
     return kwargs
 
 
@@ -104,6 +107,9 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
+    # jobs report totals and counts through their loggers
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("weft").setLevel(logging.INFO)
     job = JOBS[args.job]
     kwargs = job_arguments(job, args.set)
     if args.out and "out_dir" in inspect.signature(job).parameters:

@@ -7,8 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STAMP = (
-    r"^\s*([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
-    r"(Z|[+-][0-9]{2}:?[0-9]{2})\s*$"
+    r"^\s*([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9])"
+    r"(Z|[+-](?:0[0-9]|1[0-8])[0-5][0-9])\s*$"
 )
 
 
@@ -32,7 +32,7 @@ def local_datetime(c: Column) -> Column:
 
 def offset_seconds(c: Column) -> Column:
     """Offset east of UTC in seconds (0 for ``Z``)."""
-    off = F.regexp_replace(_field(c, 7), ":", "")
+    off = _field(c, 7)
     sign = F.when(F.substring(off, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     hh = F.substring(off, 2, 2).cast("int")
     mm = F.substring(off, 4, 2).cast("int")

@@ -10,7 +10,7 @@ from weft.functions.text import trim_controls
 # A plain decimal number: optional sign, digits with an optional fraction, a
 # fraction alone, or digits and a trailing dot, then an optional exponent.
 # NaN, infinities, hex and digit grouping are not numbers.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def number_text(line: Column) -> Column:
@@ -25,7 +25,7 @@ def is_decimal(line: Column) -> Column:
 
 def decimal_value(line: Column) -> Column:
     """Nearest double to the decimal text (null when the line is not valid)."""
-    return F.when(is_decimal(line), number_text(line).cast("double"))
+    return F.when(is_decimal(line), number_text(line).try_cast("double"))
 
 
 def round_half_even(x: Column, decimals: int) -> Column:

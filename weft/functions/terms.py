@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 # Java regex for one word.  The possessive ``++`` keeps very long tokens
 # (tens of thousands of characters) from exhausting the regex stack.
+_LETTER = r"[\p{L}&&[^\p{IsHan}\p{IsHiragana}]]"
 WORD_PATTERN = (
     r"[\p{IsHan}\p{IsHiragana}]"
     r"|(?:[[\p{L}\p{M}\p{Nd}_]&&[^\p{IsHan}\p{IsHiragana}]]++"
-    r"|(?<=\p{L})[.:'’·](?=\p{L})"
+    rf"|(?<={_LETTER})[.:'’·](?={_LETTER})"
     r"|(?<=\p{Nd})[.,;'’](?=\p{Nd}))++"
 )
 

@@ -92,7 +92,7 @@ def output_lines(outputs: DataFrame) -> DataFrame:
     """``file_name, line_no, line``: each output split on LF (a final LF does not
     start a line), decoded as UTF-8 with invalid bytes replaced."""
     text = F.make_valid_utf8(F.col("output").cast("string"))
-    body = F.regexp_replace(text, r"\n$", "")
+    body = F.regexp_replace(text, r"\n\z", "")
     return (
         outputs.where(F.length("output") > 0)
         .select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("i", "line"))

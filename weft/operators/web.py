@@ -127,16 +127,10 @@ def resolved_links(resp: DataFrame) -> DataFrame:
     )
     # Common forms are resolved by built-in string functions; only the rest
     # (relative paths, dot segments) go through Python.
-    cut = cut.withColumn("_simple", urls.resolve_simple(F.col("uri"), F.col("_ref")))
-    simple = cut.where(F.col("_simple").isNotNull()).select(
-        "uri", "href", F.col("_simple").alias("target"))
-    rest = cut.where(F.col("_simple").isNull()).select(
-        "uri", "href", urls.resolve_against(F.col("uri"), F.col("_ref")).alias("target"))
-    return (
-        simple.unionByName(rest)
-        .where(F.col("target").isNotNull())
-        .distinct()
-    )
+    simple = urls.resolve_simple(F.col("uri"), F.col("_ref"))
+    cut = cut.select("uri", "href", simple.alias("_simple"), F.when(simple.isNull(), F.col("_ref")).alias("_rest"))
+    target = F.coalesce("_simple", urls.resolve_against(F.col("uri"), F.col("_rest")))
+    return cut.select("uri", "href", target.alias("target")).where(F.col("target").isNotNull()).distinct()
 
 
 def outlinks(links: DataFrame) -> DataFrame:

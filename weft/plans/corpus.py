@@ -59,7 +59,7 @@ def current_docs(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return save_table(current(spark, tables_dir), os.path.join(out, "docs"), ["doc_id"])
 
 
-def delete_docs(spark: SparkSession, tables_dir: str, doc_ids=None,
+def delete_docs(spark: SparkSession, tables_dir: str, doc_ids: list[str] | None = None,
                 out_dir: str | None = None) -> DataFrame:
     """The current table without the listed doc_ids, stored in a new folder.
 
@@ -72,7 +72,7 @@ def delete_docs(spark: SparkSession, tables_dir: str, doc_ids=None,
     return save_table(kept, os.path.join(out, "docs"), ["doc_id"])
 
 
-def page_snapshot(spark: SparkSession, tables_dir: str, doc_ids=None) -> DataFrame:
+def page_snapshot(spark: SparkSession, tables_dir: str, doc_ids: list[str] | None = None) -> DataFrame:
     """Stored uri and content of the requested current documents."""
     ids = D.ids_frame(spark, doc_ids or [])
     v = versions(spark, tables_dir).join(ids, "doc_id", "left_semi")

@@ -26,7 +26,7 @@ def run_over_files(spark: SparkSession, files: DataFrame, argv: list[str], out_d
     (``outputs/file_name=<name>/``); returns the stored outputs."""
     path = os.path.join(out_dir, "outputs")
     X.map_files(files, argv, env, resolve).write.mode("overwrite").partitionBy("file_name").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema("output binary, file_name string").parquet(path)
 
 
 def sort_query_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

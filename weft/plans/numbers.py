@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 
 def number_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "number_lines").dropDuplicates(["file", "line_no"])
+    return read_table(spark, tables_dir, "number_lines")
 
 
 def values(spark: SparkSession, tables_dir: str) -> DataFrame:

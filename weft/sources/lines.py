@@ -20,7 +20,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     whole = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("text")
     )
-    body = F.regexp_replace("text", r"\n$", "")
+    body = F.regexp_replace("text", r"\n\z", "")
     return (
         whole.where(F.col("text") != "")
         .select("file", F.posexplode(F.split(body, "\n")).alias("i", "line"))

@@ -16,6 +16,7 @@ arrives alone; output batches are cut at 256 records or 32 MiB of payload.
 from __future__ import annotations
 
 import io
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -54,6 +55,9 @@ _ARROW_SCHEMA = pa.schema([
 _BLANKS = bytes(range(33))
 
 
+_DIGITS = re.compile(r"[0-9]+")
+
+
 def _line_body(line: bytes) -> bytes:
     """A line without its LF or CRLF end."""
     if line.endswith(b"\n"):
@@ -166,11 +170,12 @@ def iter_records(stream, gz: _Gunzip | None = None) -> Iterator[dict]:
             name, sep, value = body.partition(b":")
             headers[_text(name)] = _text(value) if sep else ""
         length = headers.get("Content-Length", "")
-        if not length.isdigit():
+        if not _DIGITS.fullmatch(length):
             yield damaged("invalid Content-Length", start)
             return
-        n = int(length)
-        payload = stream.read(n)
+        # no file is longer than a 19-digit length
+        n = int(length) if len(length.lstrip("0")) < 20 else 10**19
+        payload = _read(stream, n)
         if len(payload) < n:
             yield damaged("payload cut short", start)
             return
@@ -185,6 +190,15 @@ def iter_records(stream, gz: _Gunzip | None = None) -> Iterator[dict]:
         yield {"damage_reason": f"broken gzip stream ({gz.broken})", "damage_offset": offset}
 
 
+def _read(stream, n: int) -> bytes:
+    """``n`` bytes, or what is left: memory follows the file, not the stated length."""
+    parts = []
+    while n > 0 and (part := stream.read(min(n, 1 << 20))):
+        parts.append(part)
+        n -= len(part)
+    return b"".join(parts)
+
+
 def open_archive(path: str, raw):
     """``(stream, gunzip)``: a buffered binary stream over the uncompressed
     content of one file, and the gunzip reader for ``.gz`` files (else None).
