@@ -11,8 +11,8 @@ A block starts from nothing and carries a checksum, so it can be read alone.  It
 ids are cut into lanes of STEPS neighbours that advance together: at each step
 numpy codes one id of every lane, and all lanes teach the same models.
 
-Layout, little-endian: magic "WTK1", ids (uint32), ids' largest value (uint32),
-crc32 of the ids as uint32 (uint32), 16-bit words per lane (uint16 x lanes,
+Layout, little-endian: magic "WTK1", number of ids and largest id (uint32 each),
+crc32 of the ids as uint32 (uint32), crc32 of all that follows (uint32), 16-bit words per lane (uint16 x lanes,
 counted in 32-bit words), then the lanes' 32-bit words one lane after another.
 """
 
@@ -28,7 +28,7 @@ STEPS = 256
 #: Steps between two updates of the order-0 frequencies.
 REFRESH = 4
 
-_HEAD = struct.Struct("<4sIII")
+_HEAD = struct.Struct("<4sIIII")
 _PAIRS = 1 << 17
 _WORD = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -89,9 +89,9 @@ def encode_block(ids: np.ndarray) -> bytes:
     """One block holding ``ids`` (non-negative, below 2**31)."""
     ids = np.ascontiguousarray(ids, np.uint32)
     top = int(ids.max()) if len(ids) else 0
-    head = _HEAD.pack(MAGIC, len(ids), top, zlib.crc32(ids.tobytes()))
+    head = lambda coded: _HEAD.pack(MAGIC, len(ids), top, zlib.crc32(ids.tobytes()), zlib.crc32(coded)) + coded
     if not len(ids):
-        return head
+        return head(b"")
     lanes, rest = _lanes(len(ids))
     table = np.zeros(lanes * STEPS, np.int64)
     table[: len(ids)] = ids
@@ -131,21 +131,21 @@ def encode_block(ids: np.ndarray) -> bytes:
     lane = np.concatenate(where)
     order = np.argsort(lane, kind="stable")
     lengths = np.bincount(lane, minlength=lanes).astype("<u2")
-    return head + lengths.tobytes() + np.concatenate(words)[order].astype("<u4").tobytes()
+    return head(lengths.tobytes() + np.concatenate(words)[order].astype("<u4").tobytes())
 
 
 def decode_block(block: bytes) -> np.ndarray:
     """The ids of a block; raises ValueError if it is damaged."""
-    magic, n_ids, top, checksum = _HEAD.unpack_from(block)
+    magic, n_ids, top, checksum, coded = _HEAD.unpack_from(block)
     if magic != MAGIC:
         raise ValueError("not a token block")
+    if zlib.crc32(memoryview(block)[_HEAD.size :]) != coded:
+        raise ValueError("damaged token block")
     if not n_ids:
         return np.zeros(0, np.uint32)
     lanes, rest = _lanes(n_ids)
     lengths = np.frombuffer(block, "<u2", lanes, _HEAD.size).astype(np.int64)
     words = np.frombuffer(block, "<u4", offset=_HEAD.size + 2 * lanes).astype(np.uint64)
-    if len(words) != lengths.sum():
-        raise ValueError("token block of the wrong length")
     ends = np.cumsum(lengths)
     place = ends - lengths
     words = np.append(words, np.uint64(0))
