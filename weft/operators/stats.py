@@ -39,34 +39,17 @@ def rejected_files(lines: DataFrame) -> DataFrame:
 
 def moments(values: DataFrame, keys: list[str], extra=()) -> DataFrame:
     """``n, min, max, sum, m2`` of ``value`` per group (plus ``extra``
-    aggregates), accurate to rounding even for large values with a tiny
-    spread.
-
-    Two passes: the first finds each group's mean ``c`` in double precision;
-    the second sums ``d = value - c`` and ``d * d``, so that
-    ``sum = n * c + sum(d)`` and ``m2 = sum(d * d) - sum(d) ** 2 / n`` never
-    subtract large, nearly equal numbers.  Both passes are partial
-    aggregates; the one-row-per-group table of means is joined back (adaptive
-    execution broadcasts it when small, or splits a skewed group).
+    aggregates) in one pass.
+
+    ``m2``, the sum of squared differences from the mean, comes from Spark's
+    variance, which updates and merges means and differences, so it stays exact
+    to rounding even for large values with a tiny spread.
     """
     v = F.col("value")
-    first = values.groupBy(*keys).agg(
+    return values.groupBy(*keys).agg(
         F.count(v).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"),
-        F.avg(v).alias("_c"), *extra,
-    )
-    shift = first.where(F.col("n") > 0).select(*keys, "_c")
-    d = v - F.col("_c")
-    second = (
-        values.where(v.isNotNull()).join(shift, keys)
-        .groupBy(*keys).agg(F.sum(d).alias("_s1"), F.sum(d * d).alias("_s2"))
-    )
-    n = F.col("n")
-    return (
-        first.join(second, keys, "left")
-        .withColumn("sum", F.when(n > 0, n * F.col("_c") + F.col("_s1")).otherwise(F.lit(0.0)))
-        .withColumn("m2", F.when(n > 0, F.greatest(F.col("_s2") - F.col("_s1") * F.col("_s1") / n, F.lit(0.0)))
-                    .otherwise(F.lit(0.0)))
-        .drop("_c", "_s1", "_s2")
+        F.coalesce(F.sum(v), F.lit(0.0)).alias("sum"),
+        F.coalesce(F.var_pop(v) * F.count(v), F.lit(0.0)).alias("m2"), *extra,
     )
 
 
