@@ -219,10 +219,13 @@ def _verified(pairs: DataFrame, full: DataFrame, threshold: Fraction) -> DataFra
 
 
 def _may_reach(threshold: Fraction, a: str, b: str) -> F.Column:
-    """Whether sizes, and shingles that nobody else has, allow two sets to reach the threshold."""
+    """Whether sizes, and shingles that nobody else has, allow two sets to reach the threshold.
+
+    Two sets have no more in common than what either shares with any other set.
+    """
     t, one = threshold.numerator, threshold.denominator
-    size_a, size_b, own = F.col(f"{a}.size"), F.col(f"{b}.size"), F.col(f"{a}.own") + F.col(f"{b}.own")
-    return (size_a * t <= size_b * one) & (size_b * t <= size_a * one) & (own * (one + t) <= (size_a + size_b) * (one - t))
+    common = F.least(F.col(f"{a}.size") - F.col(f"{a}.own"), F.col(f"{b}.size") - F.col(f"{b}.own"))
+    return common * (one + t) >= (F.col(f"{a}.size") + F.col(f"{b}.size")) * t
 
 
 def _pair(a: str, b: str) -> list[F.Column]:
