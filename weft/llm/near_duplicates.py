@@ -19,8 +19,8 @@ comparison.
   size, not its square.
 * Every other pair of groups that share a prefix shingle is then expanded into
   its members, but only between sets that are not connected yet, and only if the
-  shingles that each has alone leave room for the similarity: they all count as
-  differences.
+  shingles before the common one in either prefix leave room for the similarity:
+  they all count as differences.
 * Every pair is verified on the full sets.
 
 No link between different components is lost: each pair of sets that could reach
@@ -219,10 +219,7 @@ def _verified(pairs: DataFrame, full: DataFrame, threshold: Fraction) -> DataFra
 
 
 def _may_reach(threshold: Fraction, a: str, b: str) -> F.Column:
-    """Whether sizes, and shingles that nobody else has, allow two sets to reach the threshold.
-
-    Two sets have no more in common than what either shares with any other set.
-    """
+    """Whether two sets can reach the threshold, given their sizes and how many shingles (``own``) each has that the other lacks."""
     t, one = threshold.numerator, threshold.denominator
     common = F.least(F.col(f"{a}.size") - F.col(f"{a}.own"), F.col(f"{b}.size") - F.col(f"{b}.own"))
     return common * (one + t) >= (F.col(f"{a}.size") + F.col(f"{b}.size")) * t
@@ -312,7 +309,9 @@ def _links(spark: SparkSession, rows: DataFrame, members: DataFrame, words: int,
     edges = keep(spark, _verified(first, full, threshold), "first_links")
     # what is left: pairs of groups with a common prefix shingle, between sets not yet connected
     parts = _parts(prefixes, edges)
-    entries = parts.select("part", "group", "size", "own", F.explode("prefix").alias("shingle")).distinct()
+    # at their first common shingle, two sets share nothing that stands before it in either prefix
+    entries = parts.select("part", "group", "size", "own", F.posexplode("prefix").alias("place", "shingle"))
+    entries = entries.withColumn("own", F.col("own") + F.col("place")).drop("place").distinct()
     open_ones = entries.groupBy("shingle").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a != b")
     entries = keep(spark, entries.join(open_ones.select("shingle"), "shingle"), "open_shingles")
     weight = entries.groupBy("shingle", "part").agg(F.count(F.lit(1)).alias("n"))
