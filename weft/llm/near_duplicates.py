@@ -49,6 +49,8 @@ THRESHOLD = Fraction(3, 4)
 LOW = Fraction(5, 16)
 #: Shingles compared at a time in one task.
 BUCKET = 1_000_000
+#: Shingles in so many sets or more all rank last in the common order.
+OFTEN = 127
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -139,9 +141,11 @@ def _deal_all(buckets: int):
 
 
 class _Shared:
-    """Passes on the shingles of one bucket that more than one set has.
+    """Passes on the shingles of one bucket that more than one set has, by their place in the common order.
 
-    Memory holds each different shingle once at most, however many sets share it.
+    A place is a long: the number of sets, then the shingle's upper 56 bits.
+    Memory holds each different shingle once at most, however many sets share it:
+    what is passed on before the end of a bucket ranks with the most frequent.
     """
 
     def __init__(self) -> None:
@@ -153,10 +157,10 @@ class _Shared:
         self.parts.append((shingles, sets))
         self.size += len(shingles)
         if self.size > self.limit:
-            yield from self.sift()
+            yield from self.sift(last=False)
 
-    def sift(self) -> Iterator[pa.RecordBatch]:
-        if not self.parts:
+    def sift(self, last: bool = True) -> Iterator[pa.RecordBatch]:
+        if not self.size:
             return
         shingles, sets = (np.concatenate(x) for x in zip(*self.parts, strict=True))
         order = np.lexsort((sets, shingles))
@@ -164,10 +168,13 @@ class _Shared:
         new = np.ones(len(shingles), bool)
         new[1:] = (shingles[1:] != shingles[:-1]) | (sets[1:] != sets[:-1])
         shingles, sets = shingles[new], sets[new]
-        same = np.concatenate([[False], shingles[1:] == shingles[:-1], [False]])
-        shared = same[1:] | same[:-1] | np.isin(shingles, self.known)
-        out = [pa.array(shingles[shared].view(np.int64)), pa.array(sets[shared])]
-        yield pa.record_batch(out, names=["shingle", "set_id"])
+        starts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
+        n = np.diff(np.append(starts, len(shingles)))
+        n, known = np.repeat(n, n), np.isin(shingles, self.known)
+        shared = (n > 1) | known
+        rank = np.where(known, OFTEN, np.minimum(n, OFTEN)) if last else np.full(len(n), OFTEN)
+        place = (rank.astype(np.uint64) << np.uint64(56)) | (shingles >> np.uint64(8))
+        yield pa.record_batch([pa.array(place[shared].view(np.int64)), pa.array(sets[shared])], names=["shingle", "set_id"])
         self.known = np.union1d(self.known, shingles[shared])
         self.parts = [(shingles[~shared], sets[~shared])]
         self.size = int((~shared).sum())
@@ -175,7 +182,7 @@ class _Shared:
 
 
 def _shared_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by bucket."""
+    """Rows come sorted by bucket and sets, so that a repeated task ranks all shingles as before."""
     now, held = None, _Shared()
     for batch in batches:
         for k, bucket in enumerate(batch["bucket"].to_pylist()):
@@ -198,6 +205,14 @@ def _full_sets(words: int, bitmap: np.ndarray):
     return run
 
 
+def _among(bitmap: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(bitmap, batch["id"].to_numpy())))
+
+    return run
+
+
 def _similar(threshold: Fraction):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -264,14 +279,11 @@ def _prefixes(source: DataFrame, deal, sizes: DataFrame, threshold: Fraction) ->
     """
     buckets = max(16, -(-(sizes.agg(F.sum("dealt")).first()[0] or 0) // BUCKET))
     packed = source.mapInArrow(deal(buckets), "bucket long, shingles binary, sets binary").repartition(buckets, "bucket")
-    shared = packed.sortWithinPartitions("bucket").mapInArrow(_shared_shingles, "shingle long, set_id long")
-    shared = keep(source.sparkSession, shared, "shared_shingles")
-    counts = shared.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    shared = packed.sortWithinPartitions("bucket", "sets").mapInArrow(_shared_shingles, "shingle long, set_id long")
     room = F.expr(f"size - CEIL({threshold.numerator} * size / {threshold.denominator}) + 1 - own").cast("int")
     prefixes = (
-        shared.join(counts, "shingle")
-        .groupBy("set_id")
-        .agg(F.sort_array(F.collect_set(F.struct("n", "shingle")))["shingle"].alias("common"))
+        shared.groupBy("set_id")
+        .agg(F.sort_array(F.collect_set("shingle")).alias("common"))
         .join(sizes, "set_id")
         .withColumn("own", F.col("dealt") - F.size("common"))
         .withColumn("prefix", F.slice("common", F.lit(1), F.greatest(room, F.lit(0))))
@@ -327,6 +339,9 @@ def _links(spark: SparkSession, rows: DataFrame, members: DataFrame, words: int,
     for s in "ab":
         expanded = expanded.join(inner.toDF(f"group_{s}", f"part_{s}", f"set_{s}"), [f"group_{s}", f"part_{s}"])
     pairs = expanded.select(*_pair("set_a", "set_b")).distinct().join(first, ["u", "v"], "left_anti")
+    pairs = keep(spark, pairs, "more_pairs")
+    asked = key_filter(pairs.select(F.explode(F.array("u", "v")).alias("id")), "id")
+    full = full.mapInArrow(_among(asked), "id long, shingles binary")
     more = keep(spark, _verified(pairs, full, threshold), "more_links")
     return keep(spark, connected_components(edges.union(more)), "near_duplicate_components")
 
