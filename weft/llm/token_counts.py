@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weft.llm.arrays import utf8
 from weft.llm.token_files import tokenizer_path
-from weft.llm.tokens import WordTokenizer
+from weft.llm.tokens import word_tokenizer
 from weft.session import read_table, ship_package
 
 COUNTS = "doc_id long, section int, start long, end long, n_tokens long"
@@ -45,7 +45,7 @@ def _batch(doc_ids: pa.Array, *columns: np.ndarray) -> pa.RecordBatch:
 
 def _count_lines(tokenizer: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder = word_tokenizer(tokenizer)
         for batch in batches:
             filled = pc.greater(pc.fill_null(pc.utf8_length(batch["text"]), 0), 0)
             empty = batch["doc_id"].filter(pc.invert(filled))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.llm.coder import decode_block, encode_block
-from weft.llm.tokens import WordTokenizer
+from weft.llm.tokens import word_tokenizer
 from weft.session import output_dir, read_table, ship_package
 
 #: Ids in a block, unless one document has more.
@@ -32,7 +32,7 @@ RECORDS = "doc_id long, shard int, block int, place int, before long, n_tokens l
 
 def _pack(tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, block = WordTokenizer(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, shard, block = word_tokenizer(tokenizer), TaskContext.get().partitionId(), 0
         parts, docs, lengths, held = [], [], [], 0
 
         def out() -> pa.RecordBatch:
