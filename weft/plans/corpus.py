@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from weft.functions.terms import keyword_term
 from weft.operators import docs as D
+from weft.operators import ranks as R
 from weft.operators import stats as S
 from weft.operators import text as T
+from weft.plans.ranks import DOC_NODES_SQL, parsed_doc_nodes
 from weft.session import output_dir, read_table
 from weft.sources.tables import save_table
 
@@ -63,18 +65,27 @@ def delete_docs(spark: SparkSession, tables_dir: str, doc_ids: list[str] | None
                 out_dir: str | None = None) -> DataFrame:
     """The current table without the listed doc_ids, stored in a new folder.
 
-    The ids are a small frame used in an anti join; ids that are absent or
-    listed twice change nothing.
+    Without a list, the documents whose current text is null or empty are
+    deleted.  Ids that are absent or listed twice change nothing.
     """
-    ids = D.ids_frame(spark, doc_ids or [])
+    docs = current(spark, tables_dir)
+    if doc_ids is None:
+        kept = docs.where(F.length("content") > 0)
+    else:
+        kept = D.delete_rows(docs, D.ids_frame(spark, doc_ids), ["doc_id"])
     out = output_dir(spark, out_dir, "delete_docs")
-    kept = D.delete_rows(current(spark, tables_dir), ids, ["doc_id"])
     return save_table(kept, os.path.join(out, "docs"), ["doc_id"])
 
 
 def page_snapshot(spark: SparkSession, tables_dir: str, doc_ids: list[str] | None = None) -> DataFrame:
-    """Stored uri and content of the requested current documents."""
-    ids = D.ids_frame(spark, doc_ids or [])
+    """Stored uri and content of the requested current documents.
+
+    Without a list, those of every document that the doc-to-node files list.
+    """
+    if doc_ids is None:
+        ids = R.doc_nodes(parsed_doc_nodes(spark, tables_dir)).select("doc_id")
+    else:
+        ids = D.ids_frame(spark, doc_ids)
     v = versions(spark, tables_dir).join(ids, "doc_id", "left_semi")
     return D.page_snapshot(D.current_docs(v), ids)
 
@@ -179,6 +190,13 @@ where doc_id is not null and load_ts is not null
 qualify row_number() over (partition by doc_id order by load_ts desc) = 1
 """
 
+DELETE_DOCS_SQL = "select * from (" + CURRENT_DOCS_SQL + ") where content <> ''"
+
+PAGE_SNAPSHOT_SQL = (
+    "select doc_id, uri, content from (" + CURRENT_DOCS_SQL + ") "
+    "where doc_id in (select doc_id from (" + DOC_NODES_SQL + "))"
+)
+
 # Kept term occurrences of current documents.  Han and Hiragana characters
 # are spaced out first so that each stands alone; RE2 has no look-behind.
 TERM_OCCURRENCES_SQL = """

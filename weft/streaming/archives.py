@@ -34,8 +34,8 @@ def _logs(spark: SparkSession, root: str, ingest: bool) -> MergeLogs:
     }
     if ingest:
         logs["pages"] = (
-            "doc_id string, uri string, content string, path string, record_no bigint",
-            best_merge(["doc_id"], ["uri", "content", "path", "record_no"], ["path", "record_no"]),
+            "doc_id string, uri string, content string, path string, record_no bigint, load_ts timestamp_ntz",
+            best_merge(["doc_id"], ["uri", "content", "path", "record_no", "load_ts"], ["path", "record_no"]),
         )
     return MergeLogs(spark, root, logs)
 
@@ -52,7 +52,7 @@ def apply_files(logs: MergeLogs, batch: DataFrame, epoch: int, ingest: bool) ->
     rows = {"latest": best.select("doc_id", *LATEST_COLS), "damaged": warc.damage(parsed)}
     if ingest:
         pages = W.page_texts(W.strip_http_headers(best))
-        rows["pages"] = pages.select("doc_id", "uri", "content", "path", "record_no")
+        rows["pages"] = pages.select("doc_id", "uri", "content", "path", "record_no", F.localtimestamp().alias("load_ts"))
     logs.append(epoch, rows)
     logs.drop_scratch("parsed", epoch)
 
@@ -80,12 +80,11 @@ def stream_archive_ingest(spark: SparkSession, tables_dir: str, out_dir: str | N
                           source: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """The stored document table after every available archive file is loaded:
-    archived page text replaces the stored version of the same doc_id
-    (``load_ts`` is null for loaded pages)."""
+    archived page text replaces the stored version of the same doc_id, stamped
+    with the time its batch was loaded.  Pages without text replace nothing."""
     logs = _run(spark, tables_dir, out_dir, "stream_archive_ingest", True, source,
                 max_files_per_trigger)
     current = D.current_docs(read_table(spark, tables_dir, "web_docs").select(
         "doc_id", "uri", "content", "load_ts"))
-    pages = logs.read("pages").select(
-        "doc_id", "uri", "content", F.lit(None).cast("timestamp_ntz").alias("load_ts"))
+    pages = logs.read("pages").where(F.col("content").isNotNull())
     return D.upsert_rows(current, pages, ["doc_id"])
