@@ -24,7 +24,7 @@ from weft.llm.tokens import word_tokenizer
 from weft.session import output_dir, read_table, ship_package
 
 #: Ids in a block, unless one document has more.
-BLOCK_TOKENS = 1 << 19
+BLOCK_TOKENS = 1 << 20
 
 BLOCKS = "shard int, block int, n_tokens long, doc_ids array<long>, lengths array<long>, coded binary"
 RECORDS = "doc_id long, shard int, block int, place int, before long, n_tokens long, ids_crc32 long"
