@@ -84,12 +84,12 @@ def test_listing_and_reading_files_from_a_folder(spark, out_dir):
     from weft.sources.files import list_files, read_archive_files
 
     os.makedirs(os.path.join(out_dir, "in", "sub"))
-    for name, body in [("a.fa", b">x\nAC\n"), ("sub/b.fa", b">y\n"), ("sub/e.fa", b""), ("c.txt", b"n"),
+    for name, body in [("a.fa", b">x\nAC\n"), ("sub/b.fa", b">y\n"), ("sub/e f%.fa", b""), ("c.txt", b"n"),
                        ("d.warc", b"WARC/1.0\n")]:
         with open(os.path.join(out_dir, "in", name), "wb") as f:
             f.write(body)
     names = sorted(r["file_name"] for r in list_files(spark, os.path.join(out_dir, "in"), "*.fa").collect())
-    assert names == ["a.fa", "b.fa"]
+    assert names == ["a.fa", "b.fa", "e f%.fa"]
     assert "content" not in list_files(spark, os.path.join(out_dir, "in")).columns
     data = read_archive_files(spark, os.path.join(out_dir, "in")).collect()
     assert [bytes(r["data"]) for r in data] == [b"WARC/1.0\n"]

@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def list_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """One row per file under ``path``: ``file_name, path``; contents are not read.
+    """One row per file under ``path``, empty ones included: ``file_name, path``.
 
-    ``glob`` filters by file name (for example ``*.fa``).  Only the file
-    listing and metadata columns are selected, so the binary content column
-    is pruned from the scan.  Zero-length files are skipped by Spark's file
-    scan; they hold no work for a per-file program.
+    ``glob`` filters by file name (for example ``*.fa``).  The rows come from
+    Spark's own listing of the folder; no file is opened.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    df = reader.load(path)
-    return df.select(F.col("_metadata.file_name").alias("file_name"), F.col("path"))
+    # written as in the path column of a scan: decoded, and one slash where there is no host
+    paths = [re.sub("^([^:/]+):///", r"\1:/", unquote(uri)) for uri in reader.load(path).inputFiles()]
+    return spark.createDataFrame([(p.rsplit("/", 1)[-1], p) for p in paths], "file_name string, path string")
 
 
 def read_archive_files(spark: SparkSession, path: str, glob: str = "*.warc*") -> DataFrame:
