@@ -53,6 +53,19 @@ def test_site_lines(spark):
     assert got == {**{k: f"Text {k} & more" for k in range(10)}, 10: "Menu\nText 10 & more", 11: "Menu\nText 11 & more", 12: ""}
 
 
+def test_rotating_and_small_site_lines(spark):
+    # 300 pages with one of 50 ads each, and a site of two pages with one menu
+    rows = [(k, "http://large.example/", f"<div>Ad {k % 50}</div><p>Text {k}</p>") for k in range(300)]
+    rows += [(k, "http://small.example/", f"<nav>Menu</nav><p>Text {k}</p>") for k in (300, 301)]
+    # a sentence that two of the large site's pages share is text
+    rows += [(k, "http://large.example/", f"<p>Shared</p><p>Text {k}</p>") for k in (302, 303)]
+    # a page fetched twice keeps its text
+    rows += [(k, "http://twice.example/", "<p> Once </p>") for k in (304, 305)]
+    got = {r.page_id: (r.text, r.n_dropped) for r in drop_site_lines(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    want = {k: (f"Text {k}", 1) for k in range(302)}
+    assert got == {**want, **{k: (f"Shared\nText {k}", 0) for k in (302, 303)}, 304: ("Once", 0), 305: ("Once", 0)}
+
+
 def test_changed_questions_are_found(spark):
     ask = "Every morning {0} walks to the old market and buys {1} apples for {2} dollars before {0} goes back home again."
     items = [(1, ask.format("Anna", 3, 5)), (2, "too short"), (3, None)]
