@@ -82,6 +82,18 @@ def test_changed_questions_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in got.collect()) == [(1, 1), (2, 1)]
 
 
+def found(spark, docs, items):
+    """Which of the texts hold which of the items, by their places."""
+    rows = lambda texts, key: spark.createDataFrame(list(enumerate(texts)), f"{key} long, text string")
+    return sorted({(r.doc_id, r.item_id) for r in template_matches(rows(docs, "doc_id"), rows(items, "item_id")).collect()})
+
+
+def test_copies_in_other_case_are_found(spark):
+    ask = "El señor Íñigo vive en la calle Große Straße y compra ocho manzanas con Ana cada mañana."
+    docs = [ask.upper(), ask.title(), ask.lower(), "NOT. " + ask.upper() + "!! END", "El señor vive en la calle."]
+    assert found(spark, docs, [ask]) == [(0, 0), (1, 0), (2, 0), (3, 0)]
+
+
 def test_toxicity_on_held_out_rows(spark):
     d = data_dir("sf0.1")
     scored = toxicity(spark, d).join(read_table(spark, d, "labels"), "doc_id").where("held_out")

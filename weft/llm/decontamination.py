@@ -8,6 +8,10 @@ template alone would also match unrelated text of the same form, the slots must
 be consistent: where the benchmark repeats a value, the document must too, and
 where values differ, they must differ.
 
+Names are told by their capitals, which a copy in capitals, title case or lower
+case does not keep.  So each text is read several times: word by word, with
+placeholders for numbers and units only, and with placeholders for names too.
+
 A text's windows pass a small fixed-size filter of the benchmark's hashes first;
 only the few that may match leave the task that reads the text.
 """
@@ -18,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +38,7 @@ UNITS = """
 """.split()
 
 SIZE = 13
-#: Words of a window that must be ordinary words.
+#: Words of a window with placeholders that must be ordinary words.
 LITERAL = 7
 
 WINDOWS = "id long, place int, hash long, slots array<long>"
@@ -45,19 +50,13 @@ _DIGIT[48:58] = True
 _STOP = np.zeros(256, bool)
 _STOP[list(b".!?:;")] = True
 _NUMBER, _NAME, _UNIT = (np.uint64(k) for k in (1, 2, 3))
+#: Letters that do not come back when upper case is lowered again, and what does.
+_FOLDED = {"ß": "ss", "ẞ": "SS", "ς": "σ"}
 
 
-def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template words, the value each placeholder stands for (0 for ordinary words), and where texts start.
-
-    A number is a word with a digit.  A name is a capitalised word that neither
-    starts a text or line nor follows the end of a sentence or another
-    capitalised word that did; a unit is a unit word right after a number.
-    """
+def _cores(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Word spans, where texts start, and the spans without punctuation around words; a word of punctuation alone keeps it."""
     starts, ends, first = word_spans(data, offsets)
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), first
-    # without punctuation around it; a word of punctuation alone keeps it
     core = _LETTER | _DIGIT
     inner = np.concatenate([[0], np.cumsum(core[data])])
     at = np.flatnonzero(core[data])
@@ -65,23 +64,60 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     begin, end = starts.copy(), ends.copy()
     begin[some] = at[inner[starts[some]]]
     end[some] = at[inner[ends[some]] - 1] + 1
-    words = hash_spans(data, begin, end)
+    return starts, ends, first, begin, end
+
+
+def _width(lead: np.ndarray) -> np.ndarray:
+    """Bytes of the characters that start with these bytes."""
+    return 1 + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0)
+
+
+def _differ(data: np.ndarray, at: np.ndarray, other: np.ndarray, there: np.ndarray) -> np.ndarray:
+    """Whether the characters at these places of two texts differ."""
+    out = np.zeros(len(at), bool)
+    width = _width(data[at])
+    for k in range(4):
+        more = np.flatnonzero(width > k)
+        out[more] |= data[at[more] + k] != other[np.minimum(there[more] + k, len(other) - 1)]
+    return out
+
+
+def templates(
+    data: np.ndarray, offsets: np.ndarray, lower: np.ndarray, lower_offsets: np.ndarray
+) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """The readings of some texts, and where each text's words start.
+
+    ``lower`` has the same texts in lower case.  A reading has the template words
+    and the value each placeholder stands for (0 for ordinary words).  A number is
+    a word with a digit; a unit is a unit word right after a number.  A name is a
+    capitalised word, not all in capitals, that neither starts a text or line nor
+    follows the end of a sentence.
+    """
+    starts, ends, first, begin, end = _cores(data, offsets)
+    if not len(starts):
+        return [], first
+    *_, lower_begin, lower_end = _cores(lower, lower_offsets)
+    words = hash_spans(lower, lower_begin, lower_end)
     digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
     number = digits[end] > digits[begin]
-    capital = (data[begin] >= 65) & (data[begin] <= 90)
-    opens = np.ones(len(words), bool)  # starts a text, a line or a sentence
-    breaks = np.concatenate([[0], np.cumsum(data == 10)])
-    opens[1:] = _STOP[data[ends[:-1] - 1]] | (breaks[starts[1:]] > breaks[ends[:-1]])
-    opens[first[:-1][first[:-1] < len(words)]] = True
-    capitals = np.concatenate([[0], np.cumsum((data >= 65) & (data <= 90))])
-    shouted = (capitals[end] - capitals[begin] == end - begin) & (end - begin > 1)
-    name = capital & ~opens & ~number & ~shouted
     units, unit_ends = utf8(pa.array(UNITS))
     unit = np.isin(words, hash_spans(units, unit_ends[:-1], unit_ends[1:]))
     unit[1:] &= number[:-1]
     unit[0] = False
-    kind = np.where(number, _NUMBER, np.where(name, _NAME, np.where(unit, _UNIT, np.uint64(0))))
-    return np.where(kind > 0, kind, words), np.where(kind > 0, words, np.uint64(0)), first
+    capital = _differ(data, begin, lower, lower_begin)
+    second, lower_second = begin + _width(data[begin]), lower_begin + _width(lower[lower_begin])
+    longer = np.flatnonzero((second < end) & (lower_second < lower_end))
+    shouted = np.zeros(len(words), bool)
+    shouted[longer] = _differ(data, second[longer], lower, lower_second[longer])
+    opens = np.ones(len(words), bool)  # starts a text, a line or a sentence
+    breaks = np.concatenate([[0], np.cumsum(data == 10)])
+    opens[1:] = _STOP[data[ends[:-1] - 1]] | (breaks[starts[1:]] > breaks[ends[:-1]])
+    opens[first[:-1][first[:-1] < len(words)]] = True
+    plain = np.zeros(len(words), np.uint64)
+    counted = np.where(number, _NUMBER, np.where(unit, _UNIT, plain))
+    named = np.where(capital & ~shouted & ~opens & ~number, _NAME, counted)
+    readings = [plain, counted, named]
+    return [(np.where(kind > 0, kind, words), np.where(kind > 0, words, plain)) for kind in readings], first
 
 
 def _template_windows(size: int, literal: int, bitmap: np.ndarray | None):
@@ -89,25 +125,36 @@ def _template_windows(size: int, literal: int, bitmap: np.ndarray | None):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8(batch["text"])
+            texts = batch["text"].cast(pa.large_string())
+            for letter, folded in _FOLDED.items():
+                texts = pc.replace_substring(texts, letter, folded)
+            (data, offsets), (lower, lowered) = utf8(texts), utf8(pc.utf8_lower(texts))
             for a, b in slices(offsets, 1 << 21):
-                words, values, first = template(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-                hashes = windows(words, size).view(np.int64)
-                start = np.arange(len(hashes))
-                row = np.searchsorted(first, start, side="right") - 1
-                plain = np.concatenate([[0], np.cumsum(values == 0)])
-                good = (start + size <= first[row + 1]) & (plain[start + size] - plain[start] >= literal)
-                if bitmap is not None:
-                    good &= may_hold(bitmap, hashes)
-                start, row = start[good], row[good]
-                slots = [values[k : k + size] for k in start.tolist()]
-                yield pa.record_batch(
-                    [
-                        batch["id"].take(pa.array(a + row)), pa.array((start - first[row]).astype(np.int32)), pa.array(hashes[good]),
-                        pa.array([x[x > 0].view(np.int64) for x in slots], pa.list_(pa.int64())),
-                    ],
-                    names=["id", "place", "hash", "slots"],
+                readings, first = templates(
+                    data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a],
+                    lower[lowered[a] : lowered[b]], lowered[a : b + 1] - lowered[a],
                 )
+                before = None
+                for words, values in readings:
+                    hashes = windows(words, size).view(np.int64)
+                    start = np.arange(len(hashes))
+                    row = np.searchsorted(first, start, side="right") - 1
+                    good = start + size <= first[row + 1]
+                    if before is not None:  # a window without new placeholders is there already
+                        plain = np.concatenate([[0], np.cumsum(values == 0)])
+                        good &= (hashes != before) & (plain[start + size] - plain[start] >= literal)
+                    before = hashes
+                    if bitmap is not None:
+                        good &= may_hold(bitmap, hashes)
+                    start, row = start[good], row[good]
+                    slots = [values[k : k + size] for k in start.tolist()]
+                    yield pa.record_batch(
+                        [
+                            batch["id"].take(pa.array(a + row)), pa.array((start - first[row]).astype(np.int32)), pa.array(hashes[good]),
+                            pa.array([x[x > 0].view(np.int64) for x in slots], pa.list_(pa.int64())),
+                        ],
+                        names=["id", "place", "hash", "slots"],
+                    )
 
     return run
 
@@ -125,12 +172,13 @@ def template_matches(
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are
     ignored.  Documents without a match have no row.  A window that several items
     share counts for the smallest item_id, so a question that a benchmark asks in
-    a thousand variants matches once.  Null and empty texts match nothing, nor do
+    a thousand variants matches once for each reading at most.  Placeholders are
+    used in windows with at least ``literal`` ordinary words.  Null and empty texts match nothing, nor do
     items of fewer than ``size`` words; repeated rows of a document count once.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    cut = lambda rows, key, bitmap: rows.select(F.col(key).cast("long").alias("id"), "text").mapInArrow(
+    cut = lambda rows, key, bitmap: rows.select(F.col(key).cast("long").alias("id"), F.make_valid_utf8("text").alias("text")).mapInArrow(
         _template_windows(size, literal, bitmap), WINDOWS
     )
     items = cut(benchmark, "item_id", None).groupBy("hash", _pattern(F.col("slots")).alias("pattern"))
