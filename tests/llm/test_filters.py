@@ -94,6 +94,12 @@ def test_copies_in_other_case_are_found(spark):
     assert found(spark, docs, [ask]) == [(0, 0), (1, 0), (2, 0), (3, 0)]
 
 
+def test_names_that_start_sentences_may_change(spark):
+    ask = "{0} has 5 apples. {0} eats 2. {0} buys 4 more. How many apples does {1} have now?"
+    docs = [ask.format("Anna", "Anna"), "Well, " + ask.format("Émile", "Émile"), ask.format("Anna", "Carl").replace("eats", "sells")]
+    assert found(spark, docs, [ask.format("Tom", "Tom")]) == [(0, 0), (1, 0)]
+
+
 def test_toxicity_on_held_out_rows(spark):
     d = data_dir("sf0.1")
     scored = toxicity(spark, d).join(read_table(spark, d, "labels"), "doc_id").where("held_out")

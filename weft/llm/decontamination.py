@@ -11,6 +11,8 @@ where values differ, they must differ.
 Names are told by their capitals, which a copy in capitals, title case or lower
 case does not keep.  So each text is read several times: word by word, with
 placeholders for numbers and units only, and with placeholders for names too.
+A capital at the start of a sentence may or may not be a name's: one reading takes
+such words as they are, another has a placeholder for each.
 
 A text's windows pass a small fixed-size filter of the benchmark's hashes first;
 only the few that may match leave the task that reads the text.
@@ -90,8 +92,8 @@ def templates(
     ``lower`` has the same texts in lower case.  A reading has the template words
     and the value each placeholder stands for (0 for ordinary words).  A number is
     a word with a digit; a unit is a unit word right after a number.  A name is a
-    capitalised word, not all in capitals, that neither starts a text or line nor
-    follows the end of a sentence.
+    capitalised word, not all in capitals; only the last reading has names that
+    start a text or line or follow the end of a sentence.
     """
     starts, ends, first, begin, end = _cores(data, offsets)
     if not len(starts):
@@ -115,8 +117,8 @@ def templates(
     opens[first[:-1][first[:-1] < len(words)]] = True
     plain = np.zeros(len(words), np.uint64)
     counted = np.where(number, _NUMBER, np.where(unit, _UNIT, plain))
-    named = np.where(capital & ~shouted & ~opens & ~number, _NAME, counted)
-    readings = [plain, counted, named]
+    name = capital & ~shouted & ~number
+    readings = [plain, counted, np.where(name & ~opens, _NAME, counted), np.where(name, _NAME, counted)]
     return [(np.where(kind > 0, kind, words), np.where(kind > 0, words, plain)) for kind in readings], first
 
 
