@@ -100,6 +100,12 @@ def test_names_that_start_sentences_may_change(spark):
     assert found(spark, docs, [ask.format("Tom", "Tom")]) == [(0, 0), (1, 0)]
 
 
+def test_short_questions_are_found(spark):
+    short, exact = "What is the capital city of France?", "Which of these old towns lies on the river that crosses the plain?"
+    docs = [f"He asked: {short} Nobody knew.", f"They ask {exact} and more", "What is the capital city of it", short, short[:-9]]
+    assert found(spark, docs, [short, exact, "", None]) == [(0, 0), (1, 1), (3, 0)]
+
+
 def test_toxicity_on_held_out_rows(spark):
     d = data_dir("sf0.1")
     scored = toxicity(spark, d).join(read_table(spark, d, "labels"), "doc_id").where("held_out")

@@ -3,7 +3,8 @@
 Texts become templates: numbers, names and units turn into typed placeholders,
 all other words are lower-cased and stripped of punctuation.  Every window of
 ``size`` template words is hashed and joined with the benchmark's windows, so a
-question is found although its numbers and names were changed.  Because a
+question is found although its numbers and names were changed.  A question of
+fewer words is one window of its own length.  Because a
 template alone would also match unrelated text of the same form, the slots must
 be consistent: where the benchmark repeats a value, the document must too, and
 where values differ, they must differ.
@@ -43,7 +44,7 @@ SIZE = 13
 #: Words of a window with placeholders that must be ordinary words.
 LITERAL = 7
 
-WINDOWS = "id long, place int, hash long, slots array<long>"
+WINDOWS = "id long, place int, length int, hash long, slots array<long>"
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -122,8 +123,30 @@ def templates(
     return [(np.where(kind > 0, kind, words), np.where(kind > 0, words, plain)) for kind in readings], first
 
 
-def _template_windows(size: int, literal: int, bitmap: np.ndarray | None):
-    """The windows of each text, or those that ``bitmap`` may hold."""
+def _template_windows(lengths: list[int], literal: int, bitmap: np.ndarray | None):
+    """The windows of each text that ``bitmap`` may hold.
+
+    Without a bitmap: all windows of the last length, and texts that are as short
+    as one of the others as a whole.
+    """
+
+    def cut(readings, first: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        for length in lengths:
+            before = None
+            for words, values in readings:
+                hashes = windows(words, length).view(np.int64)
+                start = np.arange(len(hashes))
+                row = np.searchsorted(first, start, side="right") - 1
+                good = start + length <= first[row + 1]
+                if before is not None:  # a window without new placeholders is there already
+                    plain = np.concatenate([[0], np.cumsum(values == 0)])
+                    good &= (hashes != before) & (plain[start + length] - plain[start] >= literal)
+                before = hashes
+                if bitmap is not None:
+                    good &= may_hold(bitmap, hashes)
+                elif length < lengths[-1]:
+                    good &= first[row + 1] - first[row] == length
+                yield length, start[good], row[good], hashes[good], values
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,26 +159,15 @@ def _template_windows(size: int, literal: int, bitmap: np.ndarray | None):
                     data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a],
                     lower[lowered[a] : lowered[b]], lowered[a : b + 1] - lowered[a],
                 )
-                before = None
-                for words, values in readings:
-                    hashes = windows(words, size).view(np.int64)
-                    start = np.arange(len(hashes))
-                    row = np.searchsorted(first, start, side="right") - 1
-                    good = start + size <= first[row + 1]
-                    if before is not None:  # a window without new placeholders is there already
-                        plain = np.concatenate([[0], np.cumsum(values == 0)])
-                        good &= (hashes != before) & (plain[start + size] - plain[start] >= literal)
-                    before = hashes
-                    if bitmap is not None:
-                        good &= may_hold(bitmap, hashes)
-                    start, row = start[good], row[good]
-                    slots = [values[k : k + size] for k in start.tolist()]
+                for length, start, row, hashes, values in cut(readings, first):
+                    slots = [values[k : k + length] for k in start.tolist()]
                     yield pa.record_batch(
                         [
-                            batch["id"].take(pa.array(a + row)), pa.array((start - first[row]).astype(np.int32)), pa.array(hashes[good]),
+                            batch["id"].take(pa.array(a + row)), pa.array((start - first[row]).astype(np.int32)),
+                            pa.array(np.full(len(start), length, np.int32)), pa.array(hashes),
                             pa.array([x[x > 0].view(np.int64) for x in slots], pa.list_(pa.int64())),
                         ],
-                        names=["id", "place", "hash", "slots"],
+                        names=["id", "place", "length", "hash", "slots"],
                     )
 
     return run
@@ -175,19 +187,22 @@ def template_matches(
     ignored.  Documents without a match have no row.  A window that several items
     share counts for the smallest item_id, so a question that a benchmark asks in
     a thousand variants matches once for each reading at most.  Placeholders are
-    used in windows with at least ``literal`` ordinary words.  Null and empty texts match nothing, nor do
-    items of fewer than ``size`` words; repeated rows of a document count once.
+    used in windows with at least ``literal`` ordinary words.  Null and empty texts match nothing;
+    repeated rows of a document count once.  An item of fewer than ``size`` words
+    matches where all of it stands, so one of a single word matches every text
+    with that word.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    cut = lambda rows, key, bitmap: rows.select(F.col(key).cast("long").alias("id"), F.make_valid_utf8("text").alias("text")).mapInArrow(
-        _template_windows(size, literal, bitmap), WINDOWS
+    cut = lambda rows, key, lengths, bitmap: rows.select(F.col(key).cast("long").alias("id"), F.make_valid_utf8("text").alias("text")).mapInArrow(
+        _template_windows(lengths, literal, bitmap), WINDOWS
     )
-    items = cut(benchmark, "item_id", None).groupBy("hash", _pattern(F.col("slots")).alias("pattern"))
+    items = cut(benchmark, "item_id", [*range(1, size + 1)], None).groupBy("hash", "length", _pattern(F.col("slots")).alias("pattern"))
     items = keep(spark, items.agg(F.min("id").alias("item_id")), "benchmark_windows")
-    found = cut(docs, "doc_id", key_filter(items, "hash")).withColumn("pattern", _pattern(F.col("slots")))
+    lengths = sorted(r.length for r in items.select("length").distinct().collect())
+    found = cut(docs, "doc_id", lengths, key_filter(items, "hash")).withColumn("pattern", _pattern(F.col("slots")))
     return (
-        found.join(items, ["hash", "pattern"])
+        found.join(items, ["hash", "length", "pattern"])
         .groupBy(F.col("id").alias("doc_id"), "item_id")
         .agg(F.countDistinct("place").alias("n_windows"), F.min("place").alias("first_word"))
     )
