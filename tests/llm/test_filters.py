@@ -115,6 +115,15 @@ def test_toxicity_on_held_out_rows(spark):
     assert np.mean([p for t, p, _ in rows if not t]) < 0.01
 
 
+def test_toxicity_scores_do_not_depend_on_the_sample(spark):
+    # made-up texts that say nothing about their labels: the score is the share of toxic ones
+    for toxic, clean in ((300, 2700), (8, 1992)):  # too few for a model in the second case
+        rows = [(k, "some words " * (1 + k % 5), int(k < toxic)) for k in range(toxic + clean)]
+        labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+        scores = [r.score for r in ToxicityModel.fit(labelled, sample=300).score(labelled).collect()]
+        assert np.mean(scores) == pytest.approx(toxic / (toxic + clean), rel=0.35)
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     model = ToxicityModel.fit(docs.withColumn("toxic", F.lit(None).cast("int")))

@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sample_by_class(rows: DataFrame, label: str, per_class: int, key: str = "doc_id") -> DataFrame:
+def class_counts(rows: DataFrame, label: str) -> dict:
+    """Rows of each class; rows without one are left out."""
+    return dict(rows.where(F.col(label).isNotNull()).groupBy(label).count().collect())
+
+
+def sample_by_class(
+    rows: DataFrame, label: str, per_class: int, key: str = "doc_id", counts: dict | None = None
+) -> DataFrame:
     """About ``per_class`` rows of each class at most, chosen by a hash of ``key``.
 
-    The classes are counted over all rows first; the same rows give the same
+    The classes are counted over all rows first, if ``counts`` does not have that; the same rows give the same
     sample.  The number of classes must be small (languages, yes and no).
     """
-    counts = rows.where(F.col(label).isNotNull()).groupBy(label).count().collect()
+    counts = class_counts(rows, label) if counts is None else counts
     place = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000))
     chosen = F.lit(False)
-    for value, n in counts:
+    for value, n in counts.items():
         chosen = chosen | ((F.col(label) == F.lit(value)) & (place < int(1_000_000 * min(1.0, per_class / n))))
     return rows.where(chosen)

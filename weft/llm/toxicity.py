@@ -6,7 +6,8 @@ stand near a second-person pronoun, how many are disguised ("1diot",
 "st.upid"), and its rates of capitals, exclamation and other symbols.
 Boosted trees are fitted to a bounded sample of labelled documents, and an
 isotonic regression on rows the trees have not seen turns their output into
-probabilities.  Labels, language, source and id are never features.
+probabilities.  Sampled rows weigh as much as all rows of their class, so that a
+score means the same for any number of documents.  Labels, language, source and id are never features.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.llm.arrays import hash_prefixes, hash_spans, slices, utf8, word_spans
-from weft.llm.sampling import sample_by_class
+from weft.llm.sampling import class_counts, sample_by_class
 from weft.llm.store import keep
 from weft.session import read_table, ship_package
 
@@ -223,19 +224,22 @@ class ToxicityModel:
         """
         spark = labelled.sparkSession
         ship_package(spark)
-        chosen = sample_by_class(labelled.where("toxic in (0, 1)"), "toxic", sample)
+        labelled = labelled.where("toxic in (0, 1)")
+        full = class_counts(labelled, "toxic")
+        share = full.get(1, 0) / max(1, sum(full.values()))
+        chosen = sample_by_class(labelled, "toxic", sample, counts=full)
         chosen = keep(spark, chosen.select("doc_id", "text", F.col("toxic").cast("double")), "toxicity_sample")
         stems = learn_stems(chosen.where("toxic = 1"), chosen.where("toxic = 0"))
         rows = keep(spark, with_features(chosen, stems), "toxicity_features")
         counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-        share = counts.get(1.0, 0) / max(1, sum(counts.values()))
         if min(counts.get(0.0, 0), counts.get(1.0, 0)) < 10:
             return cls(None, None, share, stems)
-        rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.coalesce(4))
+        weight = F.when(F.col("toxic") == 1, full[1] / counts[1.0]).otherwise(full[0] / counts[0.0])
+        rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.coalesce(4).withColumn("weight", weight))
         held = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(4)) == 0
-        trees = GBTClassifier(labelCol="toxic", maxIter=20, maxDepth=3, stepSize=0.3, seed=1).fit(rows.where(~held))
+        trees = GBTClassifier(labelCol="toxic", weightCol="weight", maxIter=20, maxDepth=3, stepSize=0.3, seed=1).fit(rows.where(~held))
         scored = _raw(trees, rows.where(held))
-        calibration = IsotonicRegression(labelCol="toxic", featuresCol="raw").fit(scored)
+        calibration = IsotonicRegression(labelCol="toxic", weightCol="weight", featuresCol="raw").fit(scored)
         return cls(trees, calibration, share, stems)
 
     def score(self, docs: DataFrame) -> DataFrame:
