@@ -42,7 +42,7 @@ def test_repetition_is_small_and_damage_is_found():
 
 def test_word_by_word_ids_and_spans_equal_whole_texts(tokenizer):
     encoder = WordTokenizer(tokenizer_path("word_bpe_49k.json"))
-    for text in filter(None, TEXTS):
+    for text in [*filter(None, TEXTS), "İstanbul ǅ ß ﬁn plain words", "\u0301 é a\u0301b \u3000 x", "ªº don't stop", "Ends. ends, a.b. É. x!? A: 'S. I'M."]:
         whole, own = tokenizer.encode(text, add_special_tokens=False), encoder.encode(pa.array([text]))
         assert own.ids.tolist() == whole.ids
         assert list(zip(*(x.tolist() for x in own.spans()), strict=True)) == whole.offsets

@@ -23,6 +23,10 @@ MEMORY = 2_000_000
 #: Words encoded as one text, and such texts at a time.
 RUN, RUNS = 1000, 20
 
+_STOP, _LETTER = np.zeros((2, 256), bool)
+_STOP[list(b".,;:!?")] = True
+_LETTER[list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ")] = True
+
 
 @lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
@@ -30,12 +34,20 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def _split_stops(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words with a stop after an ASCII letter become two, so that the word is met alone more often."""
+    at = np.flatnonzero((ends - starts > 1) & _STOP[data[ends - 1]])
+    at = at[_LETTER[data[ends[at] - 2]]]
+    return np.insert(starts, at + 1, ends[at] - 1), np.insert(ends, at, ends[at] - 1)
+
+
 class WordTokenizer:
     """Encodes texts with a tokenizer whose tokens never span white space."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.lowers = bool(self.tokenizer.normalizer) and self.tokenizer.normalizer.normalize_str("AZ") == "az"
         self._forget()
 
     def _forget(self) -> None:
@@ -73,9 +85,10 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> Encoded:
         """Ids of all texts in one array; null texts have none."""
         data, offsets = utf8(texts)
-        starts, ends, first = word_spans(data, offsets)
+        starts, ends = _split_stops(data, *word_spans(data, offsets)[:2])
+        first = np.searchsorted(starts, offsets)
         hashes, at, word = np.unique(
-            hash_spans(data, starts, ends, lower=False), return_index=True, return_inverse=True
+            hash_spans(data, starts, ends, lower=self.lowers), return_index=True, return_inverse=True
         )
         if len(self.known) > MEMORY:
             self._forget()
