@@ -35,10 +35,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm.arrays import hash_spans, mix, slices, utf8, windows, word_spans
+from weft.llm.arrays import CHUNK_BYTES, hash_spans, mix, slices, utf8, windows, word_spans
 from weft.llm.components import connected_components
 from weft.llm.store import keep, key_filter, may_hold
 from weft.session import read_table, ship_package
@@ -49,6 +50,8 @@ THRESHOLD = Fraction(3, 4)
 LOW = Fraction(5, 16)
 #: Shingles compared at a time in one task.
 BUCKET = 1_000_000
+#: Shingles held by a task before it passes them on.
+HELD = 1 << 19
 #: Shingles in so many sets or more all rank last in the common order.
 OFTEN = 127
 
@@ -59,7 +62,7 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     A text of fewer words is one shingle; one without words has none.
     """
     data, offsets = utf8(texts)
-    for a, b in slices(offsets, 1 << 21):
+    for a, b in slices(offsets, CHUNK_BYTES):
         part, cuts = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
         starts, ends, first = word_spans(part, cuts)
         hashes = hash_spans(part, starts, ends)
@@ -115,16 +118,28 @@ def _packed(sets: dict[int, np.ndarray], buckets: int) -> Iterator[pa.RecordBatc
     yield pa.record_batch([pa.array(full), *columns], names=["bucket", "shingles", "sets"])
 
 
+def _different_sets(texts: pa.Array, words: int, part=lambda s: s, wanted=lambda own: True) -> Iterator[dict[int, np.ndarray]]:
+    """``part`` of each different set that is ``wanted`` by its id, a few at a time."""
+    seen, held, size = set(), {}, 0
+    for shingles in shingle_sets(texts, words):
+        if len(shingles) and (own := set_id(shingles)) not in seen:
+            seen.add(own)
+            if wanted(own):
+                held[own] = part(shingles).copy()
+                size += len(held[own])
+        if size > HELD:
+            yield held
+            held, size = {}, 0
+    yield held
+
+
 def _deal_low(words: int, threshold: Fraction, buckets: int):
     """The low shingles of each different set in a batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: dict[int, np.ndarray] = {}
-            for shingles in shingle_sets(batch["text"], words):
-                if len(shingles) and (own := set_id(shingles)) not in seen:
-                    seen[own] = shingles[: dealt_length(shingles, threshold)].copy()
-            yield from _packed(seen, buckets)
+            for sets in _different_sets(batch["text"], words, lambda s: s[: dealt_length(s, threshold)]):
+                yield from _packed(sets, buckets)
 
     return run
 
@@ -132,8 +147,9 @@ def _deal_low(words: int, threshold: Fraction, buckets: int):
 def _deal_all(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 2000):
-                rows = batch.slice(start, 2000)
+            offsets = np.cumsum([0, *pc.binary_length(batch["shingles"]).to_pylist()])
+            for a, b in slices(offsets, 8 * HELD):
+                rows = batch.slice(a, b - a)
                 sets = {i: np.frombuffer(s.as_buffer(), np.uint64) for i, s in zip(rows["id"].to_pylist(), rows["shingles"], strict=True)}
                 yield from _packed(sets, buckets)
 
@@ -197,10 +213,9 @@ def _shared_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _full_sets(words: int, bitmap: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {set_id(s): s.tobytes() for s in shingle_sets(batch["text"], words) if len(s)}
-            ids = np.fromiter(found, np.int64, len(found))
-            ids = ids[may_hold(bitmap, ids)]
-            yield pa.record_batch([pa.array(ids), pa.array([found[i] for i in ids.tolist()], pa.binary())], names=["id", "shingles"])
+            for sets in _different_sets(batch["text"], words, wanted=lambda own: may_hold(bitmap, np.array([own]))[0]):
+                shingles = pa.array([s.tobytes() for s in sets.values()], pa.binary())
+                yield pa.record_batch([pa.array(sets, pa.int64()), shingles], names=["id", "shingles"])
 
     return run
 

@@ -11,6 +11,10 @@ the true neighbours of a few queries, found among all vectors, must lie in them
 as often as the wanted recall says.  Within a list, vectors lie in blocks, column by column: after each group of columns a hypothesis test
 drops the candidates that are almost surely farther than the neighbours found so
 far.  What is left is ranked by the exact inner product of the original vectors.
+
+Each query scans its nearest list first.  The score of the last neighbour found
+there goes along to its other lists: it bounds distances from the first column
+on, and lists that lie wholly beyond it are not scanned.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from weft.llm.sampling import hashed_share
 from weft.llm.store import keep
 from weft.session import read_table, ship_package
 
@@ -29,8 +34,8 @@ from weft.session import read_table, ship_package
 BLOCK = 2048
 #: Dimensions between two tests.
 COLUMNS = 16
-#: How sure a test must be: about the number of standard deviations.
-CERTAINTY = 2.1
+#: How sure a test must be, in standard deviations.
+CERTAINTY = 2.3
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -70,32 +75,48 @@ class Index:
         rest = np.zeros(len(vectors)) if query else np.sqrt(np.maximum(self.longest**2 - (vectors.astype(float) ** 2).sum(axis=1), 0))
         return np.column_stack([vectors, rest]).astype(np.float32) @ self.rotation
 
+    def limits(self, queries: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """The squared distance at which a vector has each placed query's score."""
+        return (queries.astype(float) ** 2).sum(axis=1) + self.longest**2 - 2 * scores
+
 
 def _file(index: Index):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                lists = _nearest_lists(index.place(_matrix(batch["embedding"])), index.centres, 1)[:, 0]
-                yield pa.record_batch([pa.array(lists.astype(np.int32)), batch["vec_id"], batch["embedding"]], names=["list", "vec_id", "embedding"])
+                placed = index.place(_matrix(batch["embedding"]))
+                lists = _nearest_lists(placed, index.centres, 1)[:, 0]
+                away = np.sqrt(((placed - index.centres[lists]) ** 2).sum(axis=1)).astype(float)
+                columns = [pa.array(lists.astype(np.int32)), batch["vec_id"], batch["embedding"], pa.array(away)]
+                yield pa.record_batch(columns, names=["list", "vec_id", "embedding", "away"])
 
     return run
 
 
-def _probe(index: Index, sizes: np.ndarray, probes: int, k: int):
-    """Each query with the lists it scans: the nearest ``probes``, and more until they hold k others."""
+def _probe(index: Index, sizes: np.ndarray, radii: np.ndarray, probes: int, k: int, first: bool):
+    """Each query with the lists it scans: the nearest ``probes``, and more until they hold k others.
+
+    Either only the nearest list, or all but that, less those too far away to hold
+    anything better than ``known``.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            near = _nearest_lists(index.place(_matrix(batch["embedding"]), query=True), index.centres, len(sizes)).reshape(len(batch), -1)
+            vectors, known = index.place(_matrix(batch["embedding"]), query=True), batch["known"].to_numpy()
+            near = _nearest_lists(vectors, index.centres, len(sizes)).reshape(len(batch), -1)
             before = np.cumsum(sizes[near], axis=1) - sizes[near]
-            query, place = np.nonzero((np.arange(near.shape[1]) < probes) | (before <= k))
+            place = np.arange(near.shape[1])
+            wanted = place < 1 if first else (place > 0) & ((place < probes) | (before <= k))
+            if not first:
+                centre = np.sqrt(np.maximum(_distances(vectors, index.centres), 0))
+                reach = np.sqrt(np.maximum(index.limits(vectors, known), 0))[:, None] * (1 + 1e-4) + 1e-4
+                wanted = wanted & np.take_along_axis(centre - radii <= reach, near, axis=1)
+            query, place = np.nonzero(np.broadcast_to(wanted, near.shape))
             pick = pa.array(query)
-            yield pa.record_batch(
-                [pa.array(near[query, place].astype(np.int32)), batch["vec_id"].take(pick), batch["embedding"].take(pick)],
-                names=["list", "vec_id", "embedding"],
-            )
+            columns = [batch[c].take(pick) for c in ("vec_id", "embedding", "known")]
+            yield pa.record_batch([pa.array(near[query, place].astype(np.int32)), *columns], names=["list", "vec_id", "embedding", "known"])
 
     return run
 
@@ -106,31 +127,49 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lists, blocks = batch["list"].to_numpy(), batch["block"].to_numpy()
         cuts = np.flatnonzero(np.diff(lists, prepend=-1).astype(bool) | np.diff(blocks, prepend=-1).astype(bool))
         for a, b in zip(cuts, [*cuts[1:], len(batch)], strict=True):
-            ids, vectors = batch["vec_id"].slice(a, b - a).to_numpy(), _matrix(batch["embedding"].slice(a, b - a))
+            rows = batch.slice(a, b - a)
+            values = rows["vec_id"].to_numpy(), _matrix(rows["embedding"]), rows["known"].to_numpy()
             yield pa.record_batch(
-                [pa.array([lists[a]], pa.int32()), pa.array([ids.tobytes()], pa.binary()), pa.array([vectors.tobytes()], pa.binary())],
-                names=["list", "ids", "vectors"],
+                [pa.array([lists[a]], pa.int32()), *(pa.array([v.tobytes()], pa.binary()) for v in values)],
+                names=["list", "ids", "vectors", "known"],
             )
 
 
-def scan(query: np.ndarray, columns: np.ndarray, k: int) -> np.ndarray:
-    """Positions that may be among the k nearest to ``query``; ``columns`` has one row per dimension."""
-    size, n = columns.shape
-    active, partial = np.arange(n), np.zeros(n, np.float32)
-    limit = np.inf
+def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Squared distances between all rows of two matrices."""
+    return (a**2).sum(axis=1)[:, None] + (b**2).sum(axis=1) - 2 * a @ b.T
+
+
+def _slack(seen: int, size: int) -> float:
+    """How far the distance estimated from ``seen`` of ``size`` dimensions may lie above the true one.
+
+    After a random rotation the share of a squared distance in those dimensions has a
+    beta distribution; this is CERTAINTY standard deviations above its mean.
+    """
+    return 1 + CERTAINTY * np.sqrt(2 * (size - seen) / (seen * (size + 2)))
+
+
+def scan(queries: np.ndarray, vectors: np.ndarray, k: int, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a vector (by position) that may be among the query's k nearest.
+
+    ``limits`` are squared distances beyond which nothing is wanted (infinite if unknown).
+    Columns are added for all pairs at once while most pairs are left, then for each that is.
+    """
+    size, pairs, partial = vectors.shape[1], None, 0
     for at in range(0, size, COLUMNS):
-        part = columns[at : at + COLUMNS]
-        part = part if len(active) == n else part[:, active]
-        partial = partial + ((part - query[at : at + COLUMNS, None]) ** 2).sum(axis=0)
         seen = min(at + COLUMNS, size)
-        if seen == size or len(active) <= k:
-            continue
-        if limit == np.inf:  # the distances of the k that look nearest bound those of the k nearest
-            best = active[np.argpartition(partial, k - 1)[:k]]
-            limit = ((columns[:, best] - query[:, None]) ** 2).sum(axis=0).max()
-        stay = partial * (size / seen) <= limit * (1 + CERTAINTY / np.sqrt(seen)) ** 2
-        active, partial = active[stay], partial[stay]
-    return active
+        q, v = queries[:, at:seen], np.ascontiguousarray(vectors[:, at:seen])
+        partial = partial + (_distances(q, v) if pairs is None else ((q[pairs[0]] - v[pairs[1]]) ** 2).sum(axis=1))
+        if not at and len(vectors) > k:  # the distances of the k that look nearest bound those of the k nearest
+            best = np.argpartition(partial, k - 1, axis=1)[:, :k]
+            limits = np.minimum(limits, ((vectors[best] - queries[:, None]) ** 2).sum(axis=2).max(axis=1))
+        bounds = (limits * (seen / size * _slack(seen, size)) * (1 + 1e-4) + 1e-4).astype(np.float32)
+        stay = partial <= (bounds[:, None] if pairs is None else bounds[pairs[0]])
+        if pairs is not None:
+            pairs, partial = (pairs[0][stay], pairs[1][stay]), partial[stay]
+        elif seen == size or stay.mean() < 1 / 16:
+            pairs, partial = np.nonzero(stay), partial[stay]
+    return pairs
 
 
 def _search(index: Index, k: int):
@@ -142,16 +181,16 @@ def _search(index: Index, k: int):
                     np.frombuffer(batch[c][row].as_buffer(), np.float32).reshape(len(i), -1)
                     for c, i in (("vectors", ids), ("query_vectors", queries))
                 )
-                columns = np.ascontiguousarray(index.place(vectors).T)
-                exact = vectors.astype(float)
-                out = []
-                for query, vector, placed in zip(queries, asked.astype(float), index.place(asked, query=True), strict=True):
-                    near = scan(placed, columns, k + 1)
-                    near = near[ids[near] != query]
-                    scores = exact[near] @ vector
-                    best = np.lexsort((ids[near], -scores))[:k]
-                    out.append((np.full(len(best), query), ids[near[best]], scores[best]))
-                yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*out, strict=True)], names=["query_id", "vec_id", "score"])
+                placed = index.place(asked, query=True)
+                limits = index.limits(placed, np.frombuffer(batch["known"][row].as_buffer(), float))
+                query, near = scan(placed, index.place(vectors), k + 1, limits)
+                other = ids[near] != queries[query]
+                query, near = query[other], near[other]
+                scores = np.einsum("ij,ij->i", vectors[near].astype(float), asked[query].astype(float))
+                order = np.lexsort((ids[near], -scores, query))
+                rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+                best = order[rank < k]
+                yield pa.record_batch([pa.array(x[best]) for x in (queries[query], ids[near], scores)], names=["query_id", "vec_id", "score"])
 
     return run
 
@@ -175,7 +214,7 @@ def _true_lists(queries: np.ndarray, query_ids: np.ndarray, k: int):
 def probes_for(index: Index, filed: DataFrame, queries: DataFrame, k: int, recall: float, tested: int = 200) -> int:
     """How many lists a query must scan, measured on about ``tested`` queries against all vectors."""
     n = max(1, queries.count())
-    few = queries.where(F.pmod(F.xxhash64(F.lit("probes"), "vec_id"), F.lit(1_000_000)) < int(1e6 * min(1, tested / n))).toPandas()
+    few = queries.where(hashed_share("probes", "vec_id", tested / n)).toPandas()
     if few.empty:
         return len(index.centres)
     asked = np.stack(list(few["embedding"])).astype(np.float32)
@@ -191,8 +230,8 @@ def _blocks(rows: DataFrame, size: int) -> DataFrame:
     """Packs each list's rows into blocks of about ``size``, so that a list of any length is spread out."""
     counts = rows.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / size).alias("blocks"))
     block = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
-    spread = rows.join(counts, "list").select("list", block.alias("block"), "vec_id", "embedding")
-    return spread.repartition("list", "block").sortWithinPartitions("list", "block").mapInArrow(_pack, "list int, ids binary, vectors binary")
+    spread = rows.join(counts, "list").select("list", block.alias("block"), "vec_id", "embedding", "known")
+    return spread.repartition("list", "block").sortWithinPartitions("list", "block").mapInArrow(_pack, "list int, ids binary, vectors binary, known binary")
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -219,20 +258,34 @@ def nearest_neighbours(
     n, longest = vectors.agg(F.count(F.lit(1)), F.max(length)).first()
     if not n:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    chosen = vectors.where(F.pmod(F.xxhash64(F.lit("lists"), "vec_id"), F.lit(1_000_000)) < max(1, int(1e6 * min(1, sample / n))))
-    rows = chosen.select("embedding").toPandas()["embedding"] if n > 100 else vectors.toPandas()["embedding"]
-    index = Index(np.stack(list(rows)).astype(np.float32), longest, lists=int(min(4096, max(1, n**0.5))))
-    filed = keep(spark, vectors.mapInArrow(_file(index), "list int, vec_id long, embedding array<float>"), "vector_lists")
-    sizes = np.zeros(len(index.centres), np.int64)
-    for number, count in filed.groupBy("list").count().collect():
-        sizes[number] = count
+    chosen = vectors.where(hashed_share("lists", "vec_id", sample / n)).select("embedding").toPandas()["embedding"]
+    if chosen.empty:
+        chosen = vectors.limit(1).toPandas()["embedding"]
+    index = Index(np.stack(list(chosen)).astype(np.float32), longest, lists=int(min(4096, max(1, n**0.5))))
+    filed = keep(spark, vectors.mapInArrow(_file(index), "list int, vec_id long, embedding array<float>, away double"), "vector_lists")
+    sizes, radii = np.zeros(len(index.centres), np.int64), np.zeros(len(index.centres))
+    for number, count, away in filed.groupBy("list").agg(F.count(F.lit(1)), F.max("away")).collect():
+        sizes[number], radii[number] = count, away
     queries = keep(spark, usable(queries).dropDuplicates(["vec_id"]), "queries")
     probes = probes_for(index, filed, queries, k, recall)
-    asked = queries.mapInArrow(_probe(index, sizes, probes, k), filed.schema)
-    asked = _blocks(asked, 256).toDF("list", "query_ids", "query_vectors")
-    found = _blocks(filed, BLOCK).join(asked, "list").mapInArrow(_search(index, k), "query_id long, vec_id long, score double")
+    blocks = keep(spark, _blocks(filed.withColumn("known", F.lit(0.0)), BLOCK).drop("known"), "vector_blocks")
+
+    def search(asked: DataFrame, first: bool) -> DataFrame:
+        lists = asked.mapInArrow(_probe(index, sizes, radii, probes, k, first), "list int, vec_id long, embedding array<float>, known double")
+        packed = _blocks(lists, 256).toDF("list", "query_ids", "query_vectors", "known")
+        found = blocks.join(packed, "list").mapInArrow(_search(index, k), "query_id long, vec_id long, score double")
+        return _best(found, k)
+
+    nothing = F.lit(float("-inf"))
+    nearest = keep(spark, search(queries.withColumn("known", nothing), first=True), "nearest_lists")
+    last = nearest.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("known"))
+    bounded = queries.join(last, "vec_id", "left").withColumn("known", F.coalesce("known", nothing))
+    return _best(nearest.drop("rank").unionByName(search(bounded, first=False).drop("rank")), k).select("query_id", "rank", "vec_id", "score")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:

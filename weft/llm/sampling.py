@@ -6,6 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def hashed_share(purpose: str, key: str, share: float) -> F.Column:
+    """About ``share`` of all rows, however small: those with the lowest 64-bit hashes of ``key``."""
+    if share >= 1:
+        return F.lit(True)
+    return F.xxhash64(F.lit(purpose), F.col(key)) < F.lit(round(share * 2**64) - 2**63)
+
+
 def class_counts(rows: DataFrame, label: str) -> dict:
     """Rows of each class; rows without one are left out."""
     return dict(rows.where(F.col(label).isNotNull()).groupBy(label).count().collect())
@@ -20,8 +27,7 @@ def sample_by_class(
     sample.  The number of classes must be small (languages, yes and no).
     """
     counts = class_counts(rows, label) if counts is None else counts
-    place = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1_000_000))
     chosen = F.lit(False)
     for value, n in counts.items():
-        chosen = chosen | ((F.col(label) == F.lit(value)) & (place < int(1_000_000 * min(1.0, per_class / n))))
+        chosen = chosen | ((F.col(label) == F.lit(value)) & hashed_share("sample", key, per_class / n))
     return rows.where(chosen)

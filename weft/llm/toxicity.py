@@ -227,8 +227,10 @@ class ToxicityModel:
         labelled = labelled.where("toxic in (0, 1)")
         full = class_counts(labelled, "toxic")
         share = full.get(1, 0) / max(1, sum(full.values()))
-        chosen = sample_by_class(labelled, "toxic", sample, counts=full)
-        chosen = keep(spark, chosen.select("doc_id", "text", F.col("toxic").cast("double")), "toxicity_sample")
+        # ids are sampled first: at most two classes of about ``sample`` rows, so texts need no shuffle
+        chosen = keep(spark, sample_by_class(labelled.select("doc_id", "toxic"), "toxic", sample, counts=full), "toxicity_ids")
+        texts = labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
+        chosen = keep(spark, texts.select("doc_id", "text", F.col("toxic").cast("double")), "toxicity_sample")
         stems = learn_stems(chosen.where("toxic = 1"), chosen.where("toxic = 0"))
         rows = keep(spark, with_features(chosen, stems), "toxicity_features")
         counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
