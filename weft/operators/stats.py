@@ -15,6 +15,9 @@ from weft.functions.numbers import decimal_value, is_decimal, round_half_even
 
 STAT_NAMES = ("Min", "Max", "Ave", "Std")
 
+#: Lines of a file that meet its mean in one task.
+LINES_PER_BLOCK = 1_000_000
+
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds ``valid`` and ``value`` to a line table."""
@@ -38,18 +41,31 @@ def rejected_files(lines: DataFrame) -> DataFrame:
 
 
 def moments(values: DataFrame, keys: list[str], extra=()) -> DataFrame:
-    """``n, min, max, sum, m2`` of ``value`` per group (plus ``extra``
-    aggregates) in one pass.
+    """``n, min, max, sum, m2`` of ``value`` per group (plus ``extra`` aggregates),
+    right to rounding even for large values with a tiny spread.
 
-    ``m2``, the sum of squared differences from the mean, comes from Spark's
-    variance, which updates and merges means and differences, so it stays exact
-    to rounding even for large values with a tiny spread.
+    The first pass finds each group's mean ``c``, the second adds up ``value - c``
+    and its square, so large, nearly equal numbers are never subtracted.  Both
+    are pre-aggregated per task.  Where rows have a ``line_no``, the means are
+    joined by blocks of lines, so a group of any size is spread over tasks.
     """
-    v = F.col("value")
-    return values.groupBy(*keys).agg(
-        F.count(v).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"),
-        F.coalesce(F.sum(v), F.lit(0.0)).alias("sum"),
-        F.coalesce(F.var_pop(v) * F.count(v), F.lit(0.0)).alias("m2"), *extra,
+    v, n = F.col("value"), F.col("n")
+    block = F.floor(F.col("line_no") / LINES_PER_BLOCK) if "line_no" in values.columns else F.lit(0)
+    placed = values.withColumn("_block", block.cast("long"))
+    first = placed.groupBy(*keys).agg(
+        F.count(v).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"), F.avg(v).alias("_c"),
+        F.min("_block").alias("_from"), F.max("_block").alias("_to"), *extra,
+    )
+    means = first.where(n > 0).select(*keys, "_c", F.explode(F.sequence("_from", "_to")).alias("_block"))
+    d = v - F.col("_c")
+    second = placed.where(v.isNotNull()).join(means, [*keys, "_block"]).groupBy(*keys).agg(
+        F.sum(d).alias("_s1"), F.sum(d * d).alias("_s2"))
+    m2 = F.greatest(F.col("_s2") - F.col("_s1") * F.col("_s1") / n, F.lit(0.0))
+    return (
+        first.join(second, keys, "left")
+        .withColumn("sum", F.when(n > 0, n * F.col("_c") + F.col("_s1")).otherwise(0.0))
+        .withColumn("m2", F.when(n > 0, m2).otherwise(0.0))
+        .drop("_c", "_from", "_to", "_s1", "_s2")
     )
 
 

@@ -17,14 +17,11 @@ from weft.session import ship_package
 
 def responses(recs: DataFrame) -> DataFrame:
     """Response records: ``path, record_no, trec_id, uri, payload`` with the
-    payload decoded as UTF-8 (each invalid sequence becomes U+FFFD)."""
+    payload decoded as UTF-8 (each invalid sequence becomes U+FFFD).  Records
+    read without payloads give responses without them."""
+    text = [F.make_valid_utf8(F.col("payload").cast("string")).alias("payload")] if "payload" in recs.columns else []
     return recs.where(F.col("warc_type") == "response").select(
-        "path",
-        "record_no",
-        "trec_id",
-        F.col("target_uri").alias("uri"),
-        F.make_valid_utf8(F.col("payload").cast("string")).alias("payload"),
-    )
+        "path", "record_no", "trec_id", F.col("target_uri").alias("uri"), *text)
 
 
 def strip_http_headers(resp: DataFrame) -> DataFrame:

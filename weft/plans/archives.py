@@ -14,19 +14,25 @@ from weft.operators import text as T
 from weft.operators import web as W
 from weft.session import output_dir, read_table
 from weft.sources import warc
-from weft.sources.tables import save_table
+from weft.sources.tables import numbered, save_table, write_key_values
 
 def parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and damage rows of every archive file (lazy, not stored)."""
     return warc.parse_archives(read_table(spark, tables_dir, "warc_files"))
 
 
-def records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return warc.records(parsed(spark, tables_dir))
+def headers(spark: SparkSession, tables_dir: str, table: str = "warc_files") -> DataFrame:
+    """The same rows without payloads, for jobs that need only headers."""
+    return warc.parse_archives(read_table(spark, tables_dir, table), payloads=False)
 
 
 def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.responses(records(spark, tables_dir))
+    return W.responses(warc.records(parsed(spark, tables_dir)))
+
+
+def response_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``path, record_no, trec_id, uri`` of every response."""
+    return W.responses(warc.records(headers(spark, tables_dir)))
 
 
 def parse_archive_records(spark: SparkSession, tables_dir: str,
@@ -47,7 +53,7 @@ def parse_archive_records(spark: SparkSession, tables_dir: str,
 def archive_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per archive file: records by type and whether it is damaged."""
     files = read_table(spark, tables_dir, "warc_files").select("path")
-    rows = parsed(spark, tables_dir)
+    rows = headers(spark, tables_dir)
     is_rec = F.col("damage_reason").isNull()
     per_file = rows.groupBy("path").agg(
         F.sum(is_rec.cast("long")).alias("n_records"),
@@ -66,6 +72,20 @@ def archive_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def archive_damage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Damaged files of both crawls: ``source, path, byte_offset, reason``.
+
+    The offset is where the damaged record starts (in gunzipped bytes); the reason
+    is ``length``, ``truncated`` or ``gzip``, as in ``weft.sources.warc.iter_records``.
+    """
+    reports = [
+        warc.damage(headers(spark, tables_dir, table)).select(
+            F.lit(table).alias("source"), "path", F.col("damage_offset").alias("byte_offset"), F.col("damage_kind").alias("reason"))
+        for table in ("warc_files", "recrawl_files")
+    ]
+    return reports[0].unionByName(reports[1])
+
+
 def archive_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses(spark, tables_dir)
 
@@ -77,11 +97,11 @@ def strip_http_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def derive_doc_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.derive_doc_ids(responses(spark, tables_dir))
+    return W.derive_doc_ids(response_headers(spark, tables_dir))
 
 
 def dedupe_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.dedupe_responses(responses(spark, tables_dir).drop("payload")).select(
+    return W.dedupe_responses(response_headers(spark, tables_dir)).select(
         "doc_id", "trec_id", "uri", "path", "record_no"
     )
 
@@ -91,7 +111,7 @@ def duplicate_trec_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recrawl_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return W.recrawl_intervals(records(spark, tables_dir))
+    return W.recrawl_intervals(warc.records(headers(spark, tables_dir)))
 
 
 def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,21 +136,22 @@ def link_target_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.link_target_counts(extract_outlinks(spark, tables_dir))
 
 
+def _crawl_graph(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Vertices ``uri`` (all pages and link targets) and stored links ``uri, target`` of the crawl."""
+    path = os.path.join(out, "outlinks")
+    extract_outlinks(spark, tables_dir).write.mode("overwrite").parquet(path)
+    links = spark.read.parquet(path)
+    pages = response_headers(spark, tables_dir).where(F.col("uri").isNotNull()).select("uri")
+    return pages.unionByName(links.select(F.col("target").alias("uri"))).distinct(), links
+
+
 def crawl_pagerank(spark: SparkSession, tables_dir: str, iterations: int = 10,
                    out_dir: str | None = None) -> DataFrame:
     """PageRank over the archived pages' own links, with URIs as vertices."""
     out = output_dir(spark, out_dir, "crawl_pagerank")
-    resp = responses(spark, tables_dir)
-    links_path = os.path.join(out, "outlinks")
-    W.outlinks(W.resolved_links(resp)).write.mode("overwrite").parquet(links_path)
-    out_links = spark.read.parquet(links_path)
-    verts = (
-        resp.where(F.col("uri").isNotNull()).select(F.col("uri").alias("node_id"))
-        .unionByName(out_links.select(F.col("target").alias("node_id")))
-        .distinct()
-    )
-    edge_list = out_links.select(F.col("uri").alias("src"), F.col("target").alias("dst"))
-    run = G.PageRankRun(spark, verts, edge_list, os.path.join(out, "rounds"))
+    verts, links = _crawl_graph(spark, tables_dir, out)
+    edge_list = links.select(F.col("uri").alias("src"), F.col("target").alias("dst"))
+    run = G.PageRankRun(spark, verts.select(F.col("uri").alias("node_id")), edge_list, os.path.join(out, "rounds"))
     try:
         state, _ = run.run(iterations)
         return state.select(F.col("node_id").alias("uri"), "rank")
@@ -138,6 +159,27 @@ def crawl_pagerank(spark: SparkSession, tables_dir: str, iterations: int = 10,
         run.close()
 
 
+def crawl_graph_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The crawl as input files of the ranking jobs: ``node_id, uri, line`` of every vertex.
+
+    Vertices are numbered from 0 in byte order of their URIs.  ``link_lines/`` gets
+    the adjacency lines (``node_id target target ...``) as text, ``doc_node_lines/``
+    the ``trec_id<TAB>node_id`` line of each document's last response.
+    """
+    out = output_dir(spark, out_dir, "crawl_graph_files")
+    verts, links = _crawl_graph(spark, tables_dir, out)
+    nodes = numbered(verts, "uri", os.path.join(out, "vertices")).withColumnRenamed("number", "node_id")
+    ends = nodes.select(F.col("uri").alias("target"), F.col("node_id").alias("to"))
+    targets = links.join(ends, "target").groupBy("uri").agg(F.sort_array(F.collect_list("to")).alias("to"))
+    line = F.concat_ws(" ", F.col("node_id").cast("string"), F.col("to").cast("array<string>"))
+    rows = save_table(nodes.join(targets, "uri", "left").select("node_id", "uri", line.alias("line")),
+                      os.path.join(out, "nodes"), ["node_id"])
+    rows.orderBy("node_id").select("line").write.mode("overwrite").text(os.path.join(out, "link_lines"))
+    kept = W.dedupe_responses(response_headers(spark, tables_dir)).join(nodes, "uri")
+    write_key_values(kept, "trec_id", "node_id", os.path.join(out, "doc_node_lines"))
+    return rows
+
+
 def archived_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One document per doc_id from the archives: ``doc_id, uri, content``.
 

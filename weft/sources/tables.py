@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,23 @@ def save_table(df: DataFrame, path: str, keys: list[str]) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def numbered(df: DataFrame, key: str, path: str) -> DataFrame:
+    """Adds ``number``: 0 to N-1 in order of ``key``, whose values must differ.
+
+    The rows are stored under ``path`` in ranges of the key, each sorted by one
+    task; a row's number is its place there plus the sizes of the ranges before.
+    """
+    spark = df.sparkSession
+    placed = df.repartitionByRange(key).sortWithinPartitions(key).select("*", F.monotonically_increasing_id().alias("_place"))
+    placed.write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path).withColumn("_range", F.shiftright("_place", 33))
+    sizes = stored.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
+    # one row per range
+    before = sizes.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_before"))
+    number = F.col("_before") + F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return stored.join(F.broadcast(before), "_range").select(*df.columns, number.alias("number"))
+
+
 def scan_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     """Read chosen columns of a stored table (only those columns are read)."""
     df = spark.read.parquet(path)

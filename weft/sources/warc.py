@@ -41,7 +41,7 @@ RECORD_SCHEMA = (
     "path string, record_no bigint, warc_version string, warc_type string, "
     "warc_date string, record_id string, content_type string, target_uri string, "
     "trec_id string, content_length bigint, payload binary, "
-    "damage_offset bigint, damage_reason string"
+    "damage_offset bigint, damage_reason string, damage_kind string"
 )
 
 _ARROW_SCHEMA = pa.schema([
@@ -49,7 +49,7 @@ _ARROW_SCHEMA = pa.schema([
     ("warc_type", pa.string()), ("warc_date", pa.string()), ("record_id", pa.string()),
     ("content_type", pa.string()), ("target_uri", pa.string()), ("trec_id", pa.string()),
     ("content_length", pa.int64()), ("payload", pa.binary()),
-    ("damage_offset", pa.int64()), ("damage_reason", pa.string()),
+    ("damage_offset", pa.int64()), ("damage_reason", pa.string()), ("damage_kind", pa.string()),
 ])
 
 _BLANKS = bytes(range(33))
@@ -136,17 +136,21 @@ class _Gunzip(io.RawIOBase):
         return n
 
 
-def iter_records(stream, gz: _Gunzip | None = None) -> Iterator[dict]:
+def iter_records(stream, gz: _Gunzip | None = None, payloads: bool = True) -> Iterator[dict]:
     """Records of one uncompressed WARC stream, then at most one damage entry.
 
-    Yields dicts with ``warc_version``, ``headers``, ``payload`` and
-    ``offset``; a damage entry has ``damage_reason`` and ``damage_offset``.
+    Yields dicts with ``warc_version``, ``headers``, ``payload`` and ``offset``.
+    Without ``payloads`` their bytes are passed over and the payload is None.  A
+    damage entry has ``damage_offset``, where the damaged record starts,
+    ``damage_reason`` and ``damage_kind``: ``length`` (no valid Content-Length),
+    ``truncated`` (headers or payload run past the end) or ``gzip`` (the same
+    because the gzip stream is broken).
     """
 
-    def damaged(reason: str, at: int) -> dict:
-        if gz is not None and gz.broken:
-            reason = f"broken gzip stream ({gz.broken}); {reason}"
-        return {"damage_reason": reason, "damage_offset": at}
+    def damaged(reason: str, at: int, kind: str = "truncated") -> dict:
+        if gz is not None and gz.broken and kind == "truncated":
+            reason, kind = f"broken gzip stream ({gz.broken}); {reason}", "gzip"
+        return {"damage_reason": reason, "damage_offset": at, "damage_kind": kind}
 
     offset = 0
     line = stream.readline()
@@ -171,12 +175,12 @@ def iter_records(stream, gz: _Gunzip | None = None) -> Iterator[dict]:
             headers[_text(name)] = _text(value) if sep else ""
         length = headers.get("Content-Length", "")
         if not _DIGITS.fullmatch(length):
-            yield damaged("invalid Content-Length", start)
+            yield damaged("invalid Content-Length", start, "length")
             return
         # no file is longer than a 19-digit length
         n = int(length) if len(length.lstrip("0")) < 20 else 10**19
-        payload = _read(stream, n)
-        if len(payload) < n:
+        size, payload = _read(stream, n, payloads)
+        if size < n:
             yield damaged("payload cut short", start)
             return
         offset += n
@@ -187,16 +191,20 @@ def iter_records(stream, gz: _Gunzip | None = None) -> Iterator[dict]:
             offset += len(line)
             line = stream.readline()
     if gz is not None and gz.broken:
-        yield {"damage_reason": f"broken gzip stream ({gz.broken})", "damage_offset": offset}
+        yield {"damage_reason": f"broken gzip stream ({gz.broken})", "damage_offset": offset, "damage_kind": "gzip"}
 
 
-def _read(stream, n: int) -> bytes:
-    """``n`` bytes, or what is left: memory follows the file, not the stated length."""
-    parts = []
-    while n > 0 and (part := stream.read(min(n, 1 << 20))):
-        parts.append(part)
-        n -= len(part)
-    return b"".join(parts)
+def _read(stream, n: int, keep: bool) -> tuple[int, bytes | None]:
+    """How many of the next ``n`` bytes there are, and those bytes if they are to be kept.
+
+    Memory follows the file, not the stated length.
+    """
+    parts, size = [], 0
+    while size < n and (part := stream.read(min(n - size, 1 << 20))):
+        size += len(part)
+        if keep:
+            parts.append(part)
+    return size, b"".join(parts) if keep else None
 
 
 def open_archive(path: str, raw):
@@ -211,15 +219,14 @@ def open_archive(path: str, raw):
     return io.BufferedReader(raw, 1 << 16) if not isinstance(raw, io.BytesIO) else raw, None
 
 
-def file_rows(path: str, raw) -> Iterator[dict]:
+def file_rows(path: str, raw, payloads: bool = True) -> Iterator[dict]:
     """Output rows (records and at most one damage row) of one archive file,
     given its bytes or an open binary stream."""
     record_no = 0
     stream, gz = open_archive(path, raw)
-    for rec in iter_records(stream, gz):
+    for rec in iter_records(stream, gz, payloads):
         if "damage_reason" in rec:
-            yield {"path": path, "damage_offset": rec["damage_offset"],
-                   "damage_reason": rec["damage_reason"]}
+            yield {"path": path, **rec}
             return
         row = {"path": path, "record_no": record_no, "warc_version": rec["warc_version"],
                "content_length": rec["content_length"], "payload": rec["payload"]}
@@ -229,31 +236,38 @@ def file_rows(path: str, raw) -> Iterator[dict]:
         record_no += 1
 
 
-def _parse_batches(batches, max_rows: int = 256, max_bytes: int = 32 << 20):
-    buf: list[dict] = []
-    size = 0
-    for batch in batches:
-        paths = batch.column("path").to_pylist()
-        datas = batch.column("data")
-        for i, path in enumerate(paths):
-            data = datas[i].as_py()
-            if data is None:
-                continue
-            for row in file_rows(path, data):
-                buf.append(row)
-                size += len(row.get("payload") or b"")
-                if len(buf) >= max_rows or size >= max_bytes:
-                    yield pa.RecordBatch.from_pylist(buf, schema=_ARROW_SCHEMA)
-                    buf, size = [], 0
-    if buf:
-        yield pa.RecordBatch.from_pylist(buf, schema=_ARROW_SCHEMA)
-
-
-def parse_archives(files: DataFrame) -> DataFrame:
+def _parse_batches(payloads: bool, max_rows: int = 256, max_bytes: int = 32 << 20):
+    schema = _ARROW_SCHEMA if payloads else _ARROW_SCHEMA.remove(_ARROW_SCHEMA.get_field_index("payload"))
+    if not payloads:
+        max_rows *= 16
+
+    def parse(batches):
+        buf: list[dict] = []
+        size = 0
+        for batch in batches:
+            paths = batch.column("path").to_pylist()
+            datas = batch.column("data")
+            for i, path in enumerate(paths):
+                if not datas[i].is_valid:
+                    continue
+                for row in file_rows(path, pa.BufferReader(datas[i].as_buffer()), payloads):
+                    buf.append(row)
+                    size += len(row.get("payload") or b"")
+                    if len(buf) >= max_rows or size >= max_bytes:
+                        yield pa.RecordBatch.from_pylist(buf, schema=schema)
+                        buf, size = [], 0
+        if buf:
+            yield pa.RecordBatch.from_pylist(buf, schema=schema)
+
+    return parse
+
+
+def parse_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
     """Rows ``(path, data)`` of whole archive files -> records and damage rows.
 
-    A record row has a null ``damage_reason``; a damage row has only
-    ``path``, ``damage_offset`` and ``damage_reason``.
+    A record row has a null ``damage_reason``; a damage row has only ``path`` and
+    the damage columns.  Without ``payloads`` that column is missing and only
+    headers leave the Python worker.
 
     Files are parsed where they are read.  Only when the scan yields fewer
     partitions than the cluster has cores (a few large row groups) are the
@@ -267,16 +281,17 @@ def parse_archives(files: DataFrame) -> DataFrame:
     spread = files.select("path", "data")
     if spread.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
         spread = spread.repartition("path")
-    return spread.mapInArrow(_parse_batches, RECORD_SCHEMA)
+    schema = RECORD_SCHEMA if payloads else RECORD_SCHEMA.replace("payload binary, ", "")
+    return spread.mapInArrow(_parse_batches(payloads), schema)
 
 
 def records(parsed: DataFrame) -> DataFrame:
     """Only the record rows, without the damage columns."""
-    return parsed.where(F.col("damage_reason").isNull()).drop("damage_offset", "damage_reason")
+    return parsed.where(F.col("damage_reason").isNull()).drop("damage_offset", "damage_reason", "damage_kind")
 
 
 def damage(parsed: DataFrame) -> DataFrame:
-    """``path, damage_offset, damage_reason`` of damaged files."""
+    """``path, damage_offset, damage_reason, damage_kind`` of damaged files."""
     return parsed.where(F.col("damage_reason").isNotNull()).select(
-        "path", "damage_offset", "damage_reason"
+        "path", "damage_offset", "damage_reason", "damage_kind"
     )
