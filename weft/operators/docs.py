@@ -14,18 +14,17 @@ def current_docs(
     """One row per ``key``: the version with the greatest ``version`` value.
 
     Rows equal in (key, version) are copies, so any of them may be kept.  The
-    order in which versions arrive does not matter.  ``max_by`` is computed
-    with a partial aggregate before the shuffle, so a key with many versions
-    is collapsed on the map side instead of landing whole in one task.
+    order in which versions arrive does not matter.
+
+    Keys with several rows are found from the two narrow columns alone.  All
+    other rows, most of them, pass through a join that Spark broadcasts while
+    those keys are few, so their texts are neither shuffled nor sorted.
     """
-    cols = [c for c in versions.columns if c != key]
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(version))
-    return (
-        versions.where(F.col(key).isNotNull() & F.col(version).isNotNull())
-        .groupBy(key)
-        .agg(latest.alias("_v"))
-        .select(key, *[F.col("_v")[c].alias(c) for c in cols])
-    )
+    rows = versions.where(F.col(key).isNotNull() & F.col(version).isNotNull())
+    repeated = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.max(version).alias(version)).where("_n > 1")
+    single = rows.join(repeated.select(key), key, "left_anti")
+    newest = rows.join(repeated.select(key, version), [key, version], "left_semi").dropDuplicates([key, version])
+    return single.unionByName(newest).select(key, *[c for c in versions.columns if c != key])
 
 
 def upsert_rows(table: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:

@@ -8,6 +8,10 @@ generated code; the only shuffles are the groupings by term or document.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,20 +100,47 @@ def hit_count(postings: DataFrame, keyword: str) -> DataFrame:
     return n.select(F.lit(keyword).alias("keyword"), "n_pages")
 
 
-def table_head(postings: DataFrame, n: int = 30) -> DataFrame:
-    """All postings of the ``n`` smallest terms in UTF-8 byte order.
+def match_all(postings: DataFrame, words: list[str]) -> DataFrame:
+    """``doc_id, tf`` of the documents that hold every one of ``words`` (different terms); ``tf`` adds up theirs.
 
-    The term list is a top-``n`` (bounded), so it is broadcast to the semi
-    join; a frequent term brings all its postings.
+    Posting lists are intersected one after another, the rarest term's first, so
+    what is carried along is never longer than the shortest list.
     """
-    first = (
-        postings.select("term").distinct()
-        .orderBy("term")
-        .limit(n)
-    )
-    return postings.join(F.broadcast(first), "term", "left_semi").select(
-        "term", "doc_id", "tf"
-    )
+    found = postings.where(F.col("term").isin(words))
+    n = dict(found.groupBy("term").count().collect())  # a row for each word asked for
+    if not words or len(n) < len(words):
+        return postings.where(F.lit(False)).select("doc_id", F.col("tf").cast("long"))
+    first, *others = sorted(words, key=lambda w: (n[w], w))
+    match = found.where(F.col("term") == first).select("doc_id", F.col("tf").cast("long"))
+    for word in others:
+        more = found.where(F.col("term") == word).select("doc_id", F.col("tf").alias("_more"))
+        match = match.join(more, "doc_id").select("doc_id", (F.col("tf") + F.col("_more")).alias("tf"))
+    return match
+
+
+def _smallest(n: int, batch_names: list[str]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = pa.array([], pa.string())
+        for batch in batches:
+            held = pc.unique(pa.concat_arrays([held, batch.column(0).cast(pa.string())]))
+            held = held.take(pc.sort_indices(held)[:n])
+        yield pa.record_batch([held], names=batch_names)
+
+    return run
+
+
+def first_keys(table: DataFrame, key: str, n: int) -> DataFrame:
+    """The ``n`` smallest different values of a text column in UTF-8 byte order.
+
+    Each task sends on at most ``n``.
+    """
+    keys = table.where(F.col(key).isNotNull()).select(key).mapInArrow(_smallest(n, [key]), f"{key} string")
+    return keys.distinct().orderBy(key).limit(n)
+
+
+def table_head(table: DataFrame, n: int = 30, key: str = "term") -> DataFrame:
+    """All rows of the ``n`` smallest row keys of a table; a frequent key brings all its rows."""
+    return table.join(first_keys(table, key, n), key, "left_semi").select(table.columns)
 
 
 def doc_lengths(docs: DataFrame, drop_numbers: bool = True) -> DataFrame:

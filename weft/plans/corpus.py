@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions.terms import keyword_term
@@ -12,7 +13,7 @@ from weft.operators import docs as D
 from weft.operators import ranks as R
 from weft.operators import stats as S
 from weft.operators import text as T
-from weft.plans.ranks import DOC_NODES_SQL, parsed_doc_nodes
+from weft.plans.ranks import DOC_NODES_SQL, LOAD_DOC_RANKS_SQL, doc_ranks, parsed_doc_nodes
 from weft.session import output_dir, read_table
 from weft.sources.tables import save_table
 
@@ -51,6 +52,17 @@ def keyword_postings(spark: SparkSession, tables_dir: str, keyword: str) -> Data
     )
 
 
+def postings_of(spark: SparkSession, tables_dir: str, words: list[str]) -> DataFrame:
+    """Postings ``term, doc_id, tf`` of these terms in the current documents that may hold all of them."""
+    v = read_table(spark, tables_dir, "web_docs").select("doc_id", "content", "load_ts")
+    text, holds = F.lower("content"), F.lit(bool(words))
+    for word in words:
+        holds = holds & (F.call_function("instr", text, F.lit(word)) > 0)
+    docs = D.latest_versions_containing(v, holds).select("doc_id", "content")
+    found = T.term_occurrences(docs).where(F.col("term").isin(words))
+    return found.groupBy("term", "doc_id").agg(F.count(F.lit(1)).cast("int").alias("tf"))
+
+
 # -- stored tables --------------------------------------------------------
 
 
@@ -106,6 +118,48 @@ def build_inverted_index(spark: SparkSession, tables_dir: str,
     return save_table(postings, os.path.join(out, "postings"), ["term", "doc_id"])
 
 
+#: Search tables as cells: row key, and for each qualifier a column of text or a number.
+CELL_TABLES = ("documents", "index", "word_counts", "ranks")
+
+
+def _cells(table: DataFrame, name: str, key: str, qualifier: Column, value: str) -> DataFrame:
+    """One row per value that is not null."""
+    text = table.schema[value].dataType.typeName() == "string"
+    return table.where(F.col(value).isNotNull()).select(
+        F.lit(name).alias("table_name"), F.col(key).alias("row_key"), qualifier.alias("qualifier"),
+        (F.col(value) if text else F.lit(None).cast("string")).alias("text_value"),
+        (F.lit(None) if text else F.col(value)).cast("double").alias("number_value"),
+    )
+
+
+def stored_table_cells(spark: SparkSession, tables_dir: str, tables: Iterable[str] = CELL_TABLES,
+                       n: int | None = None) -> DataFrame:
+    """Search tables as cells ``table_name, row_key, qualifier, text_value, number_value``.
+
+    With ``n``, only the cells of each table's first ``n`` row keys.
+    """
+    cells = None
+    for name in tables:
+        if name == "documents":
+            table, key = current(spark, tables_dir), "doc_id"
+            parts = [(F.lit("URI"), "uri"), (F.lit("content"), "content")]
+        elif name == "index":
+            table, key = T.inverted_index(current_texts(spark, tables_dir)), "term"
+            parts = [(F.col("doc_id"), "tf")]
+        elif name == "word_counts":
+            table, key, parts = T.word_count(current_texts(spark, tables_dir)), "term", [(F.lit("count"), "n")]
+        elif name == "ranks":
+            table, key, parts = doc_ranks(spark, tables_dir), "doc_id", [(F.lit("pagerank"), "rank")]
+        else:
+            raise ValueError(f"unknown table {name!r}")
+        if n is not None:
+            table = T.table_head(table, n, key)
+        for qualifier, value in parts:
+            own = _cells(table, name, key, qualifier, value)
+            cells = own if cells is None else cells.unionByName(own)
+    return cells
+
+
 def tokenize_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every kept term occurrence ``doc_id, pos, term`` in text order."""
     return T.tokenize(current_texts(spark, tables_dir))
@@ -264,3 +318,14 @@ union all select 'Max', max(len) from l
 union all select 'Ave', printf('%.2f', avg(len))::double from l
 union all select 'Std', printf('%.4f', stddev_pop(len))::double from l
 """
+
+STORED_TABLE_CELLS_SQL = """
+with cur as (""" + CURRENT_DOCS_SQL + """), i as (""" + INVERTED_INDEX_SQL + """),
+w as (""" + WORD_COUNT_SQL + """), r as (""" + LOAD_DOC_RANKS_SQL + """)
+select 'documents' as table_name, doc_id as row_key, 'URI' as qualifier, uri as text_value, null::double as number_value
+from cur where uri is not null
+union all select 'documents', doc_id, 'content', content, null from cur where content is not null
+union all select 'index', term, doc_id, null, tf::double from i
+union all select 'word_counts', term, 'count', null, n::double from w
+union all select 'ranks', doc_id, 'pagerank', null, rank from r
+"""
