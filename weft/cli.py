@@ -33,10 +33,10 @@ JOBS = {
         corpus.current_docs, corpus.delete_docs, corpus.page_snapshot, corpus.word_count,
         corpus.build_inverted_index, corpus.tokenize_docs, corpus.term_frequencies,
         corpus.document_frequency, corpus.top_terms, corpus.lookup_term, corpus.keyword_hit_count,
-        corpus.table_head, corpus.doc_length_stats, corpus.approx_distinct_terms,
+        corpus.table_head, corpus.stored_table_cells, corpus.doc_length_stats, corpus.approx_distinct_terms,
         corpus.approx_top_terms,
         ranks.load_doc_ranks, ranks.rank_file_totals,
-        search.search_keyword, search.batch_keyword_search, search.search_result_pages,
+        search.search_keyword, search.search_all_words, search.search_engine_setup, search.batch_keyword_search, search.search_result_pages,
         search.search_fresh_ranks, search.top_ranked_docs, search.unmapped_documents,
         search.build_search_tables, search.search_stored, search.stored_keyword_search,
         graph.load_link_graph, graph.graph_degrees, graph.graph_summary, graph.in_degree_top,
@@ -45,11 +45,11 @@ JOBS = {
         numbers.load_number_series, numbers.invalid_number_lines, numbers.basic_statistics,
         numbers.min_max_statistics, numbers.partial_statistics, numbers.merged_statistics,
         numbers.approx_number_quantiles,
-        archives.parse_archive_records, archives.archive_inventory, archives.archive_responses,
+        archives.parse_archive_records, archives.archive_inventory, archives.archive_damage_report, archives.archive_responses,
         archives.strip_http_headers, archives.derive_doc_ids, archives.dedupe_responses,
         archives.duplicate_trec_ids, archives.recrawl_intervals, archives.extract_page_text,
         archives.resolve_links, archives.extract_outlinks, archives.page_outlink_counts,
-        archives.link_target_counts, archives.crawl_pagerank, archives.load_archives,
+        archives.link_target_counts, archives.crawl_pagerank, archives.crawl_graph_files, archives.load_archives,
         archives.archive_word_count, archives.archive_inverted_index,
         external.list_input_files, external.sort_query_files, external.sequence_search,
         stream_corpus.stream_word_count, stream_corpus.stream_index_maintenance,

@@ -3,11 +3,9 @@
 Each job reads its input as a file stream.  Where a new row must undo an
 older one (a newer document version, a smaller target list), Spark's state
 store keeps the current value per key (``applyInPandasWithState``) and only
-the changes flow on.  Every micro-batch appends its rows to append-only logs
-(``weft.streaming.store.MergeLogs``) under its epoch and then commits the
-epoch; a batch replayed after a restart finds its epoch committed and changes
-nothing, so no row is lost or counted twice.  Logs are merged on read with
-order-independent merges (sums, smallest, greatest, latest epoch), so the
-end state does not depend on arrival order or batch sizes, and each batch
-costs in proportion to its own size.
+the changes flow on.  Every micro-batch updates stored tables in place
+(``weft.sources.keyed.KeyedTable``) and rewrites only the parts it touches; a
+batch replayed after a restart finds them written and changes nothing.  Rows are
+merged by order-independent rules (sums, smallest, greatest, latest batch), so
+the end state does not depend on arrival order or batch sizes.
 """

@@ -3,7 +3,7 @@
 Per source, Spark's state store keeps the kept (smallest) target list
 (``applyInPandasWithState``).  When a smaller list arrives, the replaced
 list's links are withdrawn (-1 per target occurrence) and the new ones added
-(+1); the deltas go to an append-only log summed on read.
+(+1); each batch adds the differences to the stored in-degrees in place.
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from weft.operators import graph as G
 from weft.session import output_dir, ship_package, table_path
-from weft.streaming.store import MergeLogs, file_stream, run_until_caught_up, sum_merge
+from weft.sources.keyed import KeyedTable, sum_up
+from weft.streaming.files import file_stream, run_until_caught_up
 
 LINES_SCHEMA = "file string, line_no bigint, line string"
 DELTA_SCHEMA = "node_id bigint, d bigint"
@@ -54,22 +55,16 @@ def degree_changes(lines: DataFrame) -> DataFrame:
     )
 
 
-def apply_deltas(logs: MergeLogs, deltas: DataFrame, epoch: int) -> None:
-    if logs.is_committed(epoch):
-        return
-    logs.append(epoch, {"in_degrees": deltas.groupBy("node_id").agg(F.sum("d").alias("in_degree"))})
-
-
 def stream_in_degrees(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                       source: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """In-degree of every linked-to vertex once everything available is applied."""
     out = output_dir(spark, out_dir, "stream_in_degrees")
-    logs = MergeLogs(spark, os.path.join(out, "logs"), {
-        "in_degrees": ("node_id bigint, in_degree bigint", sum_merge(["node_id"], ["in_degree"])),
-    })
+    table = KeyedTable(spark, os.path.join(out, "in_degrees"), "node_id bigint, in_degree bigint", ["node_id"],
+                       sum_up(["node_id"], ["in_degree"]), gone="in_degree = 0")
     lines = file_stream(spark, source or table_path(tables_dir, "link_lines"), LINES_SCHEMA,
                         max_files_per_trigger)
-    run_until_caught_up(degree_changes(lines), lambda b, e: apply_deltas(logs, b, e),
+    added = F.sum("d").alias("in_degree")
+    run_until_caught_up(degree_changes(lines), lambda d, batch: table.update(d.groupBy("node_id").agg(added), batch),
                         os.path.join(out, "checkpoint"))
-    return logs.read("in_degrees").where(F.col("in_degree") > 0)
+    return table.read()

@@ -1,11 +1,8 @@
 """Per-file statistics maintained as numeric lines stream in.
 
-Copies of a line (same file and line number) are dropped by Spark's
-streaming deduplication, whose keys live in the checkpointed state store.
-Each batch is reduced to mergeable per-file partials, ``n, min, max, sum,
-m2`` plus the count and first position of bad lines, and appended to a log
-merged on read with the pooled-variance rule.  A file that ever had a bad
-line stays rejected; each epoch's newly seen bad files are logged when found.
+Each batch is reduced to mergeable per-file partials, ``n, min, max, sum, m2``
+plus the count and first position of bad lines, and merged into the stored table
+with the pooled-variance rule.  A file that ever had a bad line stays rejected.
 """
 
 from __future__ import annotations
@@ -17,7 +14,8 @@ from pyspark.sql import functions as F
 
 from weft.operators import stats as S
 from weft.session import output_dir, table_path
-from weft.streaming.store import EPOCH, MergeLogs, best_merge, file_stream, run_until_caught_up
+from weft.sources.keyed import KeyedTable
+from weft.streaming.files import file_stream, run_until_caught_up
 
 LINES_SCHEMA = "file string, line_no bigint, line string"
 PARTIALS_SCHEMA = (
@@ -39,39 +37,17 @@ def merge_partials_by_file(df: DataFrame) -> DataFrame:
         (F.sum("m2") + F.sum(dev)).alias("m2"),
         F.sum("n_bad").alias("n_bad"),
         F.min("first_bad_line_no").alias("first_bad_line_no"),
-        F.max(EPOCH).alias(EPOCH),
     )
 
 
-def _logs(spark: SparkSession, root: str) -> MergeLogs:
-    return MergeLogs(spark, root, {
-        "partials": (PARTIALS_SCHEMA, merge_partials_by_file),
-        "rejected": ("file string, first_bad_line_no bigint",
-                     best_merge(["file"], ["first_bad_line_no"], ["first_bad_line_no"], smallest=True)),
-    })
-
-
-def apply_lines(logs: MergeLogs, batch: DataFrame, epoch: int) -> None:
-    if logs.is_committed(epoch):
-        return
-    path = logs.scratch("batch", epoch)
-    S.file_summaries(batch).write.mode("overwrite").parquet(path)
-    partials = logs.spark.read.parquet(path)
-    logs.append(epoch, {
-        "partials": partials,
-        "rejected": partials.where(F.col("n_bad") > 0).select("file", "first_bad_line_no"),
-    })
-    logs.drop_scratch("batch", epoch)
-
-
 def stream_number_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                         source: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Running per-file Min, Max, Ave, Std; returns the statistics of the files
     without bad lines once everything available has been applied."""
     out = output_dir(spark, out_dir, "stream_number_stats")
-    logs = _logs(spark, os.path.join(out, "logs"))
+    table = KeyedTable(spark, os.path.join(out, "partials"), PARTIALS_SCHEMA, ["file"], merge_partials_by_file)
     lines = file_stream(spark, source or table_path(tables_dir, "number_lines"), LINES_SCHEMA,
                         max_files_per_trigger)
-    run_until_caught_up(lines, lambda b, e: apply_lines(logs, b, e), os.path.join(out, "checkpoint"))
-    return S.summary_rows(S.accepted(logs.read("partials")), ["file"])
+    run_until_caught_up(lines, lambda b, batch: table.update(S.file_summaries(b), batch), os.path.join(out, "checkpoint"))
+    return S.summary_rows(S.accepted(table.read()), ["file"])

@@ -1,10 +1,8 @@
 """Document ranks kept current as doc-to-node and rank files arrive.
 
-Both line streams are read as one union.  Each batch appends its parsed
-candidates to two logs: ``doc_nodes`` (merged to the smallest node per
-document) and ``node_ranks`` (merged to the line with the greatest file and
-line number per node).  Both merges are order-independent; the document-rank
-table is their join, keyed by doc_id.
+Both line streams are read as one union.  Each batch updates two stored tables,
+the smallest node of each document and the last line of each node, and then the
+rank of every document that either change touches, in place by doc_id.
 """
 
 from __future__ import annotations
@@ -16,36 +14,38 @@ from pyspark.sql import functions as F
 
 from weft.operators import ranks as R
 from weft.session import output_dir, table_path
-from weft.streaming.store import (MergeLogs, best_merge, distinct_merge, file_stream,
-                                  run_until_caught_up)
+from weft.sources.keyed import KeyedTable, best, newest
+from weft.streaming.files import file_stream, run_until_caught_up
 
 LINES_SCHEMA = "file string, line_no bigint, line string"
 
 
-def _logs(spark: SparkSession, root: str) -> MergeLogs:
-    return MergeLogs(spark, root, {
-        "doc_nodes": ("doc_id string, node_id bigint",
-                      best_merge(["doc_id"], ["node_id"], ["node_id"], smallest=True)),
-        "node_ranks": ("node_id bigint, rank double, file string, line_no bigint",
-                       best_merge(["node_id"], ["rank", "file", "line_no"], ["file", "line_no"])),
-        "quarantine": ("file string, line_no bigint, line string", distinct_merge),
-    })
-
-
-def apply_lines(logs: MergeLogs, batch: DataFrame, epoch: int) -> None:
-    if logs.is_committed(epoch):
-        return
-    dn = R.parse_doc_node_lines(batch.where(F.col("input") == "doc_node_lines").drop("input"))
-    rl = R.parse_rank_lines(batch.where(F.col("input") == "rank_lines").drop("input"))
-    logs.append(epoch, {
-        "doc_nodes": R.doc_nodes(dn),
-        "node_ranks": rl.where(F.col("kind") == "rank")
-        .groupBy("node_id")
-        .agg(F.max_by(F.struct("rank", "file", "line_no"), F.struct("file", "line_no")).alias("w"))
-        .select("node_id", "w.rank", "w.file", "w.line_no"),
-        "quarantine": dn.where(~F.col("ok")).select("file", "line_no", "line").unionByName(
-            rl.where(F.col("kind") == "bad").select("file", "line_no", "line")),
-    })
+class DocRanks:
+    """The stored document ranks under ``root`` and what they are made of."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        table = lambda name, schema, keys, merge: KeyedTable(spark, os.path.join(root, name), schema, keys, merge)
+        self.doc_nodes = table("doc_nodes", "doc_id string, node_id bigint", ["doc_id"],
+                               best(["doc_id"], ["node_id"], ["node_id"], smallest=True))
+        self.node_ranks = table("node_ranks", "node_id bigint, rank double, file string, line_no bigint", ["node_id"],
+                                best(["node_id"], ["rank", "file", "line_no"], ["file", "line_no"]))
+        self.doc_ranks = table("doc_ranks", "doc_id string, node_id bigint, rank double", ["doc_id"],
+                               newest(["doc_id"], ["node_id", "rank"]))
+        self.bad_lines = table("bad_lines", LINES_SCHEMA, ["file", "line_no"], newest(["file", "line_no"], ["line"]))
+
+    def apply(self, lines: DataFrame, batch: int) -> None:
+        dn = R.parse_doc_node_lines(lines.where(F.col("input") == "doc_node_lines").drop("input"))
+        rl = R.parse_rank_lines(lines.where(F.col("input") == "rank_lines").drop("input"))
+        docs, ranked = R.doc_nodes(dn), rl.where(F.col("kind") == "rank")
+        last = F.max_by(F.struct("rank", "file", "line_no"), F.struct("file", "line_no")).alias("w")
+        self.doc_nodes.update(docs, batch)
+        self.node_ranks.update(ranked.groupBy("node_id").agg(last).select("node_id", "w.*"), batch)
+        nodes = self.doc_nodes.read()
+        touched = nodes.join(docs.select("doc_id"), "doc_id", "left_semi").union(
+            nodes.join(ranked.select("node_id"), "node_id", "left_semi").select(*nodes.columns)).distinct()
+        self.doc_ranks.update(R.attach_ranks(touched, self.node_ranks.read()), batch)
+        bad = dn.where(~F.col("ok")).select("file", "line_no", "line")
+        self.bad_lines.update(bad.unionByName(rl.where(F.col("kind") == "bad").select("file", "line_no", "line")), batch)
 
 
 def stream_doc_ranks(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
@@ -53,11 +53,10 @@ def stream_doc_ranks(spark: SparkSession, tables_dir: str, out_dir: str | None =
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Document ranks once every available doc-to-node and rank line is applied."""
     out = output_dir(spark, out_dir, "stream_doc_ranks")
-    logs = _logs(spark, os.path.join(out, "logs"))
+    tables = DocRanks(spark, os.path.join(out, "tables"))
     a = file_stream(spark, doc_node_source or table_path(tables_dir, "doc_node_lines"), LINES_SCHEMA,
                     max_files_per_trigger).withColumn("input", F.lit("doc_node_lines"))
     b = file_stream(spark, rank_source or table_path(tables_dir, "rank_lines"), LINES_SCHEMA,
                     max_files_per_trigger).withColumn("input", F.lit("rank_lines"))
-    run_until_caught_up(a.unionByName(b), lambda d, e: apply_lines(logs, d, e),
-                        os.path.join(out, "checkpoint"))
-    return R.attach_ranks(logs.read("doc_nodes"), logs.read("node_ranks"))
+    run_until_caught_up(a.unionByName(b), tables.apply, os.path.join(out, "checkpoint"))
+    return tables.doc_ranks.read()
