@@ -106,6 +106,20 @@ def test_short_questions_are_found(spark):
     assert found(spark, docs, [short, exact, "", None]) == [(0, 0), (1, 1), (3, 0)]
 
 
+def test_answers_of_a_few_words_are_found_as_sentences_only(spark):
+    docs = ["He said yes to all of it.", "Is it so? Yes. Then go.", "First\nyes\nlast", "yes", "In the old town, they say.", "Where? In the old town!"]
+    assert found(spark, docs, ["Yes", "In the old town."]) == [(1, 0), (2, 0), (3, 0), (5, 1)]
+
+
+def test_decontamination_of_odd_tables(spark):
+    ask = "the grey heron waits at the edge of the shallow river until a small fish comes near"
+    assert found(spark, [], [ask]) == [] and found(spark, [ask], []) == []
+    # one very long text that ends with the question, and a repeated row
+    rows = spark.createDataFrame([(1, "word " * 400_000 + ask), (2, ask), (2, ask)], "doc_id long, text string")
+    got = template_matches(rows, spark.createDataFrame([(7, ask)], "item_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.item_id, r.n_windows, r.first_word) for r in got] == [(1, 7, 5, 400_000), (2, 7, 5, 0)]
+
+
 def test_toxicity_on_held_out_rows(spark):
     d = data_dir("sf0.1")
     scored = toxicity(spark, d).join(read_table(spark, d, "labels"), "doc_id").where("held_out")

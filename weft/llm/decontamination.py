@@ -4,7 +4,8 @@ Texts become templates: numbers, names and units turn into typed placeholders,
 all other words are lower-cased and stripped of punctuation.  Every window of
 ``size`` template words is hashed and joined with the benchmark's windows, so a
 question is found although its numbers and names were changed.  A question of
-fewer words is one window of its own length.  Because a
+fewer words is one window of its own length; one of only a few words is found
+where it stands as a sentence or line of its own.  Because a
 template alone would also match unrelated text of the same form, the slots must
 be consistent: where the benchmark repeats a value, the document must too, and
 where values differ, they must differ.
@@ -43,6 +44,8 @@ UNITS = """
 SIZE = 13
 #: Words of a window with placeholders that must be ordinary words.
 LITERAL = 7
+#: Items of fewer words, such as "Yes.", must be whole sentences of a document.
+PHRASE = 8
 
 WINDOWS = "id long, place int, length int, hash long, slots array<long>"
 
@@ -87,8 +90,8 @@ def _differ(data: np.ndarray, at: np.ndarray, other: np.ndarray, there: np.ndarr
 
 def templates(
     data: np.ndarray, offsets: np.ndarray, lower: np.ndarray, lower_offsets: np.ndarray
-) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
-    """The readings of some texts, and where each text's words start.
+) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray, np.ndarray]:
+    """The readings of some texts, where each text's words start, and whether each word starts a sentence, with True at the end.
 
     ``lower`` has the same texts in lower case.  A reading has the template words
     and the value each placeholder stands for (0 for ordinary words).  A number is
@@ -98,7 +101,7 @@ def templates(
     """
     starts, ends, first, begin, end = _cores(data, offsets)
     if not len(starts):
-        return [], first
+        return [], first, np.ones(1, bool)
     *_, lower_begin, lower_end = _cores(lower, lower_offsets)
     words = hash_spans(lower, lower_begin, lower_end)
     digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
@@ -120,7 +123,7 @@ def templates(
     counted = np.where(number, _NUMBER, np.where(unit, _UNIT, plain))
     name = capital & ~shouted & ~number
     readings = [plain, counted, np.where(name & ~opens, _NAME, counted), np.where(name, _NAME, counted)]
-    return [(np.where(kind > 0, kind, words), np.where(kind > 0, words, plain)) for kind in readings], first
+    return [(np.where(kind > 0, kind, words), np.where(kind > 0, words, plain)) for kind in readings], first, np.append(opens, True)
 
 
 def _template_windows(lengths: list[int], literal: int, bitmap: np.ndarray | None):
@@ -130,7 +133,7 @@ def _template_windows(lengths: list[int], literal: int, bitmap: np.ndarray | Non
     as one of the others as a whole.
     """
 
-    def cut(readings, first: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def cut(readings, first: np.ndarray, opens: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         for length in lengths:
             before = None
             for words, values in readings:
@@ -138,6 +141,8 @@ def _template_windows(lengths: list[int], literal: int, bitmap: np.ndarray | Non
                 start = np.arange(len(hashes))
                 row = np.searchsorted(first, start, side="right") - 1
                 good = start + length <= first[row + 1]
+                if length < PHRASE:
+                    good &= opens[start] & opens[start + length]
                 if before is not None:  # a window without new placeholders is there already
                     plain = np.concatenate([[0], np.cumsum(values == 0)])
                     good &= (hashes != before) & (plain[start + length] - plain[start] >= literal)
@@ -155,11 +160,11 @@ def _template_windows(lengths: list[int], literal: int, bitmap: np.ndarray | Non
                 texts = pc.replace_substring(texts, letter, folded)
             (data, offsets), (lower, lowered) = utf8(texts), utf8(pc.utf8_lower(texts))
             for a, b in slices(offsets, 1 << 21):
-                readings, first = templates(
+                readings, first, opens = templates(
                     data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a],
                     lower[lowered[a] : lowered[b]], lowered[a : b + 1] - lowered[a],
                 )
-                for length, start, row, hashes, values in cut(readings, first):
+                for length, start, row, hashes, values in cut(readings, first, opens):
                     slots = [values[k : k + length] for k in start.tolist()]
                     yield pa.record_batch(
                         [
@@ -189,8 +194,8 @@ def template_matches(
     a thousand variants matches once for each reading at most.  Placeholders are
     used in windows with at least ``literal`` ordinary words.  Null and empty texts match nothing;
     repeated rows of a document count once.  An item of fewer than ``size`` words
-    matches where all of it stands, so one of a single word matches every text
-    with that word.
+    matches where all of it stands, and one of fewer than PHRASE words only where
+    it is one or more whole sentences or lines.
     """
     spark = docs.sparkSession
     ship_package(spark)
