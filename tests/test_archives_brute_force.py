@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from weft.plans import archives
+from weft.sources import warc
 
 VERSIONS = {b"WARC/0.18", b"WARC/1.0", b"WARC/1.1"}
 
@@ -101,7 +102,7 @@ def test_records_match_a_plain_parser(spark, tables):
         want += [x[:6] for x in recs]
         if dmg:
             want_damaged.add(r["path"])
-    got = archives.records(spark, d).select(
+    got = warc.records(archives.parsed(spark, d)).select(
         "path", "record_no", "warc_type", "trec_id", "content_length", F.sha1("payload").alias("h")
     ).collect()
     assert sorted(tuple(g) for g in got) == sorted(want)
