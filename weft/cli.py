@@ -20,7 +20,7 @@ import logging
 import os
 import sys
 
-from weft.plans import archives, corpus, external, graph, numbers, ranks, search
+from weft.plans import archives, corpus, crawl, external, graph, numbers, ranks, search
 from weft.streaming import archives as stream_archives
 from weft.streaming import corpus as stream_corpus
 from weft.streaming import graph as stream_graph
@@ -51,6 +51,7 @@ JOBS = {
         archives.resolve_links, archives.extract_outlinks, archives.page_outlink_counts,
         archives.link_target_counts, archives.crawl_pagerank, archives.crawl_graph_files, archives.load_archives,
         archives.archive_word_count, archives.archive_inverted_index,
+        crawl.crawl_keyword_search, crawl.crawl_frontier, crawl.anchor_text_index,
         external.list_input_files, external.sort_query_files, external.sequence_search,
         stream_corpus.stream_word_count, stream_corpus.stream_index_maintenance,
         stream_numbers.stream_number_stats, stream_graph.stream_in_degrees,

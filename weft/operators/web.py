@@ -5,13 +5,14 @@ Input is the record table of ``weft.sources.warc`` (one row per record).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weft.functions import urls
 from weft.functions.dates import utc_instant
-from weft.functions.html import extract_text
+from weft.functions.html import extract_anchors, extract_text
 from weft.functions.ids import doc_id_from_trec_id
+from weft.functions.terms import terms
 from weft.session import ship_package
 
 
@@ -119,27 +120,64 @@ def resolved_links(resp: DataFrame) -> DataFrame:
         "uri", F.explode(urls.tags(urls.body_lines(F.col("payload")))).alias("tag")
     )
     hrefs = tag.select("uri", F.explode(urls.link_candidates(F.col("tag"))).alias("href")).distinct()
+    return with_targets(hrefs).distinct()
+
+
+def with_targets(hrefs: DataFrame) -> DataFrame:
+    """Adds ``target``, the value ``href`` resolved against the page ``uri``; rows whose value gives no link go."""
     cut = hrefs.withColumn("_ref", urls.cut_query(F.col("href"))).where(
         urls.is_uri_reference(F.col("_ref"))
     )
     # Common forms are resolved by built-in string functions; only the rest
     # (relative paths, dot segments) go through Python.
     simple = urls.resolve_simple(F.col("uri"), F.col("_ref"))
-    cut = cut.select("uri", "href", simple.alias("_simple"), F.when(simple.isNull(), F.col("_ref")).alias("_rest"))
+    cut = cut.select(*hrefs.columns, simple.alias("_simple"), F.when(simple.isNull(), F.col("_ref")).alias("_rest"))
     target = F.coalesce("_simple", urls.resolve_against(F.col("uri"), F.col("_rest")))
-    return cut.select("uri", "href", target.alias("target")).where(F.col("target").isNotNull()).distinct()
+    return cut.select(*hrefs.columns, target.alias("target")).where(F.col("target").isNotNull())
+
+
+def leads_elsewhere() -> Column:
+    """True for links to an http(s) target other than the page itself."""
+    web = F.col("target").startswith("http://") | F.col("target").startswith("https://")
+    return web & (F.col("target") != F.col("uri"))
 
 
 def outlinks(links: DataFrame) -> DataFrame:
     """Distinct ``uri, target`` pairs of http(s) targets other than the page itself."""
-    return (
-        links.where(
-            (F.col("target").startswith("http://") | F.col("target").startswith("https://"))
-            & (F.col("target") != F.col("uri"))
-        )
-        .select("uri", "target")
-        .distinct()
-    )
+    return links.where(leads_elsewhere()).select("uri", "target").distinct()
+
+
+def anchor_texts(html_pages: DataFrame) -> DataFrame:
+    """``uri, target, text`` of the links on pages ``uri, html``, as a browser reads
+    their ``a`` elements; ``text`` is what stands between the link's tag and the next one."""
+    ship_package(html_pages.sparkSession)
+    pages = html_pages.where(F.col("uri").isNotNull() & urls.is_absolute_uri(F.col("uri")))
+    found = pages.select("uri", F.inline(extract_anchors(F.col("html"))))
+    return with_targets(found).where(leads_elsewhere()).select("uri", "target", "text")
+
+
+def anchor_index(anchors: DataFrame) -> DataFrame:
+    """``term, target, n_pages``: on how many pages a link to ``target`` has the term in its text."""
+    words = anchors.select("uri", "target", F.explode(F.array_distinct(terms(F.col("text")))).alias("term"))
+    return words.distinct().groupBy("term", "target").agg(F.count(F.lit(1)).alias("n_pages"))
+
+
+def address(uri: Column) -> Column:
+    """A URI without its fragment."""
+    return F.substring_index(uri, "#", 1)
+
+
+def frontier(links: DataFrame, ranks: DataFrame, held: DataFrame) -> DataFrame:
+    """``uri, n_pages, rank`` of the link targets that nobody holds, without fragments.
+
+    ``links`` has ``uri, target``, ``ranks`` a rank for every ``uri`` of the graph, and
+    ``held`` the URIs of pages that exist already; nulls there are ignored.
+    """
+    known = held.where(F.col("uri").isNotNull()).select(address(F.col("uri")).alias("to")).distinct()
+    linking = links.select("uri", address(F.col("target")).alias("to")).distinct()
+    n_pages = linking.groupBy("to").agg(F.count(F.lit(1)).alias("n_pages"))
+    rank = ranks.groupBy(address(F.col("uri")).alias("to")).agg(F.sum("rank").alias("rank"))
+    return n_pages.join(known, "to", "left_anti").join(rank, "to").select(F.col("to").alias("uri"), "n_pages", "rank")
 
 
 def page_outlink_counts(out: DataFrame) -> DataFrame:

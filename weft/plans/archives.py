@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,20 +137,21 @@ def link_target_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.link_target_counts(extract_outlinks(spark, tables_dir))
 
 
-def _crawl_graph(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
-    """Vertices ``uri`` (all pages and link targets) and stored links ``uri, target`` of the crawl."""
+def crawl_graph(spark: SparkSession, tables_dir: str, out: str,
+                crawls: tuple[str, ...] = ("warc_files",)) -> tuple[DataFrame, DataFrame]:
+    """Vertices ``uri`` (all pages and link targets) and links ``uri, target`` of
+    one or more crawls, with the links stored under ``out``."""
     path = os.path.join(out, "outlinks")
-    extract_outlinks(spark, tables_dir).write.mode("overwrite").parquet(path)
+    files = reduce(DataFrame.unionByName, [read_table(spark, tables_dir, t).select("path", "data") for t in crawls])
+    archived = W.responses(warc.records(warc.parse_archives(files)))
+    W.outlinks(W.resolved_links(archived)).write.mode("overwrite").parquet(path)
     links = spark.read.parquet(path)
-    pages = response_headers(spark, tables_dir).where(F.col("uri").isNotNull()).select("uri")
-    return pages.unionByName(links.select(F.col("target").alias("uri"))).distinct(), links
+    pages = W.responses(warc.records(warc.parse_archives(files, payloads=False))).where(F.col("uri").isNotNull())
+    return pages.select("uri").unionByName(links.select(F.col("target").alias("uri"))).distinct(), links
 
 
-def crawl_pagerank(spark: SparkSession, tables_dir: str, iterations: int = 10,
-                   out_dir: str | None = None) -> DataFrame:
-    """PageRank over the archived pages' own links, with URIs as vertices."""
-    out = output_dir(spark, out_dir, "crawl_pagerank")
-    verts, links = _crawl_graph(spark, tables_dir, out)
+def rank_crawl(spark: SparkSession, verts: DataFrame, links: DataFrame, iterations: int, out: str) -> DataFrame:
+    """PageRank ``uri, rank`` of a crawl's graph, with its rounds kept under ``out``."""
     edge_list = links.select(F.col("uri").alias("src"), F.col("target").alias("dst"))
     run = G.PageRankRun(spark, verts.select(F.col("uri").alias("node_id")), edge_list, os.path.join(out, "rounds"))
     try:
@@ -159,6 +161,13 @@ def crawl_pagerank(spark: SparkSession, tables_dir: str, iterations: int = 10,
         run.close()
 
 
+def crawl_pagerank(spark: SparkSession, tables_dir: str, iterations: int = 10,
+                   out_dir: str | None = None) -> DataFrame:
+    """PageRank over the archived pages' own links, with URIs as vertices."""
+    out = output_dir(spark, out_dir, "crawl_pagerank")
+    return rank_crawl(spark, *crawl_graph(spark, tables_dir, out), iterations, out)
+
+
 def crawl_graph_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The crawl as input files of the ranking jobs: ``node_id, uri, line`` of every vertex.
 
@@ -167,7 +176,7 @@ def crawl_graph_files(spark: SparkSession, tables_dir: str, out_dir: str | None
     the ``trec_id<TAB>node_id`` line of each document's last response.
     """
     out = output_dir(spark, out_dir, "crawl_graph_files")
-    verts, links = _crawl_graph(spark, tables_dir, out)
+    verts, links = crawl_graph(spark, tables_dir, out)
     nodes = numbered(verts, "uri", os.path.join(out, "vertices")).withColumnRenamed("number", "node_id")
     ends = nodes.select(F.col("uri").alias("target"), F.col("node_id").alias("to"))
     targets = links.join(ends, "target").groupBy("uri").agg(F.sort_array(F.collect_list("to")).alias("to"))
