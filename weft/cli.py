@@ -41,7 +41,7 @@ JOBS = {
         search.build_search_tables, search.search_stored, search.stored_keyword_search,
         graph.load_link_graph, graph.graph_degrees, graph.graph_summary, graph.in_degree_top,
         graph.approx_distinct_link_targets, graph.pagerank, graph.pagerank_resume,
-        graph.pagerank_totals, graph.pagerank_to_convergence,
+        graph.pagerank_totals, graph.pagerank_to_convergence, graph.web_graph_regions,
         numbers.load_number_series, numbers.invalid_number_lines, numbers.basic_statistics,
         numbers.min_max_statistics, numbers.partial_statistics, numbers.merged_statistics,
         numbers.approx_number_quantiles,
