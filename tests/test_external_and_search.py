@@ -121,6 +121,25 @@ def test_program_and_database_shipped_as_an_archive(spark, out_dir):
     assert [(h["file_name"], h["sseqid"]) for h in hits] == [("q1.fa", "prot.fa")]
 
 
+def test_many_query_files_share_a_run_and_keep_their_own_hits(spark, out_dir):
+    # A made-up "aligner": a hit for every query record, with the number of records in its run as bitscore.
+    program = ("import sys; names = [l[1:].split()[0] for l in open(sys.argv[1]) if l[0] == '>']; "
+               "[print(n, 'p', 100, 3, 0, 0, 1, 3, 1, 3, 0, len(names), sep='\\t') for n in names]")
+    # One name in two files, a file without records, text before the first record.
+    files = spark.createDataFrame([("a.fa", ">q1 x\nMKV"), ("b.fa", "\n>q1\nMKV\n>2_q\nMKV\n"), ("c.fa", ""), ("d.fa", "MKV\n>q3\nMK\n")],
+                                  "file_name string, content string").coalesce(1)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        outputs = X.map_files(files, [sys.executable, "-c", program, X.INPUT_PLACEHOLDER], together=X.FASTA_TO_HITS)
+        hits = X.parse_hits(X.output_lines(outputs)).collect()
+        assert sorted(r.file_name for r in outputs.collect()) == ["a.fa", "b.fa", "c.fa", "d.fa"]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert sorted((h.file_name, h.qseqid, h.bitscore) for h in hits) == [
+        ("a.fa", "q1", 3.0), ("b.fa", "2_q", 3.0), ("b.fa", "q1", 3.0), ("d.fa", "q3", 1.0)]
+
+
 def test_search_reports_matches_before_the_cut(spark):
     from tests.conftest import data_dir
     from tests.oracle import duckdb_over

@@ -7,15 +7,20 @@ see each other's output), the program runs with ``#_INPUTFILE_#`` and
 the result is the output file, or stdout when no output placeholder is given.
 A non-zero exit fails the task with the program's error output.  No shell is
 involved: arguments are passed as a list.
+
+A program that reads a large database on every start, such as a sequence
+aligner, can take many files in one run (see ``Together``).
 """
 
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import subprocess
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -64,9 +69,63 @@ def run_once(argv: list[str], file_name: str, content: bytes,
         shutil.rmtree(work, ignore_errors=True)
 
 
+class Together(NamedTuple):
+    """How several files go through one run of a program."""
+
+    #: Whether a file's content can be joined with others.
+    fits: Callable[[bytes], bool]
+    #: The contents of several files -> one input.
+    join: Callable[[list[bytes]], bytes]
+    #: Its output and the number of files -> the output of each.
+    split: Callable[[bytes, int], list[bytes]]
+    #: Most bytes of input for one run, unless a single file is larger.
+    max_bytes: int = 8 << 20
+
+
+_RECORD_START = re.compile(rb"^([^\S\n]*>[^\S\n]*)", re.M)
+
+
+def _join_fasta(contents: list[bytes]) -> bytes:
+    """All records, each named ``<place of its file>_<name>``."""
+    return b"\n".join(_RECORD_START.sub(rb"\g<1>%d_" % i, c) for i, c in enumerate(contents))
+
+
+def _split_hits(output: bytes, n: int) -> list[bytes]:
+    """Tabular hits of each file, with the records' own names."""
+    hits: list[list[bytes]] = [[] for _ in range(n)]
+    for line in output.split(b"\n"):
+        if line.strip():
+            place, sep, hit = line.partition(b"_")
+            if not sep or not place.isdigit() or int(place) >= n:
+                raise ProgramFailed(f"a hit does not begin with the name of a query: {line[:200]!r}")
+            hits[int(place)].append(hit + b"\n")
+    return [b"".join(h) for h in hits]
+
+
+#: Query files of an aligner that prints tabular hits, the query's name first.
+FASTA_TO_HITS = Together(lambda c: c.lstrip().startswith(b">"), _join_fasta, _split_hits)
+
+
+def _runs(contents: list[bytes], together: Together | None) -> Iterator[list[int]]:
+    """Which files go into each run."""
+    held, size = [], 0
+    for i, content in enumerate(contents):
+        if together is None or not together.fits(content):
+            yield [i]
+            continue
+        if held and size + len(content) > together.max_bytes:
+            yield held
+            held, size = [], 0
+        held.append(i)
+        size += len(content)
+    if held:
+        yield held
+
+
 def map_files(files: DataFrame, argv: list[str], env: dict[str, str] | None = None,
-              resolve=None) -> DataFrame:
-    """``files(file_name, content)`` -> ``file_name, output`` (one program run per file).
+              resolve=None, together: Together | None = None) -> DataFrame:
+    """``files(file_name, content)`` -> ``file_name, output`` (one program run per file,
+    or for many files at once with ``together``).
 
     Files are spread over tasks by a shuffle on the file name; ``content``
     may be a string or binary column.  ``resolve`` may rewrite the final
@@ -79,11 +138,15 @@ def map_files(files: DataFrame, argv: list[str], env: dict[str, str] | None = No
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            outs = [
-                run_once(argv, name, bytes(content) if content is not None else b"", env, resolve)
-                for name, content in zip(pdf["file_name"], pdf["content"])
-            ]
-            yield pd.DataFrame({"file_name": pdf["file_name"], "output": outs})
+            names = list(pdf["file_name"])
+            contents = [bytes(content) if content is not None else b"" for content in pdf["content"]]
+            for run_of in _runs(contents, together):
+                if len(run_of) == 1:
+                    outs = [run_once(argv, names[run_of[0]], contents[run_of[0]], env, resolve)]
+                else:
+                    joined = together.join([contents[i] for i in run_of])
+                    outs = together.split(run_once(argv, names[run_of[0]], joined, env, resolve), len(run_of))
+                yield pd.DataFrame({"file_name": [names[i] for i in run_of], "output": outs})
 
     return data.repartition("file_name").mapInPandas(run, OUTPUT_SCHEMA)
 

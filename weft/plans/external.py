@@ -21,11 +21,11 @@ def list_input_files(spark: SparkSession, tables_dir: str, suffix: str = ".fa")
 
 
 def run_over_files(spark: SparkSession, files: DataFrame, argv: list[str], out_dir: str,
-                   env: dict[str, str] | None = None, resolve=None) -> DataFrame:
-    """Run ``argv`` once per file and store each output under its input's name
-    (``outputs/file_name=<name>/``); returns the stored outputs."""
+                   env: dict[str, str] | None = None, resolve=None, together: X.Together | None = None) -> DataFrame:
+    """Run ``argv`` once per file (or for many ``together``) and store each output under
+    its input's name (``outputs/file_name=<name>/``); returns the stored outputs."""
     path = os.path.join(out_dir, "outputs")
-    X.map_files(files, argv, env, resolve).write.mode("overwrite").partitionBy("file_name").parquet(path)
+    X.map_files(files, argv, env, resolve, together).write.mode("overwrite").partitionBy("file_name").parquet(path)
     return spark.read.schema("output binary, file_name string").parquet(path)
 
 
@@ -61,6 +61,9 @@ def sequence_search(spark: SparkSession, tables_dir: str, program: list[str],
     ``db_in_archive`` is the database path inside it, and a program path
     starting with ``archive:`` is taken from the archive too.  Returns the
     typed hits with the query file name.
+
+    One run takes the records of many query files, so the database is read once
+    for megabytes of queries and not once for every file.
     """
     out = output_dir(spark, out_dir, "sequence_search")
     if archive:
@@ -82,7 +85,7 @@ def sequence_search(spark: SparkSession, tables_dir: str, program: list[str],
             return args + ["-db", SparkFiles.get(db_name)]
 
     files = read_table(spark, tables_dir, "query_seqs").select("file_name", "content")
-    outputs = run_over_files(spark, files, list(program), out, resolve=locate_db)
+    outputs = run_over_files(spark, files, list(program), out, resolve=locate_db, together=X.FASTA_TO_HITS)
     return X.parse_hits(X.output_lines(outputs))
 
 
