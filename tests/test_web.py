@@ -2,10 +2,11 @@
 
 import gzip
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from weft.functions.html import page_text
+from weft.functions.html import extract_text, page_text
 from weft.operators import web as W
 from weft.sources import warc
 
@@ -162,3 +163,19 @@ def test_resolution_follows_the_rfc_examples():
     for ref, want in pairs:
         assert resolve("http://a/b/c/d;p?q", ref) == want, ref
     assert resolve("http://a/b/c/d;p?q", "") == "http://a/b/c/d;p?q"
+
+
+def test_page_text_takes_a_few_pages_at_a_time(spark):
+    """Whole Arrow batches of pages would fill the memory of Python workers."""
+    pages = spark.createDataFrame([("<p>one</p>",), (None,)], "html string")
+    texts = pages.select(extract_text(F.col("html")).alias("text"))
+    plan = texts._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+    assert [r.text for r in texts.collect()] == ["one\n", None]
+
+
+def test_records_leave_the_parser_in_small_batches():
+    record = b"WARC/1.0\r\nContent-Length: 3000000\r\n\r\n" + b"x" * 3000000 + b"\r\n\r\n"
+    files = pa.record_batch({"path": ["made-up.warc"], "data": [record * 5]})
+    batches = list(warc._parse_batches(True)([files]))
+    assert sum(b.num_rows for b in batches) == 5 and max(b.num_rows for b in batches) == 2
