@@ -106,6 +106,17 @@ def test_two_stored_documents(spark):
     assert len(postings) == 4 and {r["tf"] for r in postings} == {1}
 
 
+def test_an_index_is_counted_document_by_document(spark):
+    texts = {"1": "Birch maple birch über birch", "2": "", "3": None, "4": "the of", "5": "maple", None: "oak oak"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, content string")
+    index = T.inverted_index(docs)
+    assert {(r.term, r.doc_id): r.tf for r in index.collect()} == {
+        ("birch", "1"): 3, ("maple", "1"): 1, ("über", "1"): 1, ("maple", "5"): 1, ("oak", None): 2}
+    # a task that grouped all its terms would need memory for a whole input split
+    plan = index._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
+
+
 def test_newest_version_wins_and_upserts_are_idempotent(spark):
     t0, t1 = dt.datetime(2009, 1, 1), dt.datetime(2009, 2, 1)
     v = spark.createDataFrame(
