@@ -117,6 +117,15 @@ def test_an_index_is_counted_document_by_document(spark):
     assert "Aggregate" not in plan and "Exchange" not in plan
 
 
+def test_term_maps_are_made_after_documents_are_dealt_out(spark):
+    docs = spark.createDataFrame([("1", "birch maple birch"), ("2", "oak")], "doc_id string, content string")
+    maps = T.term_frequencies(T.inverted_index(docs))
+    assert {r.doc_id: r.term_counts for r in maps.collect()} == {"1": {"birch": 2, "maple": 1}, "2": {"oak": 1}}
+    # plans read from the bottom: no map is begun before the shuffle
+    plan = maps._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.rindex("Aggregate") < plan.index("Exchange")
+
+
 def test_newest_version_wins_and_upserts_are_idempotent(spark):
     t0, t1 = dt.datetime(2009, 1, 1), dt.datetime(2009, 2, 1)
     v = spark.createDataFrame(
