@@ -2,9 +2,12 @@
 
 import random
 import re
+import tracemalloc
+
+import pyarrow as pa
 
 from weft.llm.components import connected_components
-from weft.llm.near_duplicates import keep_one_of_each, near_duplicates
+from weft.llm.near_duplicates import keep_one_of_each, near_duplicates, shingle_sets
 
 
 def brute_force(rows):
@@ -59,3 +62,14 @@ def test_a_long_chain_is_one_component(spark):
     edges = [(k, k + 1) for k in range(60)] + [(100, 101)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "u long, v long")).collect()}
     assert got == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100}
+
+
+def test_shingling_a_batch_takes_little_memory():
+    texts = pa.array([" ".join(f"w{i}x{k}" for i in range(200)) for k in range(3000)])
+    tracemalloc.start()
+    try:
+        n = sum(len(s) for s in shingle_sets(texts, 5))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n == 3000 * 196 and peak < 20_000_000
