@@ -174,6 +174,15 @@ def test_page_text_takes_a_few_pages_at_a_time(spark):
     assert [r.text for r in texts.collect()] == ["one\n", None]
 
 
+def test_links_are_resolved_once(spark):
+    """Not a second time in the task that parses the pages."""
+    page = "HTTP/1.1 200 OK\n\n<a href='../b.html'>made up for this test</a>"
+    pages = spark.createDataFrame([("http://a.example/x/y.html", page)], "uri string, payload string")
+    links = W.outlinks(W.resolved_links(pages))
+    assert links._jdf.queryExecution().executedPlan().toString().count("EvalPython") == 1
+    assert [tuple(r) for r in links.collect()] == [("http://a.example/x/y.html", "http://a.example/b.html")]
+
+
 def test_records_leave_the_parser_in_small_batches():
     record = b"WARC/1.0\r\nContent-Length: 3000000\r\n\r\n" + b"x" * 3000000 + b"\r\n\r\n"
     files = pa.record_batch({"path": ["made-up.warc"], "data": [record * 5]})
