@@ -7,7 +7,7 @@ import tracemalloc
 import pyarrow as pa
 
 from weft.llm.components import connected_components
-from weft.llm.near_duplicates import keep_one_of_each, near_duplicates, shingle_sets
+from weft.llm.near_duplicates import _different_sets, keep_one_of_each, near_duplicates, shingle_sets
 
 
 def brute_force(rows):
@@ -73,3 +73,10 @@ def test_shingling_a_batch_takes_little_memory():
     finally:
         tracemalloc.stop()
     assert n == 3000 * 196 and peak < 20_000_000
+
+
+def test_shingles_leave_a_worker_in_small_parts():
+    """Large parts, with the copies made while packing them, would fill the memory of Python workers."""
+    texts = pa.array([" ".join(f"{k}.{n}" for n in range(10_000)) for k in range(40)])
+    parts = [sum(map(len, sets.values())) for sets in _different_sets(texts, 5)]
+    assert sum(parts) == 40 * 9_996 and max(parts) < 300_000

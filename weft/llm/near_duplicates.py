@@ -49,9 +49,9 @@ THRESHOLD = Fraction(3, 4)
 #: Share of all shingles, lowest hashes first, whose document counts set the order.
 LOW = Fraction(5, 16)
 #: Shingles compared at a time in one task.
-BUCKET = 1_000_000
+BUCKET = 1 << 19
 #: Shingles held by a task before it passes them on.
-HELD = 1 << 19
+HELD = 1 << 18
 #: Shingles in so many sets or more all rank last in the common order.
 OFTEN = 127
 
