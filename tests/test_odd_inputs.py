@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from weft.operators import ranks as R
 from weft.cli import job_arguments
 from weft.functions.dates import utc_instant
 from weft.functions.numbers import decimal_value, is_decimal
@@ -84,3 +85,13 @@ def test_file_names_stay_text(spark, out_dir):
 def test_one_id_on_the_command_line_is_a_list_of_one():
     assert job_arguments(corpus.delete_docs, ["doc_ids=45"]) == {"doc_ids": ["45"]}
     assert job_arguments(external.sequence_search, ["program=blastx"]) == {"program": ["blastx"]}
+
+
+def test_rank_lines_are_split_once(spark):
+    lines = [None, "", " \t\x01", "3", "1 0.5", "\x02 2\t\t.5 x ", "2", "a 1", "1 x", "99999999999999999999 1"]  # invented lines
+    frame = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "file string, line_no bigint, line string")
+    parsed = R.parse_rank_lines(frame)
+    got = [(r.line_no, r.kind, r["count"], r.node_id, r.rank) for r in parsed.orderBy("line_no").collect()]
+    assert got == [(3, "count", 3, None, None), (4, "rank", None, 1, 0.5), (5, "rank", None, 2, 0.5), (6, "count", 2, None, None),
+                   (7, "bad", None, None, 1.0), (8, "bad", None, 1, None), (9, "bad", None, None, 1.0)]
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1

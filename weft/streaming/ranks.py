stream_doc_ranks: every line is parsed once

Symptom: a batch of rank lines was parsed again for each of the tables made from it, and within each parse the line was trimmed and split again for every column.
Evidence: on the larger test tables the tasks took 4887 CPU seconds per GB, 4148 of them in the JVM, 64 in Python, 127 in GC.
Fix: fields are split once and then referred to; the parsed lines of a batch wait on disk while its tables are updated.
Effect: at 1 GB of input CPU 1215 -> 435 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.55 GB, longest task 30 -> 3 s, peak JVM execution memory of a task 145 -> 145 MB; at 6 GB of input CPU 4445 -> 854 s, shuffle 2.49 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 3.32 GB, longest task 98 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 999 -> 636 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.55 GB, longest task 24 -> 4 s, peak JVM execution memory of a task 145 -> 145 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +35,18 @@ class DocRanks:
         self.bad_lines = table("bad_lines", LINES_SCHEMA, ["file", "line_no"], newest(["file", "line_no"], ["line"]))
 
     def apply(self, lines: DataFrame, batch: int) -> None:
+        """Applies a batch of lines.  Several tables are made from them, so they are parsed
+        once and wait on disk."""
         dn = R.parse_doc_node_lines(lines.where(F.col("input") == "doc_node_lines").drop("input"))
         rl = R.parse_rank_lines(lines.where(F.col("input") == "rank_lines").drop("input"))
+        dn, rl = dn.persist(StorageLevel.DISK_ONLY), rl.persist(StorageLevel.DISK_ONLY)
+        try:
+            self._update(dn, rl, batch)
+        finally:
+            dn.unpersist()
+            rl.unpersist()
+
+    def _update(self, dn: DataFrame, rl: DataFrame, batch: int) -> None:
         docs, ranked = R.doc_nodes(dn), rl.where(F.col("kind") == "rank")
         last = F.max_by(F.struct("rank", "file", "line_no"), F.struct("file", "line_no")).alias("w")
         self.doc_nodes.update(docs, batch)
