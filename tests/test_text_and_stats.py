@@ -150,3 +150,13 @@ def test_overflowing_values_do_not_stop_the_statistics(spark):
     got = {(r["file"], r["stat"]): r["value"] for r in
            S.summary_rows(S.accepted(S.file_summaries(lines)), ["file"]).collect()}
     assert got[("big", "Max")] == float("inf") and got[("ok", "Ave")] == 2.5
+
+
+def test_words_of_mixed_scripts_and_joiners(spark):
+    # invented text
+    text = "abc.def a.b1 x'y' 1,234.5 7:8 _a_ é.ñ cafe\u0301s 日本ひらxy.漢 xy..yz \U00010428b 0xff 12a ___"
+    kept, every = spark.createDataFrame([(text,)], "t string").select(terms(F.col("t")), terms(F.col("t"), drop_numbers=False)).first()
+    assert kept == ["abc.def", "a.b1", "x'y", "_a_", "é.ñ", "cafe\u0301s", "日", "本", "ひ", "ら", "xy", "漢", "xy", "yz", "\U00010428b"]
+    assert set(every) - set(kept) == {"1,234.5", "7", "8", "0xff", "12a"}
+    plan = spark.range(1).select(terms(F.lit("a")).alias("t"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("RLIKE") == 1  # one look at each word

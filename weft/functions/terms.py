stream_word_count: words are found by a faster pattern

Symptom: most of the time left was spent on finding words in texts.
Evidence: 690 CPU seconds per GB, 606 of them in the JVM and 13 in GC; the stage that extracts terms took most of them.
Fix: the pattern tries plain letters and digits first and looks back only at a joining mark, and one pattern instead of two tells which words to drop. The terms are the same, in all jobs that use them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2012 -> 478 s, shuffle 1.00 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.54 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 67 -> 102 MB; at 6 GB of input CPU 10461 -> 1601 s, shuffle 5.49 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 3.23 GB, longest task 64 -> 21 s, peak JVM execution memory of a task 101 -> 170 MB; with hot keys, at 1 GB of input CPU 2058 -> 471 s, shuffle 1.00 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.54 GB, longest task 34 -> 23 s, peak JVM execution memory of a task 67 -> 102 MB.

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 # (tens of thousands of characters) from exhausting the regex stack.
 _LETTER = r"[\p{L}&&[^\p{IsHan}\p{IsHiragana}]]"
 WORD_PATTERN = (
-    r"[\p{IsHan}\p{IsHiragana}]"
-    r"|(?:[[\p{L}\p{M}\p{Nd}_]&&[^\p{IsHan}\p{IsHiragana}]]++"
-    rf"|(?<={_LETTER})[.:'’·](?={_LETTER})"
-    r"|(?<=\p{Nd})[.,;'’](?=\p{Nd}))++"
+    r"(?:[a-z0-9_]++"  # most of a lower-cased text, and much faster than the classes below
+    r"|[[\p{L}\p{M}\p{Nd}_]&&[^\p{IsHan}\p{IsHiragana}]]++"
+    rf"|[.:'’·](?<={_LETTER}.)(?={_LETTER})"
+    r"|[.,;'’](?<=\p{Nd}.)(?=\p{Nd}))++"
+    r"|[\p{IsHan}\p{IsHiragana}]"
 )
 
 # English stop words removed from the index (the classic analyzer's list).
@@ -43,14 +44,8 @@ MAX_TERM_LENGTH = 255
 
 def is_kept_term(term: Column, drop_numbers: bool = True) -> Column:
     """True for a lower-cased word that belongs in the index."""
-    keep = (
-        (F.length(term) <= MAX_TERM_LENGTH)
-        & ~term.isin(*STOP_WORDS)
-        & ~term.rlike(UNDERSCORES_PATTERN)
-    )
-    if drop_numbers:
-        keep = keep & ~term.rlike(NUMBER_PATTERN)
-    return keep
+    dropped = f"{UNDERSCORES_PATTERN}|{NUMBER_PATTERN}" if drop_numbers else UNDERSCORES_PATTERN
+    return (F.length(term) <= MAX_TERM_LENGTH) & ~term.isin(*STOP_WORDS) & ~term.rlike(dropped)
 
 
 def words(text: Column) -> Column:
