@@ -161,3 +161,9 @@ def test_stored_search_tables_answer_like_the_raw_tables(spark, out_dir):
         assert search.search_stored(spark, stored, kw).collect() == search.search_keyword(spark, d, kw).collect()
     plan = search.search_stored(spark, stored, "snapshot")._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(term,snapshot)" in plan
+
+
+def test_a_program_finds_its_input_where_the_temp_folder_depends_on_the_working_folder(tmp_path, monkeypatch):
+    monkeypatch.chdir(tmp_path)
+    monkeypatch.setattr("tempfile.tempdir", "/proc/self/cwd")
+    assert X.run_once(["sort", X.INPUT_PLACEHOLDER], "f", b"b\na\n") == b"a\nb\n"

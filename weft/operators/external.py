@@ -39,7 +39,8 @@ class ProgramFailed(RuntimeError):
 def run_once(argv: list[str], file_name: str, content: bytes,
              env: dict[str, str] | None = None, resolve=None) -> bytes:
     """Run ``argv`` on one file in a fresh scratch folder and return its output."""
-    work = tempfile.mkdtemp(prefix="weft-run-")
+    # the program runs in this folder, where a path relative to ours would lead elsewhere
+    work = os.path.realpath(tempfile.mkdtemp(prefix="weft-run-"))
     try:
         src = os.path.join(work, "in", os.path.basename(file_name) or "input")
         os.makedirs(os.path.dirname(src))
