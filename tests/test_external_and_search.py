@@ -9,6 +9,7 @@ from weft.operators import external as X
 from weft.operators import ranks as R
 from weft.operators import search as Q
 from weft.operators import text as T
+from weft.plans import external
 
 # Made-up query files: CRLF, no final newline, an empty file, non-ASCII.
 FILES = [("one.fa", "b\r\nA\na\n"), ("two.fa", "z\ny"), ("empty.fa", ""), ("three.fa", "é\ne\n\n")]
@@ -99,8 +100,6 @@ def test_program_and_database_shipped_as_an_archive(spark, out_dir):
     import os
     import shutil
 
-    from weft.plans import external
-
     # A made-up "aligner" that prints one hit line naming its database file.
     pkg = os.path.join(out_dir, "pkg")
     os.makedirs(os.path.join(pkg, "db"))
@@ -167,3 +166,14 @@ def test_a_program_finds_its_input_where_the_temp_folder_depends_on_the_working_
     monkeypatch.chdir(tmp_path)
     monkeypatch.setattr("tempfile.tempdir", "/proc/self/cwd")
     assert X.run_once(["sort", X.INPUT_PLACEHOLDER], "f", b"b\na\n") == b"a\nb\n"
+
+
+def test_outputs_are_stored_by_name_and_read_from_one_table(spark, out_dir):
+    names = [f"f{i}.txt" for i in range(40)] + ["a b=c", "f0.txt", ""]  # invented files, one name twice
+    files = spark.createDataFrame([(n, f"{n}\nA\n".encode() if n != "f1.txt" else None) for n in names], "file_name string, content binary")
+    stored = external.run_over_files(spark, files, ["sort", X.INPUT_PLACEHOLDER], out_dir, {"LC_ALL": "C"})
+    rows = lambda df: sorted((r.file_name or "", bytes(r.output)) for r in df.select("file_name", "output").collect())
+    assert rows(stored) == sorted((n, b"" if n == "f1.txt" else b"".join(sorted([f"{n}\n".encode(), b"A\n"]))) for n in names)
+    by_name = spark.read.schema("output binary, file_name string").parquet(out_dir + "/outputs")
+    assert rows(by_name) == rows(stored) and by_name.where("file_name IS NULL").count() == stored.where("file_name IS NULL").count() == 1
+    assert len(by_name.inputFiles()) >= 42 > len(stored.inputFiles())

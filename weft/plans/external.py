@@ -22,11 +22,18 @@ def list_input_files(spark: SparkSession, tables_dir: str, suffix: str = ".fa")
 
 def run_over_files(spark: SparkSession, files: DataFrame, argv: list[str], out_dir: str,
                    env: dict[str, str] | None = None, resolve=None, together: X.Together | None = None) -> DataFrame:
-    """Run ``argv`` once per file (or for many ``together``) and store each output under
-    its input's name (``outputs/file_name=<name>/``); returns the stored outputs."""
-    path = os.path.join(out_dir, "outputs")
-    X.map_files(files, argv, env, resolve, together).write.mode("overwrite").partitionBy("file_name").parquet(path)
-    return spark.read.schema("output binary, file_name string").parquet(path)
+    """Run ``argv`` once per file (or for many files ``together``) and store each output under
+    its input's name (``outputs/file_name=<name>/``); returns the stored outputs.
+
+    They are also kept in one table, ``runs``.  It is what later steps read: opening a
+    folder for every input takes far longer than reading what is in it.
+    """
+    runs = os.path.join(out_dir, "runs")
+    X.map_files(files, argv, env, resolve, together).write.mode("overwrite").parquet(runs)
+    stored = spark.read.schema(X.OUTPUT_SCHEMA).parquet(runs)
+    stored.write.mode("overwrite").partitionBy("file_name").parquet(os.path.join(out_dir, "outputs"))
+    # an empty name has no folder of its own and counts as null
+    return stored.select("output", F.nullif(F.col("file_name"), F.lit("")).alias("file_name"))
 
 
 def sort_query_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
